@@ -5,33 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from numeraire.functions.money import if_finite
+from numeraire.frames import with_column_once
 
 _END = "end of body"
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the text as a variant, or null unless it is exactly one valid JSON value."""
+    """Add ``document``, to be read with ``part``. It is null unless the text is exactly one JSON value."""
     # Spark stops reading after the first value. A marker behind the text exposes trailing junk.
     framed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]')))
     complete = F.try_variant_get("document", "$[1]", "string") == _END
-    # Filters are not pushed into a generator, so the text is parsed once however often it is used.
-    parsed = rows.withColumn("document", F.explode(F.array(framed)))
-    return parsed.withColumn("document", F.when(complete, F.try_variant_get("document", "$[0]", "variant")))
+    return with_column_once(rows, "document", framed).withColumn("document", F.when(complete, F.col("document")))
 
 
-def array_length(value: Column, path: str) -> Column:
-    """The length of the array at ``path``, or null if something else is there."""
+def part(path: str, schema: str) -> Column:
+    """What ``document`` has at a path such as ``[0].total``, or null if that does not fit the schema."""
+    return F.try_variant_get("document", f"$[0]{path}", schema)
+
+
+def array_length(path: str) -> Column:
+    """The length of the array that ``document`` has at ``path``; 0 if something else is there."""
     # Only the count matters, and booleans are the cheapest elements to build.
-    return F.array_size(F.try_variant_get(value, path, "array<boolean>"))
+    return F.zeroifnull(F.array_size(part(path, "array<boolean>")))
 
 
 def number(value: Column) -> Column:
-    """A JSON number as a double. Unlike a cast, it gives null for ``"12"`` and ``true``."""
+    """A variant's number as a double. Unlike a cast, it gives null for ``"12"`` and ``true``."""
     is_castable_only = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~is_castable_only, if_finite(F.try_variant_get(value, "$", "double")))
+    return F.when(~is_castable_only, F.try_variant_get(value, "$", "double"))
 
 
 def integer(value: Column) -> Column:
-    """A JSON integer as a bigint, else null."""
+    """A variant's integer as a bigint, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))

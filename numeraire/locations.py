@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,32 +24,33 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @cached_property
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        files, path = self._hadoop()
+        files, path = self._hadoop
         return files.exists(path)
 
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
-        files, path = self._hadoop()
+        files, path = self._hadoop
         return files.getContentSummary(path).getLength()
 
     def modified_at(self) -> float:
         """Seconds since the epoch, by the file system's clock."""
-        files, path = self._hadoop()
+        files, path = self._hadoop
         return files.getFileStatus(path).getModificationTime() / 1000
 
     def children(self) -> dict[str, float]:
         """Name and modification time of everything directly in the folder, which need not exist."""
-        files, path = self._hadoop()
+        files, path = self._hadoop
         entries = files.listStatus(path) if files.exists(path) else []
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
     def read_text(self) -> str:
-        files, path = self._hadoop()
+        files, path = self._hadoop
         stream = files.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,7 +58,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        files, path = self._hadoop()
+        files, path = self._hadoop
         stream = files.create(path, True)
         try:
             stream.write(text.encode())
@@ -74,16 +76,21 @@ class Location:
         try:
             yield child
         finally:
-            files, path = child._hadoop()
+            files, path = child._hadoop
             files.delete(path, True)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_scratch(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="numeraire-"))
         folder = context.getCheckpointDir()

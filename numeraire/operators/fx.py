@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from numeraire.domain import CODE, EXCHANGE_RATE
 from numeraire.functions.codes import without_suffix
 from numeraire.operators.lookup import lookup
-from numeraire.operators.newest import RELEASE_ORDER, newest, newest_of
+from numeraire.operators.newest import RELEASE_ORDER, newest, newest_of, per_key
 from numeraire.operators.series import by_year
 from numeraire.sources.indicators import ENTRY_ORDER
 
@@ -21,16 +21,19 @@ def _rate_reports(rows: DataFrame) -> DataFrame:
     return reports.withColumnsRenamed({CODE: "area_code", "obs_value": "rate"})
 
 
-def _pick_rates(area_rates: DataFrame, order: tuple[str, ...], count_as: str) -> DataFrame:
+def _pick_rates(area_rates: DataFrame, order: tuple[str, ...], count: Column) -> DataFrame:
     picked = newest_of(order, ["rate", "area_code"])
-    return area_rates.groupBy(*CURRENCY_YEAR).agg(
-        picked["rate"].alias("rate"), picked["area_code"].alias("source_area"), F.count("*").alias(count_as)
+    return per_key(
+        area_rates, CURRENCY_YEAR, picked["rate"].alias("rate"), picked["area_code"].alias("source_area"), count
     )
 
 
 def last_reported_rates(entries: DataFrame, areas: DataFrame) -> DataFrame:
     """Per currency and year the ``rate`` in the last entry of any of its areas, even null or 0."""
-    return _pick_rates(_rate_reports(entries).join(areas, "area_code"), ENTRY_ORDER, "entry_count")
+    last_entry, entry_count = newest_of(ENTRY_ORDER, ["rate"]).alias("last"), F.count("*").alias("entries")
+    per_area = per_key(_rate_reports(entries), ["area_code", "year"], last_entry, entry_count)
+    listed = per_area.select("area_code", "year", "last.*", "entries").join(areas, "area_code")
+    return _pick_rates(listed, ENTRY_ORDER, F.sum("entries").alias("entry_count"))
 
 
 def usable_area_rates(reports: DataFrame, areas: DataFrame, order: tuple[str, ...] = RELEASE_ORDER) -> DataFrame:
@@ -41,7 +44,8 @@ def usable_area_rates(reports: DataFrame, areas: DataFrame, order: tuple[str, ..
 
 def preferred_rates(reports: DataFrame, areas: DataFrame, order: tuple[str, ...] = RELEASE_ORDER) -> DataFrame:
     """Per currency and year a positive ``rate``: a union's if there is one, else the highest code's."""
-    return _pick_rates(usable_area_rates(reports, areas, order), ("is_union", "area_code"), "area_count")
+    usable = usable_area_rates(reports, areas, order)
+    return _pick_rates(usable, ("is_union", "area_code"), F.count("*").alias("area_count"))
 
 
 def with_currency(wages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Picks the row that counts among repeated, revised and redelivered ones.
 
-Both operators are aggregations, not windows: each task sends on only its own best row per key, so a
-key that holds much of the table costs no more than any other.
+These are aggregations, not windows: each task sends on only its own best row per key, so a key that
+holds much of the table costs no more than any other.
 """
 
 from __future__ import annotations
@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 # Of two releases of the same figure, the later one in this order is the newer.
 RELEASE_ORDER = ("published_at", "obs_id")
 
+_KEY_HASH = "_key_hash"
+
+
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, nulls alike, the ``values`` of the last row by ``order``."""
+    winners = per_key(rows, keys, newest_of(order, values).alias("winner"))
+    return winners.select(*keys, *(f"winner.{name}" for name in values))
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` for aggregates such as ``newest_of``, for which Spark must sort.
+
+    A sort is fast only as far as its first column decides it, so a hash of the whole key goes first.
+    """
+    return rows.groupBy(F.hash(*keys).alias(_KEY_HASH), *keys).agg(*aggregates).drop(_KEY_HASH)
+
 
 def newest_of(order: Sequence[str], values: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: a struct of the last row by ``order`` that meets ``where``, null if none does.
@@ -24,23 +40,7 @@ def newest_of(order: Sequence[str], values: Sequence[str], where: Column | None
     return F.max(row if where is None else F.when(where, row))
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, nulls alike, the ``values`` of the last row by ``order``.
-
-    Name the key with the most distinct values first: Spark sorts on a prefix of that one.
-    """
-    winners = rows.groupBy(*keys).agg(newest_of(order, values).alias("winner"))
-    return winners.select(*keys, *(f"winner.{name}" for name in values))
-
-
-def newest_per_metric(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, str],
-    value: str = "obs_value",
-) -> DataFrame:
-    """Per key, each metric's last value in the column that ``columns`` names for it, in one shuffle."""
+def newest_of_each_metric(order: Sequence[str], columns: Mapping[str, str], value: str = "obs_value") -> list[Column]:
+    """Aggregates: each metric's last ``value``, under the name that ``columns`` gives the metric."""
     metric = F.col("metric")
-    picks = [newest_of(order, [value], metric == name)[value].alias(column) for name, column in columns.items()]
-    return rows.where(metric.isin(*columns)).groupBy(*keys).agg(*picks)
+    return [newest_of(order, [value], metric == name)[value].alias(column) for name, column in columns.items()]

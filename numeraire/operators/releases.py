@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from numeraire.domain import CODE, INDICATOR_COLUMNS
-from numeraire.operators.newest import RELEASE_ORDER, newest, newest_per_metric
+from numeraire.domain import CODE, INDICATOR_COLUMNS, INDICATORS
+from numeraire.operators.newest import RELEASE_ORDER, newest, newest_of_each_metric, per_key
 
 INDICATOR_SERIES = ("area_code", "metric")
 INDICATOR_FIGURE = (*INDICATOR_SERIES, "year")
@@ -29,8 +29,8 @@ def current_indicators(observations: DataFrame, metrics: Sequence[str] | None =
 
 def current_indicator_columns(observations: DataFrame) -> DataFrame:
     """``current_indicators`` in the shape of a country history: one row per code and year."""
-    coded = observations.withColumnRenamed("area_code", CODE).where(F.col(CODE).isNotNull())
-    return newest_per_metric(coded, [CODE, "year"], RELEASE_ORDER, INDICATOR_COLUMNS)
+    releases = coded_releases(observations, INDICATORS).withColumnRenamed("area_code", CODE)
+    return per_key(releases, [CODE, "year"], *newest_of_each_metric(RELEASE_ORDER, INDICATOR_COLUMNS))
 
 
 def annual_wages(wages: DataFrame) -> DataFrame:

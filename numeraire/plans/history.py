@@ -86,18 +86,10 @@ def history_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     releases = of_countries(current_indicator_columns(inputs.read("indicator_observations")), areas)
 
     with warehouse.exclusive("history_upsert"):
-        before = table.read() if table.exists() else table.upsert(country_years(_checked_bronze(inputs), areas))
-        changes = table.upsert(_changed_rows(before, releases))
-        after = table.read()
-
-    was_stored = before.select(*COUNTRY_YEAR, F.lit(True).alias("was_stored"))
-    was_changed = changes.select(*COUNTRY_YEAR, F.lit(True).alias("was_changed"))
-    action = F.when(F.isnull("was_changed"), "unchanged").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return (
-        after.join(was_changed, list(COUNTRY_YEAR), "left")
-        .join(was_stored, list(COUNTRY_YEAR), "left")
-        .select(*COUNTRY_YEAR, *VALUE_COLUMNS, action.alias("action"))
-    )
+        if not table.exists():
+            table.upsert(country_years(_checked_bronze(inputs), areas))
+        table.upsert(_changed_rows(table.read(), releases))
+        return table.read_with_action()
 
 
 def _changed_rows(history: DataFrame, releases: DataFrame) -> DataFrame:
@@ -136,7 +128,7 @@ def country_selective_rewrite(
         if not store.exists():
             store.upsert(histories(bronze.where(~is_new), load_no=1))
         advanced = bronze.where(is_new).select(CODE).distinct()
-        store.upsert(histories(lookup(bronze, advanced, [CODE], "left_semi"), load_no=2))
+        store.upsert(histories(bronze, load_no=2).join(advanced, CODE, "left_semi"))
         return store.read()
 
 

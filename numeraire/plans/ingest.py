@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from numeraire.domain import CODE, PUBLISHED_KG_FACTOR
 from numeraire.functions.money import kilogram_price
-from numeraire.operators.newest import newest_of
+from numeraire.operators.newest import newest_of, per_key
 from numeraire.sinks.warehouse import BRONZE, Warehouse
 from numeraire.sources.indicators import ENTRY_ORDER, coded_entries, indicator_entries, indicator_response_status
 from numeraire.sources.quotes import parsed_quotes
@@ -45,7 +45,7 @@ def wage_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def price_quote_ingest(spark: SparkSession, input_dir: str, kg_factor: float = PUBLISHED_KG_FACTOR) -> DataFrame:
     """Every gold quote once, as ``ok`` with its previous close, ``no_price`` or ``malformed``."""
-    close = F.col("previous_close")
+    close = F.col("usd_per_oz")
     status = F.when(close.isNotNull(), "ok").when(F.col("well_formed"), "no_price").otherwise("malformed")
     return (
         parsed_quotes(Inputs(spark, input_dir).read("price_quotes"))
@@ -54,7 +54,7 @@ def price_quote_ingest(spark: SparkSession, input_dir: str, kg_factor: float = P
             "quote_id",
             F.to_date("fetched_at").alias("quote_date"),
             status.alias("status"),
-            close.alias("usd_per_oz"),
+            close,
             kilogram_price(close, kg_factor).alias("usd_per_kg"),
         )
     )
@@ -77,19 +77,16 @@ def run_change_feed(spark: SparkSession, input_dir: str) -> DataFrame:
 
     # A few rows per metric and calendar year. Responses that take no part are never parsed.
     requests = responses.select(request).distinct()
-    comparisons = requests.join(requests.withColumn("fetched_in", fetched_in + 1), request).select(
-        "metric", "year", fetched_in.alias("run_year"), F.explode(F.array(fetched_in - 1, fetched_in)).alias("fetched_in")
+    repeated = requests.join(requests.withColumn("fetched_in", fetched_in + 1), request)
+    both_runs = F.explode(F.array(fetched_in - 1, fetched_in))
+    comparisons = repeated.select("metric", "year", fetched_in.alias("run_year"), both_runs.alias("fetched_in"))
+
+    compared = per_key(
+        coded_entries(responses.join(F.broadcast(comparisons), request)),
+        ["run_year", "metric", "year", CODE],
+        newest_of(ENTRY_ORDER, ["obs_value"], fetched_in < run_year)["obs_value"].alias("old_value"),
+        newest_of(ENTRY_ORDER, ["obs_value"], fetched_in == run_year)["obs_value"].alias("new_value"),
     )
-
     old, new = F.col("old_value"), F.col("new_value")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return (
-        coded_entries(responses.join(F.broadcast(comparisons), request))
-        .groupBy(CODE, "metric", "year", run_year)
-        .agg(
-            newest_of(ENTRY_ORDER, ["obs_value"], fetched_in < run_year)["obs_value"].alias("old_value"),
-            newest_of(ENTRY_ORDER, ["obs_value"], fetched_in == run_year)["obs_value"].alias("new_value"),
-        )
-        .where(~old.eqNullSafe(new))
-        .select(run_year, "metric", "year", CODE, old, new, kind.alias("change_kind"))
-    )
+    return compared.where(~old.eqNullSafe(new)).withColumn("change_kind", kind)

@@ -15,6 +15,7 @@ from numeraire.domain import (
     INDICATOR_COLUMNS,
     INDICATORS,
 )
+from numeraire.frames import union_all
 from numeraire.functions.codes import without_suffix
 from numeraire.operators.countries import COUNTRY_YEAR, countries, last_loaded, of_countries
 from numeraire.operators.expectations import (
@@ -27,16 +28,11 @@ from numeraire.operators.expectations import (
     is_kept,
 )
 from numeraire.operators.fx import attach_rates
-from numeraire.operators.releases import (
-    INDICATOR_SERIES,
-    current_indicator_columns,
-    current_indicators,
-    current_wages,
-)
+from numeraire.operators.newest import RELEASE_ORDER, newest_of, newest_of_each_metric, per_key
+from numeraire.operators.releases import INDICATOR_SERIES, coded_releases, current_indicators, current_wages
 from numeraire.operators.series import by_year, year_over_year
 from numeraire.plans.currencies import archive_rates
 from numeraire.plans.indicators import FIGURE_COLUMNS
-from numeraire.plans.run import union_all
 from numeraire.plans.wages import WAGE_KEY_COLUMNS
 from numeraire.sinks.warehouse import REPORTS, SILVER, Warehouse
 from numeraire.sources.tables import Inputs
@@ -113,15 +109,22 @@ def history_gaps(spark: SparkSession, input_dir: str, latest_year: int = DEFAULT
 
 def bronze_reconciliation(spark: SparkSession, input_dir: str, tolerance_percent: float = 1.0) -> DataFrame:
     """History values that are off from the newest release by more than the tolerance, or lack a match."""
-    inputs, columns = Inputs(spark, input_dir), INDICATOR_COLUMNS.values()
-    bronze = last_loaded(inputs.read("country_bronze"), columns).alias("bronze")
-    source = current_indicator_columns(inputs.read("indicator_observations")).alias("source")
+    inputs, columns = Inputs(spark, input_dir), list(INDICATOR_COLUMNS.values())
+    bronze = inputs.read("country_bronze").dropna(subset=COUNTRY_YEAR)
+    releases = coded_releases(inputs.read("indicator_observations"), INDICATORS).withColumnRenamed("area_code", CODE)
+    # One shuffle both picks the row that counts on each side and brings the sides together.
+    years = per_key(
+        bronze.unionByName(releases, allowMissingColumns=True),
+        COUNTRY_YEAR,
+        newest_of(["row_id"], columns, F.isnotnull("row_id")).alias("bronze"),
+        F.struct(*newest_of_each_metric(RELEASE_ORDER, INDICATOR_COLUMNS)).alias("source"),
+    )
     sides = [
         part
         for metric, column in INDICATOR_COLUMNS.items()
         for part in (F.lit(metric), f"bronze.{column}", f"source.{column}")
     ]
-    pairs = bronze.join(source, list(COUNTRY_YEAR), "full").select(
+    pairs = years.select(
         *COUNTRY_YEAR, F.stack(F.lit(len(columns)), *sides).alias("metric", "bronze_value", "source_value")
     )
 
@@ -147,11 +150,13 @@ def unknown_area_codes(spark: SparkSession, input_dir: str) -> DataFrame:
         inputs.read(table).select(F.lit(table).alias("source_table"), code.alias(CODE), F.col(row).alias("row"))
         for table, (code, row) in code_and_id.items()
     )
+    # Counting first spreads a frequent code by row id. Spark moves the join ahead if it can broadcast.
     unknown = (
         mentions.where(F.isnotnull(CODE))
-        .join(countries(areas), CODE, "left_anti")
-        .groupBy("source_table", F.col(CODE).alias("code"))
+        .groupBy("source_table", CODE)
         .agg(F.count_distinct("row").alias("row_count"))
+        .join(countries(areas), CODE, "left_anti")
+        .withColumnRenamed(CODE, "code")
     )
 
     code, suggested = F.col("code"), F.col("suggested_code")

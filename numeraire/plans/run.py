@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from numeraire.domain import PUBLISHING_LAG, Conventions
 from numeraire.sinks.table import Table
@@ -67,7 +67,3 @@ def exclusive_run(
     warehouse = Warehouse(spark, output_dir)
     with warehouse.exclusive("yearly"):
         yield Run(Inputs(spark, input_dir), warehouse, run_year, conventions)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)

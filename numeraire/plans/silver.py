@@ -20,12 +20,13 @@ from numeraire.domain import (
     WAGES,
     Conventions,
 )
+from numeraire.frames import union_all
 from numeraire.locations import materialize, shared_scratch
 from numeraire.operators.countries import extend_history
 from numeraire.operators.expectations import ALL_DATA_EXIST, INDICATOR_RULES, WAGE_RULE, Checked
 from numeraire.operators.fx import last_reported_rates, preferred_rates
 from numeraire.operators.snapshots import metric_panel, pair_indicators, pair_wages, rated_wages
-from numeraire.plans.run import Run, exclusive_run, union_all
+from numeraire.plans.run import Run, exclusive_run
 from numeraire.sinks.table import Buckets, Table
 from numeraire.sinks.warehouse import SILVER, Warehouse, write_all
 from numeraire.sources.indicators import ENTRY_ORDER, coded_entries

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numeraire.domain import AS_PUBLISHED, DEFAULT_RUN_YEAR, INDICATORS, METRICS, WAGES, Conventions
+from numeraire.frames import literal_rows, union_all
 from numeraire.plans.exports import export_published
 from numeraire.plans.gold import publish
 from numeraire.plans.prices import PRICE_HISTORY, record_price, stored_prices
 from numeraire.plans.published import gold_name, gold_table, read_gold
-from numeraire.plans.run import Run, exclusive_run, union_all
+from numeraire.plans.run import Run, exclusive_run
 from numeraire.plans.silver import COUNTRY, EXPECTATION_LOG, SUBJECTS, build_silver, silver_name, silver_table
 from numeraire.sinks.jdbc import Database
 from numeraire.sinks.warehouse import BRONZE, GOLD, REPORTS, SILVER, Warehouse
@@ -27,6 +28,7 @@ _SILVER_CONTROL = {
     COUNTRY: "gdp_ppp_dollars",
 }
 _GOLD_CONTROL = {**dict.fromkeys(METRICS, "gold_kg"), COUNTRY: "gdp_ppp_gold"}
+_TOTALS_SCHEMA = "layer string, table_name string, row_count bigint, control_total double"
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +74,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         silver = silver_table(warehouse, subject).read()
         tables.append((SILVER, silver_name(subject), silver, _SILVER_CONTROL[subject]))
         tables.append((GOLD, gold_name(subject), read_gold(warehouse, subject), _GOLD_CONTROL[subject]))
-    return union_all(
-        rows.select(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(F.abs(column))).alias("control_total"),
-        )
+    shares = union_all(
+        rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), F.lit(1), F.abs(column).alias("figure"))
         for layer, name, rows, column in tables
     )
+    # Starting from zeros gives an empty table its row.
+    zeros = literal_rows(warehouse.spark, [(layer, name, 0, 0.0) for layer, name, _, _ in tables], _TOTALS_SCHEMA)
+    sums = [F.sum(name).alias(name) for name in ("row_count", "control_total")]
+    return zeros.union(shares).groupBy("layer", "table_name").agg(*sums)

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from numeraire.frames import union_all
 from numeraire.locations import Location
 from numeraire.sinks.table import Buckets, Table, TableNotWritten
 
 MAX_LOADS = 16
 
-_DELETED = "_deleted"
+_DELETED, _LOAD = "_deleted", "_load"
 _LOAD_PREFIX = "load-"
 
 
@@ -50,12 +50,21 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         loads = self._required_loads()
-        return self._current(loads, [load.read() for load in loads])
+        return self._current(loads, _numbered([load.read() for load in loads]))
+
+    def read_with_action(self, untouched: str = "unchanged") -> DataFrame:
+        """``read``, with ``action``: whether the latest change ``inserted`` or ``updated`` the row's key."""
+        loads = self._required_loads()
+        latest = len(loads) - 1
+        all_states = self._newest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        was_stored = F.min(_LOAD).over(all_states) < latest
+        action = F.when(F.col(_LOAD) < latest, untouched).when(was_stored, "updated").otherwise("inserted")
+        return self._current(loads, _numbered([load.read() for load in loads]).withColumn("action", action))
 
     def lookup(self, value: str) -> DataFrame:
         """The current rows with this value in the first key column."""
         loads = self._required_loads()
-        return self._current(loads, [load.lookup(self.key[0], value) for load in loads])
+        return self._current(loads, _numbered([load.lookup(self.key[0], value) for load in loads]))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, batch: str | None = None) -> DataFrame:
         """Insert or replace the keys of ``rows``; those that meet ``delete_where`` are deleted instead.
@@ -97,14 +106,13 @@ class KeyedTable:
         low, high = rows.agg(F.min(first), F.max(first)).first()
         return self.read().where(first.between(F.lit(low), F.lit(high)))
 
-    def _current(self, loads: list[Table], parts: list[DataFrame]) -> DataFrame:
-        numbered = [part.withColumn("_load", F.lit(number)) for number, part in enumerate(parts)]
-        rows = reduce(lambda left, right: left.unionByName(right), numbered)
+    def _current(self, loads: list[Table], rows: DataFrame) -> DataFrame:
         if any(load.properties()["kind"] == "upsert" for load in loads[1:]):
-            newest_first = [F.desc(name) for name in (*self._version, "_load")]
-            rank = F.rank().over(Window.partitionBy(*self.key).orderBy(*newest_first))
-            rows = rows.withColumn("_rank", rank).where(F.col("_rank") == 1)
-        return rows.where(~F.col(_DELETED)).drop(_DELETED, "_load", "_rank")
+            rows = rows.withColumn("_rank", F.rank().over(self._newest_first())).where(F.col("_rank") == 1)
+        return rows.where(~F.col(_DELETED)).drop(_DELETED, _LOAD, "_rank")
+
+    def _newest_first(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self._version, _LOAD]))
 
     def _compact_if_due(self) -> None:
         if len(self._loads()) >= MAX_LOADS:
@@ -140,3 +148,7 @@ class KeyedTable:
         if not loads:
             raise TableNotWritten(f"No finished table at {self.location}")
         return loads
+
+
+def _numbered(parts: list[DataFrame]) -> DataFrame:
+    return union_all(part.withColumn(_LOAD, F.lit(number)) for number, part in enumerate(parts))

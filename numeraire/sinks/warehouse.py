@@ -9,9 +9,9 @@ from contextlib import AbstractContextManager
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from numeraire.frames import literal_rows
 from numeraire.locations import Location, shared_scratch
 from numeraire.sinks.keyed import KeyedTable
 from numeraire.sinks.lock import exclusive
@@ -63,9 +63,7 @@ class Warehouse:
 
     def report(self, name: str, rows: Sequence[tuple], schema: str, **properties: Any) -> DataFrame:
         """Store a few figures that a job has counted along the way, and return them as stored."""
-        records = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
-        frame = self.spark.range(0, 1, 1, 1).select(F.inline(records))
-        return self.table(REPORTS, name).overwrite(frame, **properties).read()
+        return self.table(REPORTS, name).overwrite(literal_rows(self.spark, rows, schema), **properties).read()
 
 
 def write_all(spark: SparkSession, writes: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

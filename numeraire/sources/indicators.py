@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from numeraire.domain import CODE
 from numeraire.functions import json_text
+from numeraire.functions.money import if_finite
 
 ENTRIES_SCHEMA = "array<struct<countryiso3code: string, country: struct<value: string>, value: variant>>"
 
@@ -19,7 +20,7 @@ def indicator_entries(responses: DataFrame) -> DataFrame:
 
     Bodies that are not valid JSON of the expected form give no rows.
     """
-    entries = F.try_variant_get("document", "$[1]", ENTRIES_SCHEMA)
+    entries = json_text.part("[1]", ENTRIES_SCHEMA)
     carried = [name for name in responses.columns if name != "body"]
     return (
         json_text.with_document(responses, "body")
@@ -30,7 +31,7 @@ def indicator_entries(responses: DataFrame) -> DataFrame:
             (F.col("position") + 1).alias("entry_no"),
             F.nullif("entry.countryiso3code", F.lit("")).alias(CODE),
             F.col("entry.country.value").alias("country_region"),
-            json_text.number(F.col("entry.value")).alias("obs_value"),
+            if_finite(json_text.number(F.col("entry.value"))).alias("obs_value"),
         )
     )
 
@@ -42,8 +43,7 @@ def coded_entries(responses: DataFrame) -> DataFrame:
 
 def indicator_response_status(responses: DataFrame) -> DataFrame:
     """Per response: how many entries it holds, how many it announces, and what went wrong."""
-    document, entry_count = F.col("document"), F.col("entry_count")
-    declared = F.col("declared_total")
+    entry_count, declared = F.col("entry_count"), F.col("declared_total")
     status = (
         F.when(F.col("no_body"), "no_body")
         .when(F.col("not_json"), "not_json")
@@ -57,10 +57,10 @@ def indicator_response_status(responses: DataFrame) -> DataFrame:
         "metric",
         "year",
         (F.coalesce("body", F.lit("")) == "").alias("no_body"),
-        document.isNull().alias("not_json"),
-        F.zeroifnull(json_text.array_length(document, "$")).alias("element_count"),
-        F.zeroifnull(json_text.array_length(document, "$[1]")).cast("bigint").alias("entry_count"),
-        json_text.integer(F.try_variant_get(document, "$[0].total", "variant")).alias("declared_total"),
+        F.isnull("document").alias("not_json"),
+        json_text.array_length("").alias("element_count"),
+        json_text.array_length("[1]").cast("bigint").alias("entry_count"),
+        json_text.integer(json_text.part("[0].total", "variant")).alias("declared_total"),
     )
     return measured.select(
         "response_id", "metric", "year", status.alias("status"), "entry_count", "declared_total"

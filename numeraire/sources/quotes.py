@@ -5,37 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from numeraire.frames import with_column_once
 from numeraire.functions import json_text
-from numeraire.functions.money import if_positive
+from numeraire.functions.money import if_finite, if_positive
 
-QUOTE_SCHEMA = "struct<prev_close_price: variant, price: variant>"
+PREVIOUS_CLOSE, LIVE_PRICE = "prev_close_price", "price"
+QUOTE_SCHEMA = f"struct<{PREVIOUS_CLOSE}: variant, {LIVE_PRICE}: variant>"
 
 # Of two quotes, the later one in this order is the newer.
 QUOTE_ORDER = ("fetched_at", "quote_id")
 
 
-def parsed_quotes(quotes: DataFrame) -> DataFrame:
-    """Every delivered quote with its ``previous_close`` and live ``price``, each positive or null.
+def parsed_quotes(quotes: DataFrame, field: str = PREVIOUS_CLOSE) -> DataFrame:
+    """Every delivered quote with the price in ``field`` as ``usd_per_oz``, which is positive or null.
 
     ``well_formed`` says whether the body is a JSON object at all.
     """
-    quote = F.col("quote")
-    return (
-        json_text.with_document(quotes, "body")
-        .withColumn("quote", F.try_variant_get("document", "$", QUOTE_SCHEMA))
-        .select(
-            *QUOTE_ORDER,
-            quote.isNotNull().alias("well_formed"),
-            if_positive(json_text.number(quote["prev_close_price"])).alias("previous_close"),
-            if_positive(json_text.number(quote["price"])).alias("price"),
-        )
+    fields = json_text.with_document(quotes, "body").withColumn("quote", json_text.part("", QUOTE_SCHEMA))
+    read = F.struct(
+        F.isnotnull("quote").alias("well_formed"), json_text.number(F.col("quote")[field]).alias("price")
+    )
+    return with_column_once(fields, "read", read).select(
+        *QUOTE_ORDER, "read.well_formed", if_positive(if_finite("read.price")).alias("usd_per_oz")
     )
 
 
-def closing_quotes(quotes: DataFrame) -> DataFrame:
-    """The quotes that carry a previous close, as ``usd_per_oz``, with the ``year`` of their fetch."""
-    return (
-        parsed_quotes(quotes)
-        .select(*QUOTE_ORDER, F.year("fetched_at").alias("year"), F.col("previous_close").alias("usd_per_oz"))
-        .where(F.col("usd_per_oz").isNotNull())
-    )
+def usable_quotes(quotes: DataFrame, field: str = PREVIOUS_CLOSE) -> DataFrame:
+    """The ``parsed_quotes`` that have a price, with the ``year`` of their fetch."""
+    priced = parsed_quotes(quotes, field).where(F.isnotnull("usd_per_oz"))
+    return priced.select(*QUOTE_ORDER, F.year("fetched_at").alias("year"), "usd_per_oz")

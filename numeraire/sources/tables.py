@@ -37,6 +37,10 @@ SCHEMAS = {
 
 CATALOG_PREFIX = "catalog:"
 
+# Stored bytes of response bodies: enough to be worth a task, and what a single row group may hold.
+MIN_BYTES_PER_PARSER = 128 * 2**10
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 class MissingColumns(ValueError):
     """An input table lacks columns of its declared schema."""
@@ -110,7 +114,17 @@ class Inputs:
             rows = landed_files(reader, table, (self._folder / table).uri)
         else:
             rows = reader.schema(SCHEMAS[table]).parquet((self._folder / parquet_name).uri)
-        return _conform(rows, table)
+        rows = _conform(rows, table)
+        return self._spread(rows, table) if table in LANDED_TABLES else rows
+
+    def _spread(self, bodies: DataFrame, table: str) -> DataFrame:
+        """Deal the bodies out to all cores if they may lie in fewer row groups than there are cores.
+
+        Parsing a body costs far more than moving it. A large table is parsed where it is read.
+        """
+        size, cores = self.size(table), self.spark.sparkContext.defaultParallelism
+        parsers = min(cores, size // MIN_BYTES_PER_PARSER)
+        return bodies.repartition(parsers) if parsers > 1 + size // ROW_GROUP_BYTES else bodies
 
     def _is_landed(self, table: str) -> bool:
         return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from numeraire.frames import with_column_once
 from numeraire.functions import csv_text
 
 # A body is readable if its header has all of these; each becomes a column in lower case.
@@ -22,18 +23,14 @@ def split_wage_bodies(responses: DataFrame) -> DataFrame:
     A body that is unreadable or has no lines leaves one row without a ``line_no``, so that every
     response can be accounted for. ``positions`` says where its header has each needed name.
     """
-    lines, header, positions = F.col("lines"), F.col("header"), F.col("positions")
+    body, lines, header = F.coalesce("body", F.lit("")), F.col("lines"), F.col("header")
     data_lines = F.array_remove(F.slice(lines, 2, F.array_size(lines)), "")
     return (
-        responses.withColumn("lines", csv_text.lines(F.coalesce("body", F.lit(""))))
-        .withColumn("header", F.transform(csv_text.raw_fields(F.get(lines, 0)), csv_text.unquote))
+        responses.withColumn("lines", csv_text.lines(body))
+        .transform(with_column_once, "header", F.transform(csv_text.raw_fields(F.get(lines, 0)), csv_text.unquote))
         .withColumn("positions", F.array(*(F.array_position(header, name) for name in HEADER_NAMES)))
         .withColumns(
-            {
-                "has_body": F.coalesce("body", F.lit("")) != "",
-                "readable": F.array_min(positions) > 0,
-                "width": F.array_size(header),
-            }
+            {"has_body": body != "", "readable": F.array_min("positions") > 0, "width": F.array_size(header)}
         )
         .select(
             *_RESPONSE,
@@ -43,8 +40,8 @@ def split_wage_bodies(responses: DataFrame) -> DataFrame:
             "positions",
             F.posexplode_outer(F.when(F.col("readable"), data_lines)).alias("offset", "line"),
         )
-        .withColumns({"line_no": F.col("offset") + 1, "fields": csv_text.raw_fields(F.col("line"))})
-        .withColumn("accepted", F.array_size("fields") == F.col("width"))
+        .transform(with_column_once, "fields", csv_text.raw_fields(F.col("line")))
+        .withColumns({"line_no": F.col("offset") + 1, "accepted": F.array_size("fields") == F.col("width")})
         .drop("offset", "line", "width")
     )
 

@@ -9,7 +9,7 @@ from numeraire.domain import PUBLISHED_KG_FACTOR
 from numeraire.functions.money import kilogram_price
 from numeraire.operators.newest import newest
 from numeraire.sinks.warehouse import BRONZE, SILVER, Warehouse
-from numeraire.sources.quotes import QUOTE_ORDER, closing_quotes, parsed_quotes
+from numeraire.sources.quotes import LIVE_PRICE, QUOTE_ORDER, usable_quotes
 from numeraire.sources.tables import Inputs
 from numeraire.streaming.feed import CATCH_UP, Pace, add_to_totals, feed
 
@@ -28,7 +28,7 @@ def stream_price_upsert(
         closes = newest(quotes, ["year"], QUOTE_ORDER, [*QUOTE_ORDER, "usd_per_oz"])
         table.upsert(closes.withColumn("usd_per_kg", kilogram_price("usd_per_oz", kg_factor)), batch=batch)
 
-    quotes = closing_quotes(Inputs(spark, input_dir).stream("price_quotes", pace.files_per_batch))
+    quotes = usable_quotes(Inputs(spark, input_dir).stream("price_quotes", pace.files_per_batch))
     return feed(quotes, table, apply, pace).drop("fetched_at")
 
 
@@ -43,20 +43,20 @@ def stream_price_daily_bars(
     def apply(quotes: DataFrame, batch: str) -> None:
         add_to_totals(bars, _merge_bars(_as_bars(seen.insert_unseen(quotes, batch))), _merge_bars, batch)
 
-    quotes = parsed_quotes(Inputs(spark, input_dir).stream("price_quotes", pace.files_per_batch))
-    return feed(quotes.select(*QUOTE_ORDER, "price").where(F.isnotnull("price")), bars, apply, pace).select(
+    quotes = usable_quotes(Inputs(spark, input_dir).stream("price_quotes", pace.files_per_batch), LIVE_PRICE)
+    return feed(quotes.drop("year"), bars, apply, pace).select(
         "quote_date",
-        F.col("first_quote.price").alias("open_price"),
+        F.col("first_quote.usd_per_oz").alias("open_price"),
         "high_price",
         "low_price",
-        F.col("last_quote.price").alias("close_price"),
+        F.col("last_quote.usd_per_oz").alias("close_price"),
         "quote_count",
     )
 
 
 def _as_bars(quotes: DataFrame) -> DataFrame:
     """Each quote as a bar of its own. A bar keeps the times of its ends, so late quotes can move them."""
-    quote, price = F.struct(*QUOTE_ORDER, "price"), F.col("price")
+    quote, price = F.struct(*QUOTE_ORDER, "usd_per_oz"), F.col("usd_per_oz")
     return quotes.select(
         F.to_date("fetched_at").alias("quote_date"),
         quote.alias("first_quote"),
