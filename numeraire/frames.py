@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows in one partition. Unlike ``createDataFrame`` it starts no Python workers."""
-    records = ", ".join(f"struct({', '.join('?' * len(row))})" for row in rows)
-    query = f"SELECT inline(CAST(array({records}) AS array<struct<{schema}>>))"
-    return spark.sql(query, [value for row in rows for value in row])
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows in one partition. They are handed over as Arrow, which starts no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    records = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(records).coalesce(1)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
