@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numeraire.domain import HISTORY_COLUMNS, TRUE_KG_FACTOR
+from numeraire.errors import MissingPrice
 from numeraire.functions.money import in_gold, kilogram_price
 from numeraire.operators.newest import newest
 
 PRICE_COLUMNS = ("usd_per_oz", "usd_per_kg")
 
 
-class MissingPrice(LookupError):
-    """The price history has no row for a year that must be published."""
-
-
 @dataclass(frozen=True)
 class Price:
     """The prices of one year as constant columns; either may be null."""

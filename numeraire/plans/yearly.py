@@ -40,12 +40,15 @@ def yearly_refresh(
     run_year: int = DEFAULT_RUN_YEAR,
     conventions: Conventions = AS_PUBLISHED,
     database: Database | None = None,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Record the gold price, rebuild silver and publish gold; return each table's count and total.
 
-    With a ``database`` the published tables are copied there as well. Every step can be repeated, so
-    after a stop the job is simply started again. If silver had been finished and its inputs have not
-    changed since, it goes on with gold.
+    Every step can be repeated, so after a stop the job is simply started again. If silver had been
+    finished and its inputs have not changed since, it goes on with gold.
+
+    With a ``database`` the published tables are copied there as well. With ``catalog``, the name of a
+    database in Spark's catalog, the silver and gold tables can afterwards be queried there by name.
     """
     with exclusive_run(spark, input_dir, output_dir, run_year, conventions) as run:
         run = replace(run, input_version=run.inputs.fingerprint(*_SILVER_INPUTS))
@@ -57,6 +60,8 @@ def yearly_refresh(
         publish(run, SUBJECTS)
         if database:
             export_published(run.warehouse, database)
+        if catalog:
+            register_tables(run.warehouse, catalog)
         return control_totals(run.warehouse)
 
 
@@ -67,6 +72,14 @@ def _stopped_after_silver(run: Run) -> bool:
     return all(map(run.has_written, silver)) and not all(map(run.has_written, gold))
 
 
+def register_tables(warehouse: Warehouse, database: str) -> None:
+    """List the silver and gold tables in a database of Spark's catalog. Their files stay where they are."""
+    warehouse.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for subject in SUBJECTS:
+        silver_table(warehouse, subject).register(f"{database}.{silver_name(subject)}")
+        gold_table(warehouse, subject).register(f"{database}.{gold_name(subject)}")
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per stored yearly table, its row count and the sum of the absolute values of its main figure."""
     tables = [(BRONZE, PRICE_HISTORY, stored_prices(warehouse).read(), "usd_per_kg")]

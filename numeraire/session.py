@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Of a key that occurs twice in one JSON object the last counts; without this the body is invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The yearly job alone generates more classes than the default of 100, and repeats most of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

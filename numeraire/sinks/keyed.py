@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from numeraire.errors import TableNotWritten
 from numeraire.frames import union_all
 from numeraire.locations import Location
-from numeraire.sinks.table import Buckets, Table, TableNotWritten
+from numeraire.sinks.table import Buckets, Table
 
 MAX_LOADS = 16
 
@@ -23,8 +24,8 @@ class KeyedTable:
 
     Every change is stored as a new numbered *load*, and reading picks the winning load of each key.
     A change therefore costs what its own rows cost, whatever the size of the table, never touches a
-    stored file, and takes effect completely or not at all. After ``MAX_LOADS`` loads they are
-    compacted into one.
+    stored file, and takes effect completely or not at all. When there are ``MAX_LOADS`` loads, the
+    small recent ones are merged into one.
 
     Args:
         key: the unit of replacement. All rows that a load has for a key replace all stored ones.
@@ -50,7 +51,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         loads = self._required_loads()
-        return self._current(loads, _numbered([load.read() for load in loads]))
+        return _present(self._winners(loads, _numbered([load.read() for load in loads])))
 
     def read_with_action(self, untouched: str = "unchanged") -> DataFrame:
         """``read``, with ``action``: whether the latest change ``inserted`` or ``updated`` the row's key."""
@@ -59,12 +60,13 @@ class KeyedTable:
         all_states = self._newest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         was_stored = F.min(_LOAD).over(all_states) < latest
         action = F.when(F.col(_LOAD) < latest, untouched).when(was_stored, "updated").otherwise("inserted")
-        return self._current(loads, _numbered([load.read() for load in loads]).withColumn("action", action))
+        states = _numbered([load.read() for load in loads]).withColumn("action", action)
+        return _present(self._winners(loads, states))
 
     def lookup(self, value: str) -> DataFrame:
         """The current rows with this value in the first key column."""
         loads = self._required_loads()
-        return self._current(loads, _numbered([load.lookup(self.key[0], value) for load in loads]))
+        return _present(self._winners(loads, _numbered([load.lookup(self.key[0], value) for load in loads])))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, batch: str | None = None) -> DataFrame:
         """Insert or replace the keys of ``rows``; those that meet ``delete_where`` are deleted instead.
@@ -74,9 +76,9 @@ class KeyedTable:
         """
         load = self._replayed(batch)
         if load is None:
-            self._compact_if_due()
-            deleted = F.lit(False) if delete_where is None else delete_where
-            load = self._write(rows.withColumn(_DELETED, deleted), kind="upsert", batch=batch)
+            self._merge_if_due()
+            deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+            load = self._write(rows.withColumn(_DELETED, deleted), new_keys_only=False, batch=batch)
         return load.read().drop(_DELETED)
 
     def insert_unseen(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
@@ -86,19 +88,19 @@ class KeyedTable:
         """
         load = self._replayed(batch)
         if load is None:
-            self._compact_if_due()
+            self._merge_if_due()
             unseen = rows.dropDuplicates(self.key)
             if self.exists():
                 unseen = unseen.join(self._within_key_range(rows), self.key, "left_anti")
             unseen = unseen.select(*rows.columns, F.lit(False).alias(_DELETED))
-            load = self._write(unseen, kind="insert", batch=batch)
+            load = self._write(unseen, new_keys_only=True, batch=batch)
         return load.read().drop(_DELETED)
 
     def superseded_folders(self) -> list[str]:
-        """Loads that compaction has made needless; they may go once their last reader has finished."""
-        oldest_needed = self._required_loads()[0].location.uri
+        """Loads that were merged or never finished; they may go once their last reader is done."""
+        needed = [load.location.uri for load in self._required_loads()]
         folders = [(self.location / name).uri for name in self._load_names()]
-        return [folder for folder in folders if folder < oldest_needed]
+        return [folder for folder in folders if folder < needed[-1] and folder not in needed]
 
     def _within_key_range(self, rows: DataFrame) -> DataFrame:
         """Stored rows in the key range of ``rows``. Ids grow with time, so most files are skipped."""
@@ -106,41 +108,46 @@ class KeyedTable:
         low, high = rows.agg(F.min(first), F.max(first)).first()
         return self.read().where(first.between(F.lit(low), F.lit(high)))
 
-    def _current(self, loads: list[Table], rows: DataFrame) -> DataFrame:
-        if any(load.properties()["kind"] == "upsert" for load in loads[1:]):
-            rows = rows.withColumn("_rank", F.rank().over(self._newest_first())).where(F.col("_rank") == 1)
-        return rows.where(~F.col(_DELETED)).drop(_DELETED, _LOAD, "_rank")
+    def _winners(self, loads: list[Table], states: DataFrame) -> DataFrame:
+        """Of the numbered rows of ``loads``, those of each key's winning load, deletions included."""
+        if len(loads) > 1 and not _are_disjoint(loads):
+            states = states.withColumn("_rank", F.rank().over(self._newest_first())).where("_rank = 1")
+        return states.drop(_LOAD, "_rank")
 
     def _newest_first(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self._version, _LOAD]))
 
-    def _compact_if_due(self) -> None:
-        if len(self._loads()) >= MAX_LOADS:
-            self._write(self.read().withColumn(_DELETED, F.lit(False)), kind="compaction", batch=None)
+    def _merge_if_due(self) -> None:
+        """A load is rewritten only once the later ones outweigh it, so a large one rarely is."""
+        loads = self._loads()
+        if len(loads) < MAX_LOADS:
+            return
+        sizes = [load.location.size() for load in loads]
+        while len(loads) > 2 and sizes[0] > sum(sizes[1:]):
+            del loads[0], sizes[0]
+        merged = self._winners(loads, _numbered([load.read() for load in loads]))
+        self._write(merged, new_keys_only=_are_disjoint(loads), covers_from=loads[0].properties()["covers_from"])
 
     def _replayed(self, batch: str | None) -> Table | None:
         loads = self._loads() if batch else []
-        return loads[-1] if loads and loads[-1].properties()["batch"] == batch else None
+        return loads[-1] if loads and loads[-1].properties().get("batch") == batch else None
 
     def _write(self, rows: DataFrame, **properties: Any) -> Table:
         last = max((int(name.removeprefix(_LOAD_PREFIX)) for name in self._load_names()), default=0)
-        load = Table(self.location / f"{_LOAD_PREFIX}{last + 1:09d}", **self._properties, **properties)
-        if self._buckets:
-            return load.overwrite_buckets(rows, self._buckets)
-        return load.overwrite(rows.sortWithinPartitions(*self.key))
+        name = f"{_LOAD_PREFIX}{last + 1:09d}"
+        load = Table(self.location / name, **{"covers_from": name, **self._properties, **properties})
+        return load.overwrite_buckets(rows, self._buckets) if self._buckets else load.overwrite(rows)
 
     def _load_names(self) -> list[str]:
         return sorted(name for name in self.location.children() if name.startswith(_LOAD_PREFIX))
 
     def _loads(self) -> list[Table]:
-        """The finished loads from the last compaction on, oldest first."""
+        """The finished loads that no later one covers, oldest first."""
         loads: list[Table] = []
         for name in reversed(self._load_names()):
-            load = Table(self.location / name)
-            if load.exists():
+            is_covered = loads and name >= loads[0].properties()["covers_from"]
+            if not is_covered and (load := Table(self.location / name)).exists():
                 loads.insert(0, load)
-                if load.properties()["kind"] == "compaction":
-                    break
         return loads
 
     def _required_loads(self) -> list[Table]:
@@ -150,5 +157,13 @@ class KeyedTable:
         return loads
 
 
+def _are_disjoint(loads: list[Table]) -> bool:
+    return all(load.properties()["new_keys_only"] for load in loads)
+
+
 def _numbered(parts: list[DataFrame]) -> DataFrame:
     return union_all(part.withColumn(_LOAD, F.lit(number)) for number, part in enumerate(parts))
+
+
+def _present(winners: DataFrame) -> DataFrame:
+    return winners.where(f"NOT {_DELETED}").drop(_DELETED)

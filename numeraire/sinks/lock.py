@@ -8,15 +8,12 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from numeraire.errors import RunInProgress
 from numeraire.locations import Location
 
 LEASE_SECONDS = 300
 
 
-class RunInProgress(RuntimeError):
-    """Another run is writing to the same output location."""
-
-
 @contextmanager
 def exclusive(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
     """Hold the lock kept in ``folder``, or raise ``RunInProgress``.

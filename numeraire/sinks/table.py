@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from numeraire.errors import TableNotWritten
 from numeraire.locations import Location
 
 BUCKET = "bucket"
@@ -18,10 +20,6 @@ BYTES_PER_BUCKET = 256 * 2**20
 MIN_BUCKETS = 8
 
 
-class TableNotWritten(LookupError):
-    """The table does not exist, or the write that should have made it never finished."""
-
-
 @dataclass(frozen=True)
 class Buckets:
     """A layout of ``count`` folders, in which all rows of one ``column`` value lie together.
@@ -59,7 +57,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None, **properties: Any) -> Table:
         """Replace the whole table; each value of ``partition_by`` gets a folder of its own."""
-        rows.write.parquet(self.location.uri, mode="overwrite", partitionBy=partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.location.uri, mode="overwrite", partitionBy=partition_by)
         return self._describe(rows.schema, properties, partition_by=partition_by)
 
     def overwrite_partitions(self, rows: DataFrame, partition_by: str, **properties: Any) -> Table:
@@ -68,59 +67,73 @@ class Table:
         writer.parquet(self.location.uri, mode="overwrite", partitionBy=partition_by)
         return self._describe(rows.schema, properties, partition_by=partition_by)
 
-    def overwrite_buckets(
-        self, rows: DataFrame, buckets: Buckets, arranged: bool = False, **properties: Any
-    ) -> Table:
+    def overwrite_buckets(self, rows: DataFrame, buckets: Buckets, arranged: bool = False, **properties: Any) -> Table:
         """Replace the whole table, laid out for ``lookup``.
 
-        ``arranged`` saves the shuffle for rows that were read from a table with the same buckets.
+        ``arranged`` saves the shuffle for rows that already lie together by these buckets.
         """
         (
             (rows if arranged else buckets.arrange(rows))
             .withColumn(BUCKET, buckets.of(F.col(buckets.column)))
             .sortWithinPartitions(BUCKET, buckets.column)
-            .write.parquet(self.location.uri, mode="overwrite", partitionBy=BUCKET)
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(self.location.uri, mode="overwrite", partitionBy=BUCKET)
         )
         return self._describe(rows.schema, properties, partition_by=BUCKET, buckets=asdict(buckets))
 
     def read(self) -> DataFrame:
-        return self._scan(F.lit(True))
+        return self._files().select(self._columns())
 
     def lookup(self, column: str, value: str) -> DataFrame:
         """The rows with one value in ``column``; only its bucket is read if the table has buckets."""
         wanted, buckets = F.col(column) == value, self.buckets()
         if buckets and buckets.column == column:
             wanted &= F.col(BUCKET) == buckets.of(F.lit(value))
-        return self._scan(wanted)
+        return self._files().where(wanted).select(self._columns())
+
+    def register(self, name: str) -> None:
+        """List the table in Spark's catalog with its properties, or bring that entry up to date."""
+        spark, partition_by = self.location.spark, self._description["partition_by"]
+        if not spark.catalog.tableExists(name):
+            partitions = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+            columns = self._stored_schema().toDDL()
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION {self.location.uri!r}")
+        properties = ", ".join(f"{key!r} = {str(value)!r}" for key, value in self.properties().items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
+        if partition_by:
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
 
     def exists(self) -> bool:
         try:
-            self._description()
+            return bool(self._description)
         except TableNotWritten:
             return False
-        return True
 
     def properties(self) -> dict[str, Any]:
-        return self._description()["properties"]
+        return self._description["properties"]
 
     def buckets(self) -> Buckets | None:
-        stored = self._description().get("buckets")
+        stored = self._description.get("buckets")
         return Buckets(**stored) if stored else None
 
-    def _scan(self, condition: Column) -> DataFrame:
-        description = self._description()
-        schema = StructType.fromJson(description["schema"])
-        columns = schema.fieldNames()
-        if "buckets" in description:
-            schema.add(BUCKET, "integer")
-        files = self.location.spark.read.schema(schema).parquet(self.location.uri)
-        return files.where(condition).select(columns)
+    def _files(self) -> DataFrame:
+        return self.location.spark.read.schema(self._stored_schema()).parquet(self.location.uri)
+
+    def _columns(self) -> list[str]:
+        return [field["name"] for field in self._description["schema"]["fields"]]
+
+    def _stored_schema(self) -> StructType:
+        schema = StructType.fromJson(self._description["schema"]).toNullable()
+        return schema.add(BUCKET, "integer") if self.buckets() else schema
 
     def _describe(self, schema: StructType, properties: dict[str, Any], **layout: Any) -> Table:
         description = {"properties": self._own_properties | properties, **layout, "schema": schema.jsonValue()}
         self._description_file.write_text(json.dumps(description))
+        self._description = description
         return self
 
+    @cached_property
     def _description(self) -> dict[str, Any]:
         text = self._description_file.read_text() if self._description_file.exists() else ""
         try:

@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+from numeraire.errors import WritesFailed
 from numeraire.frames import literal_rows
 from numeraire.locations import Location, shared_scratch
 from numeraire.sinks.keyed import KeyedTable
@@ -25,14 +26,6 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-class WritesFailed(RuntimeError):
-    """Some of several independent writes failed; ``failures`` has the error of each by name."""
-
-    def __init__(self, failures: Mapping[str, BaseException]):
-        super().__init__(f"Could not write {', '.join(failures)}")
-        self.failures = dict(failures)
-
-
 class Warehouse:
     """Tables under ``<output_dir>/<layer>/<name>``, each marked with its layer as ``quality``.
 

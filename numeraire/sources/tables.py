@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from numeraire.errors import MissingColumns
 from numeraire.functions.money import nan_to_null
 from numeraire.locations import Location
 from numeraire.sources.landing import LANDED_TABLES, landed_files
@@ -42,10 +43,6 @@ MIN_BYTES_PER_PARSER = 128 * 2**10
 ROW_GROUP_BYTES = 128 * 2**20
 
 
-class MissingColumns(ValueError):
-    """An input table lacks columns of its declared schema."""
-
-
 def _types(table: str) -> dict[str, str]:
     return dict(column.split(" ") for column in SCHEMAS[table].split(", "))
 

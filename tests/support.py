@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from numeraire import sql_twins
+from numeraire.locations import Location
 from numeraire.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -88,6 +90,27 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_write(table: str, finished: bool = False) -> Iterator[None]:
+    """Every write of the named table fails: at its very end, or with ``finished`` right after it."""
+    write_text = Location.write_text
+
+    def write_or_fail(file: Location, text: str) -> None:
+        fails = f"/{table}/" in file.uri and file.uri.endswith(".json")
+        if finished or not fails:
+            write_text(file, text)
+        if fails:
+            raise OSError("The disk failed, for the test")
+
+    with patch.object(Location, "write_text", write_or_fail):
+        yield
+
+
+def stored_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Spark never uses one of their names twice."""
+    return set(folder.rglob("*.parquet"))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 

@@ -9,15 +9,10 @@ from tests.support import assert_same, twin_result
 EXACT_JOBS = [name for name in JOBS if sql_twins.has_twin(name)]
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    expected = twin_result(name, sample_dir)
+def test_job_equals_its_twin(spark, request, name, tables):
+    input_dir = request.getfixturevalue(tables)
+    expected = twin_result(name, input_dir)
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, sample_dir), expected)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = twin_result(name, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, awkward_dir), expected)
+    assert_same(JOBS[name](spark, input_dir), expected)
