@@ -6,19 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
 from datetime import date
 from typing import Any
 
-from numeraire.domain import Conventions
+from numeraire.domain import CORRECTIONS, Conventions
 from numeraire.errors import JobError
 from numeraire.jobs import GROUPS, JOBS, Job
 from numeraire.session import build_session
 from numeraire.sinks.jdbc import CREDENTIAL_VARIABLES, Database
 from numeraire.streaming.feed import Pace
 
-CORRECTIONS = [field.name for field in fields(Conventions)]
-
 log = logging.getLogger(__name__)
 
 
@@ -98,7 +95,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     def value(name: str) -> Any:
         if name == "conventions":
-            return Conventions(**dict.fromkeys(options.correct, True))
+            return Conventions.with_corrections(options.correct)
         if name == "pace":
             return Pace(options.files_per_batch, options.every)
         return getattr(options, name)

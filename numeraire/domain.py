@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, fields
 
 CODE = "country_iso3_code"
 
@@ -52,6 +53,8 @@ class Conventions:
             local money, and keep the local figure beside it.
         panel_without_minimum_wage: give the latest year to every area that reports any metric, not
             only to those that report a minimum wage.
+        keep_earlier_runs: store each run's new year and use it in all later runs. Otherwise a year is
+            lost at the next run unless someone has added it to the bronze history.
         countries_only: leave world and regional aggregates out of the indicator summaries.
     """
 
@@ -60,11 +63,23 @@ class Conventions:
     pair_wages_by_series: bool = False
     wages_in_dollars: bool = False
     panel_without_minimum_wage: bool = False
+    keep_earlier_runs: bool = False
     countries_only: bool = False
 
+    @classmethod
+    def with_corrections(cls, names: Iterable[str]) -> Conventions:
+        return cls(**dict.fromkeys(names, True))
+
+    @property
+    def corrections(self) -> list[str]:
+        return [name for name in CORRECTIONS if getattr(self, name)]
+
     @property
     def kg_factor(self) -> float:
         return TRUE_KG_FACTOR if self.true_kilograms else PUBLISHED_KG_FACTOR
 
 
+CORRECTIONS = tuple(field.name for field in fields(Conventions))
+
 AS_PUBLISHED = Conventions()
+FULLY_CORRECTED = Conventions.with_corrections(CORRECTIONS)

@@ -42,6 +42,8 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         gold.indicator_gold,
         gold.wage_gold,
         gold.country_gold,
+        gold.wage_gold_corrected,
+        gold.country_gold_corrected,
         exports.published_table_export,
         exports.country_series_export,
     ),
@@ -85,6 +87,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         wages.wage_ratios,
     ),
     "Data quality": (
+        quality.publication_coverage,
         quality.indicator_quarantine,
         quality.wage_quarantine,
         quality.country_completeness,
@@ -92,6 +95,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         quality.bronze_reconciliation,
         quality.unknown_area_codes,
         anomalies.indicator_spikes,
+        anomalies.implied_population_jumps,
         anomalies.growth_outlier_clipping,
         anomalies.series_break_detection,
     ),

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from numeraire.frames import with_column_once
 from numeraire.functions.money import if_finite
-from numeraire.operators.series import by_year, whole
 
-# The level on each side of a step is judged from this many observations, and from no fewer than two.
-SIDE_LENGTH = 5
+# The level on each side of a step is judged from up to five observations, and from no fewer than two.
+SIDE_LENGTH, MIN_SIDE_LENGTH = 5, 2
 
 # A series' ordinary step is this quantile of its steps. It is high enough to count the stairs of a
 # wage that is raised every few years as ordinary, and low enough to ignore a few errors.
@@ -20,50 +20,84 @@ TIMES_ORDINARY = 5
 
 
 def level_shifts(rows: DataFrame, series: Sequence[str], value: str, min_factor: Column) -> DataFrame:
-    """The rows at which a series jumps to a new level and stays there.
+    """The years in which a series jumps to a new level and stays there.
 
     Sizes are compared as logarithms of the absolute value, net of the series' own median growth. Both
     the step from the last observation and the move of the median level around it must be several times
     the ordinary step, and at least ``min_factor``. A spike, which returns, fails the second test.
 
-    Adds ``previous_year``, ``previous_value`` and ``shift_factor``, the part of the change that the
-    series' trend does not explain.
+    Gives the ``series`` columns, ``year``, the value, ``previous_year``, ``previous_value`` and
+    ``shift_factor``, the part of the change that the series' trend does not explain.
     """
-    years, all_years = by_year(series), whole(series)
-    level, trend, gap = F.col("level"), F.col("trend"), F.col("year") - F.col("previous_year")
-    step, jump, threshold = F.col("step"), F.col("jump"), F.col("threshold")
-    ordinary = F.percentile_approx(F.abs(jump) / F.sqrt(gap), ORDINARY_QUANTILE).over(all_years)
-    measured = (
-        rows.withColumn("level", if_finite(F.log(F.abs(value))))
-        .where(level.isNotNull())
-        .withColumns(
-            {
-                "previous_year": F.lag("year").over(years),
-                "previous_value": F.lag(value).over(years),
-                "step": level - F.lag(level).over(years),
-            }
-        )
-        .withColumn("trend", F.percentile_approx(step / gap, 0.5).over(all_years))
-        .withColumns({"jump": step - trend * gap, "level": level - trend * F.col("year")})
-        .withColumns(
-            {
-                "threshold": F.greatest(TIMES_ORDINARY * ordinary * F.sqrt(gap), F.log(min_factor)),
-                "before": F.collect_list(level).over(years.rowsBetween(-SIDE_LENGTH, -1)),
-                "after": F.collect_list(level).over(years.rowsBetween(0, SIDE_LENGTH - 1)),
-            }
-        )
-        .where((F.abs(jump) >= threshold) & (F.size("before") >= 2) & (F.size("after") >= 2))
-    )
+    place, jump, threshold = F.col("place"), F.col("jump"), F.col("threshold")
+    levels = F.transform("points", lambda point: point["level"] - F.col("trend") * point["year"])
+    length_before = F.least(place, F.lit(SIDE_LENGTH))
+    before, after = F.slice(levels, place + 1 - length_before, length_before), F.slice(levels, place + 1, SIDE_LENGTH)
 
     # Of two middle values the one nearer the other side counts, so most of each side must agree.
-    rise = _middle("after", upper=False) - _middle("before", upper=True)
-    fall = _middle("before", upper=False) - _middle("after", upper=True)
-    lasting = F.when(jump > 0, rise).otherwise(fall)
+    rise = _middle(after, upper=False) - _middle(before, upper=True)
+    fall = _middle(before, upper=False) - _middle(after, upper=True)
+    lasting = F.col("lasting")
     shift = F.signum(jump) * F.when(F.abs(jump) - lasting < threshold, F.abs(jump)).otherwise(lasting)
-    return measured.where(lasting >= threshold).select(
-        *rows.columns, "previous_year", "previous_value", F.exp(shift).alias("shift_factor")
+
+    point, previous = F.get("points", place), F.get("points", place - 1)
+    return (
+        _large_steps(_one_row_per_series(rows, series, value), min_factor)
+        .transform(with_column_once, "lasting", F.when(jump > 0, rise).otherwise(fall))
+        .where(lasting >= threshold)
+        .select(
+            *series,
+            point["year"].alias("year"),
+            point[value].alias(value),
+            previous["year"].alias("previous_year"),
+            previous[value].alias("previous_value"),
+            F.exp(shift).alias("shift_factor"),
+        )
+    )
+
+
+def _one_row_per_series(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """The series' ``points`` in order: at most one for each calendar year."""
+    return (
+        rows.withColumn("level", if_finite(F.log(F.abs(value))))
+        .where(F.isnotnull("level"))
+        .repartition(*series)
+        .groupBy(*series)
+        .agg(F.sort_array(F.collect_list(F.struct("year", "level", value))).alias("points"))
+        .where(F.size("points") >= 2 * MIN_SIDE_LENGTH)
     )
 
 
-def _middle(levels: str, upper: bool) -> Column:
+def _large_steps(series: DataFrame, min_factor: Column) -> DataFrame:
+    """One row for each step whose ``jump`` reaches its ``threshold``; it ends at ``points[place]``."""
+
+    def step_to(point: Column, index: Column) -> Column:
+        previous = F.get("points", index)
+        gap, rise = point["year"] - previous["year"], point["level"] - previous["level"]
+        return F.struct((index + 1).alias("place"), gap.alias("gap"), rise.alias("rise"))
+
+    def jump(step: Column) -> Column:
+        return step["rise"] - F.col("trend") * step["gap"]
+
+    def threshold(step: Column) -> Column:
+        return F.greatest(TIMES_ORDINARY * F.col("ordinary") * F.sqrt(step["gap"]), F.log(min_factor))
+
+    growths = F.transform("steps", lambda step: step["rise"] / step["gap"])
+    sizes = F.transform("steps", lambda step: F.abs(jump(step)) / F.sqrt(step["gap"]))
+    large, step = F.filter("steps", lambda step: F.abs(jump(step)) >= threshold(step)), F.col("step")
+    return (
+        with_column_once(series, "steps", F.transform(F.slice("points", 2, F.size("points")), step_to))
+        .transform(with_column_once, "trend", _quantile(growths, 0.5))
+        .transform(with_column_once, "ordinary", _quantile(sizes, ORDINARY_QUANTILE))
+        .withColumn("step", F.explode(large))
+        .withColumns({"place": step["place"], "jump": jump(step), "threshold": threshold(step)})
+        .where(F.col("place").between(MIN_SIDE_LENGTH, F.size("points") - MIN_SIDE_LENGTH))
+    )
+
+
+def _quantile(per_step: Column, share: float) -> Column:
+    return F.element_at(F.sort_array(per_step), F.ceil(F.size("steps") * share).cast("int"))
+
+
+def _middle(levels: Column, upper: bool) -> Column:
     return F.get(F.sort_array(levels, asc=upper), (F.size(levels) / 2).cast("int"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+
+from numeraire.frames import literal_rows
 
 # A value exactly on the limit stays, whichever way the arithmetic is rounded.
 _SLACK = 1 + 1e-12
@@ -32,10 +32,10 @@ def clip_outliers(rows: DataFrame, groups: Sequence[str], value: str, deviations
         F.max("value").alias("high"),
     ]
     summary = values.groupBy(*groups).agg(F.count("*").alias("size"), F.lit(0).alias("passes"), *measures)
-    schema = to_arrow_schema(summary.schema)
+    schema = summary.schema
 
     def frame(states: list[dict]) -> DataFrame:
-        return rows.sparkSession.createDataFrame(pa.Table.from_pylist(states, schema))
+        return literal_rows(rows.sparkSession, [state.values() for state in states], schema)
 
     settled = []
     try:

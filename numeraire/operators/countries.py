@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from numeraire.domain import CODE, HISTORY_COLUMNS, METRICS, VALUE_COLUMNS
 from numeraire.functions.codes import slug, without_suffix
-from numeraire.operators.newest import newest
+from numeraire.operators.newest import last_inserted
 
 COUNTRY_YEAR = (CODE, "year")
 COUNTRY_SERIES = (CODE, "metric")
@@ -29,6 +29,11 @@ def countries(areas: DataFrame, *columns: str) -> DataFrame:
     return areas.where(name.isNotNull()).withColumns(derived).select(CODE, *columns)
 
 
+def every_series(areas: DataFrame) -> DataFrame:
+    """One row for each country and each of the five metrics."""
+    return countries(areas).withColumn("metric", F.explode(F.lit(list(METRICS))))
+
+
 def of_countries(rows: DataFrame, areas: DataFrame, *columns: str) -> DataFrame:
     """The rows whose code is exactly that of a country, with the wanted columns of ``countries``."""
     return rows.join(countries(areas, *columns), CODE, "inner" if columns else "left_semi")
@@ -42,7 +47,7 @@ def wages_of_countries(wages: DataFrame, areas: DataFrame) -> DataFrame:
 def last_loaded(bronze: DataFrame, values: Iterable[str] = VALUE_COLUMNS) -> DataFrame:
     """Per code and year of the bronze history, the ``values`` of the row that was loaded last."""
     keyed = bronze.where(F.col(CODE).isNotNull() & F.col("year").isNotNull())
-    return newest(keyed, COUNTRY_YEAR, ["row_id"], list(values))
+    return last_inserted(keyed, COUNTRY_YEAR, "row_id", values)
 
 
 def country_years(bronze: DataFrame, areas: DataFrame, *columns: str) -> DataFrame:
@@ -73,11 +78,15 @@ def country_series(
 def extend_history(bronze: DataFrame, new_rows: DataFrame, areas: DataFrame) -> DataFrame:
     """``country_years`` with ``new_rows`` added, which win whole, and the slug as ``country_name``.
 
-    Columns are matched by name; one that either side lacks is an error.
+    ``new_rows`` has at most one row per code and year. Columns are matched by name; one that either
+    side lacks is an error.
     """
     columns = [*COUNTRY_YEAR, *VALUE_COLUMNS]
-    stored = bronze.select(*columns, F.lit(False).alias("is_new"), "row_id")
-    added = new_rows.select(*columns, F.lit(True).alias("is_new"), F.lit(0).alias("row_id"))
-    dated = stored.unionByName(added).where(F.col("year").isNotNull())
-    merged = newest(dated, COUNTRY_YEAR, ["is_new", "row_id"], VALUE_COLUMNS)
+    both = bronze.select(*columns, "row_id").unionByName(new_rows.select(columns), allowMissingColumns=True)
+    is_new = F.isnull("row_id")
+    values = [
+        F.when(F.bool_or(is_new), F.max_by(name, is_new)).otherwise(F.max_by(name, "row_id")).alias(name)
+        for name in VALUE_COLUMNS
+    ]
+    merged = both.where(F.isnotnull("year")).groupBy(*COUNTRY_YEAR).agg(*values)
     return of_countries(merged, areas, "country_name").select(*COUNTRY_YEAR, "country_name", *VALUE_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from numeraire.domain import HISTORY_COLUMNS, TRUE_KG_FACTOR
 from numeraire.errors import MissingPrice
 from numeraire.functions.money import in_gold, kilogram_price
-from numeraire.operators.newest import newest
+from numeraire.operators.newest import last_inserted
 
 PRICE_COLUMNS = ("usd_per_oz", "usd_per_kg")
 
@@ -25,7 +25,7 @@ class Price:
 
 def yearly_prices(history: DataFrame) -> DataFrame:
     """One row per calendar year, from its last insert. That bound makes it safe to broadcast."""
-    return newest(history, ["year"], ["price_id"], PRICE_COLUMNS)
+    return last_inserted(history, ["year"], "price_id", PRICE_COLUMNS)
 
 
 def with_true_kilograms(prices: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from numeraire.operators.lookup import lookup
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_CELL = 100_000
+MIN_POINTS_PER_CORE = 2_000
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 QUERIES_PER_SCAN = 64
@@ -47,7 +48,12 @@ def nearest_neighbours(
     members = points.withColumn("place", place).where(F.col("place") <= wanted)
     members = members.select(*axes, F.col(key).alias("neighbour"), (F.col("place") == 1).alias("asks"))
 
-    answers = _search_cells(members, axes, _fit_cells(points, axes, points_per_cell), wanted)
+    count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, 1 + count // MIN_POINTS_PER_CORE)
+    cells = min(max(math.ceil(count / points_per_cell), busy_cores), MAX_CELLS)
+    space = _fit_cells(points.select(axes), count, cells)
+    answers = _search_cells(members, axes, space, wanted, tasks=max(cells, cores))
+
     best = F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, wanted)
     others = F.slice(F.filter("best", lambda answer: answer["neighbour"] != F.col(key)), 1, k)
     return (
@@ -67,14 +73,11 @@ class _Cut:
     above: _Cut | int
 
 
-def _fit_cells(points: DataFrame, axes: list[str], points_per_cell: int) -> _Cut | int:
+def _fit_cells(positions: DataFrame, count: int, cells: int) -> _Cut | int:
     """Cells from a sample of about ``SAMPLE_PER_CELL`` positions each; it affects only their balance."""
-    count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
-    cells = min(max(math.ceil(count / points_per_cell), min(cores, count // (2 * SAMPLE_PER_CELL))), MAX_CELLS)
-    if cells <= 1:
+    if cells == 1:
         return 0
-    step = max(2, math.ceil(count / (cells * SAMPLE_PER_CELL)))
-    sample = points.select(axes).where(F.pmod(F.xxhash64(*axes), F.lit(step)) == 0).distinct().collect()
+    sample = positions.sample(min(1.0, cells * SAMPLE_PER_CELL / count), seed=0).distinct().collect()
     return _divide(np.array(sample), 0, cells)
 
 
@@ -88,39 +91,35 @@ def _divide(sample: np.ndarray, first_cell: int, cells: int) -> _Cut | int:
     return _Cut(axis, at, below, _divide(sample[~is_below], first_cell + cells_below, cells - cells_below))
 
 
-def _cells_in_reach(
-    space: _Cut | int, positions: np.ndarray, reach: np.ndarray, rows: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell with those of ``rows`` whose position may be within its ``reach`` of the cell."""
-    if len(rows) and isinstance(space, int):
-        yield space, rows
-    elif len(rows):
-        offset = positions[rows, space.axis] - space.at
-        yield from _cells_in_reach(space.below, positions, reach, rows[offset <= reach[rows]])
-        yield from _cells_in_reach(space.above, positions, reach, rows[offset > -reach[rows]])
+def _visits(space: _Cut | int, positions: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and cell of each case in which a position may be within its ``reach`` of the cell."""
+    found, pending = [np.empty((2, 0), "int32")], [(space, np.arange(len(positions), dtype="int32"))]
+    while pending:
+        part, rows = pending.pop()
+        if isinstance(part, int):
+            found.append(np.stack([rows, np.full_like(rows, part)]))
+        elif len(rows):
+            offset = positions[rows, part.axis] - part.at
+            pending += [(part.below, rows[offset <= reach[rows]]), (part.above, rows[offset > -reach[rows]])]
+    return tuple(np.hstack(found))
 
 
-def _search_cells(members: DataFrame, axes: list[str], space: _Cut | int, wanted: int) -> DataFrame:
+def _search_cells(members: DataFrame, axes: list[str], space: _Cut | int, wanted: int, tasks: int) -> DataFrame:
     """For each asking position, the ``wanted`` nearest members of every cell that could matter."""
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            homes, everyone = np.empty(len(batch), "int32"), np.arange(len(batch))
-            for cell, rows in _cells_in_reach(space, batch[axes].to_numpy(), np.zeros(len(batch)), everyone):
-                homes[rows] = cell
-            yield batch.assign(cell=homes)
+            rows, homes = _visits(space, batch[axes].to_numpy(), reach=np.zeros(len(batch)))
+            yield batch.iloc[rows].assign(cell=homes)
 
     def send_visitors(residents: pd.DataFrame) -> pd.DataFrame:
         askers = residents[residents["asks"]]
         positions, reach = askers[axes].to_numpy(), np.full(len(askers), np.inf)
         if len(residents) >= wanted:
             reach = _nearest(positions, residents[axes].to_numpy(), wanted)[1][:, -1] * (1 + 1e-9)
-        visitors = [
-            askers.iloc[rows].assign(cell=cell, neighbour=None)
-            for cell, rows in _cells_in_reach(space, positions, reach, np.arange(len(askers)))
-            if cell != residents["cell"].iat[0]
-        ]
-        return pd.concat([residents, *visitors])
+        rows, cells = _visits(space, positions, reach)
+        away = cells != residents["cell"].iat[0]
+        return pd.concat([residents, askers.iloc[rows[away]].assign(cell=cells[away], neighbour=None)])
 
     def answer(present: pd.DataFrame) -> pd.DataFrame:
         askers = present.loc[present["asks"], axes]
@@ -131,10 +130,13 @@ def _search_cells(members: DataFrame, axes: list[str], space: _Cut | int, wanted
 
     position = ", ".join(f"{axis} double" for axis in axes)
     placed = f"{position}, neighbour string, asks boolean, cell int"
+    # Left to itself, Spark would take these narrow rows for little work and give a task many cells.
     return (
         members.mapInPandas(settle, placed)
+        .repartitionById(tasks, "cell")
         .groupBy("cell")
         .applyInPandas(send_visitors, placed)
+        .repartitionById(tasks, "cell")
         .groupBy("cell")
         .applyInPandas(answer, f"{position}, neighbour string, distance double")
     )

@@ -6,7 +6,7 @@ holds much of the table costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: S
     return winners.select(*keys, *(f"winner.{name}" for name in values))
 
 
+def last_inserted(rows: DataFrame, keys: Sequence[str], row_id: str, numbers: Iterable[str]) -> DataFrame:
+    """``newest`` for numeric values ordered by one unique id, which Spark can aggregate without sorting."""
+    return rows.groupBy(*keys).agg(*(F.max_by(name, row_id).alias(name) for name in numbers))
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(aggregates)`` for aggregates such as ``newest_of``, for which Spark must sort.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numeraire.domain import EXCHANGE_RATE
+from numeraire.domain import CODE, EXCHANGE_RATE, INDICATOR_COLUMNS
 from numeraire.functions.money import percent_change
 from numeraire.operators.breaks import level_shifts
 from numeraire.operators.clipping import clip_outliers
-from numeraire.operators.releases import INDICATOR_SERIES, current_indicators, current_wages
+from numeraire.operators.releases import INDICATOR_SERIES, current_indicator_columns, current_indicators, current_wages
 from numeraire.operators.series import year_after, year_before
 from numeraire.plans.indicators import FIGURE_COLUMNS
 from numeraire.sources.tables import Inputs
@@ -47,6 +47,30 @@ def indicator_spikes(spark: SparkSession, input_dir: str, factor: float = 10.0)
     )
 
 
+def implied_population_jumps(spark: SparkSession, input_dir: str, factor: float = 1.5) -> DataFrame:
+    """Years in which output and output per head imply a population that changed by ``factor`` or more.
+
+    Unlike a spike this needs no later year, so it also catches a unit error in the year about to be
+    published. ``suspect_metric`` is the one of the two that moved more.
+    """
+    total, per_head = (INDICATOR_COLUMNS[metric] for metric in OUTPUT_METRICS)
+    observations = Inputs(spark, input_dir).read("indicator_observations").where(F.col("metric").isin(*OUTPUT_METRICS))
+    years = current_indicator_columns(observations).where((F.col(total) > 0) & (F.col(per_head) > 0))
+
+    def move(column: str) -> Column:
+        return F.abs(F.log(F.col(column) / year_before(column, [CODE])))
+
+    population, previous = F.col("population"), F.col("previous_population")
+    compared = years.withColumn("population", F.col(total) / F.col(per_head)).select(
+        F.col(CODE).alias("area_code"),
+        "year",
+        population,
+        year_before(population, [CODE]).alias("previous_population"),
+        F.when(move(total) >= move(per_head), "gdp_ppp").otherwise("gdp_ppp_per_capita").alias("suspect_metric"),
+    )
+    return compared.where((population >= factor * previous) | (previous >= factor * population))
+
+
 def growth_outlier_clipping(spark: SparkSession, input_dir: str, deviations: float = 3.0) -> DataFrame:
     """Plausible bounds for yearly growth per metric and year, found by repeatedly removing outliers."""
     growth = F.log(F.col("obs_value") / year_before("obs_value", INDICATOR_SERIES))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from numeraire.domain import DEFAULT_LATEST_YEAR, INDICATORS, PUBLISHING_LAG, RUN_DAY, RUN_MONTH
 from numeraire.functions.money import in_gold, percent_growth
 from numeraire.operators.gold import attach_prices, price_in, yearly_prices
-from numeraire.operators.newest import RELEASE_ORDER, newest_of
+from numeraire.operators.newest import RELEASE_ORDER, newest_of, per_key
 from numeraire.operators.ordered import value_runs
 from numeraire.operators.releases import (
     INDICATOR_FIGURE,
@@ -75,21 +75,18 @@ def indicator_as_of_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each figure as the run that published its year knew it, beside what is known today."""
     was_known = F.col("loaded_at") <= _run_start(PUBLISHING_LAG)
     then, now = F.col("known.obs_value"), F.col("current.obs_value")
-    return (
-        coded_releases(Inputs(spark, input_dir).read("indicator_observations"))
-        .groupBy(*INDICATOR_FIGURE)
-        .agg(
-            newest_of(RELEASE_ORDER, ["obs_value"], was_known).alias("known"),
-            newest_of(RELEASE_ORDER, ["obs_value"]).alias("current"),
-        )
-        .where(F.col("known").isNotNull())
-        .select(
-            *FIGURE_COLUMNS,
-            (F.col("year") + PUBLISHING_LAG).alias("run_year"),
-            then.alias("value_then"),
-            now.alias("value_now"),
-            (~then.eqNullSafe(now)).alias("revised"),
-        )
+    figures = per_key(
+        coded_releases(Inputs(spark, input_dir).read("indicator_observations")).withColumn("was_known", was_known),
+        INDICATOR_FIGURE,
+        newest_of(RELEASE_ORDER, ["obs_value"], F.col("was_known")).alias("known"),
+        newest_of(RELEASE_ORDER, ["obs_value"]).alias("current"),
+    )
+    return figures.where(F.col("known").isNotNull()).select(
+        *FIGURE_COLUMNS,
+        (F.col("year") + PUBLISHING_LAG).alias("run_year"),
+        then.alias("value_then"),
+        now.alias("value_now"),
+        (~then.eqNullSafe(now)).alias("revised"),
     )
 
 

@@ -8,16 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numeraire.domain import (
+    AS_PUBLISHED,
     CODE,
     DEFAULT_LATEST_YEAR,
+    DEFAULT_RUN_YEAR,
     EXCLUDED_WAGE_AREAS,
     HISTORY_COLUMNS,
     INDICATOR_COLUMNS,
     INDICATORS,
+    METRICS,
+    PUBLISHING_LAG,
+    Conventions,
 )
 from numeraire.frames import union_all
 from numeraire.functions.codes import without_suffix
-from numeraire.operators.countries import COUNTRY_YEAR, countries, last_loaded, of_countries
+from numeraire.operators.countries import (
+    COUNTRY_SERIES,
+    COUNTRY_YEAR,
+    countries,
+    every_series,
+    last_loaded,
+    of_countries,
+)
 from numeraire.operators.expectations import (
     ALL_DATA_EXIST,
     INDICATOR_RULES,
@@ -33,10 +45,14 @@ from numeraire.operators.releases import INDICATOR_SERIES, coded_releases, curre
 from numeraire.operators.series import by_year, year_over_year
 from numeraire.plans.currencies import archive_rates
 from numeraire.plans.indicators import FIGURE_COLUMNS
+from numeraire.plans.silver import landed_indicators, landed_wages
 from numeraire.plans.wages import WAGE_KEY_COLUMNS
 from numeraire.sinks.warehouse import REPORTS, SILVER, Warehouse
 from numeraire.sources.tables import Inputs
 
+# How far a figure can get on its way into a summary, from worst to best.
+COVERAGE_STATUSES = ("not_reported", "no_value", "no_previous_value", "no_rate", "excluded", "published")
+
 
 def indicator_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the indicator expectations to all years; return the dropped rows and the rules they break."""
@@ -73,6 +89,40 @@ def _quarantine(warehouse: Warehouse, name: str, candidates: DataFrame, rules: S
     return stored.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
+def publication_coverage(
+    spark: SparkSession, input_dir: str, run_year: int = DEFAULT_RUN_YEAR, conventions: Conventions = AS_PUBLISHED
+) -> DataFrame:
+    """For every country and metric: whether the run's summary shows the country, and if not, why.
+
+    Of a country's wage series, those of its regions included, the one that gets furthest decides.
+    """
+    inputs, latest_year = Inputs(spark, input_dir), run_year - PUBLISHING_LAG
+    reached = COVERAGE_STATUSES.index
+    indicator_progress = (
+        F.when(is_kept(INDICATOR_RULES), reached("published"))
+        .when(F.isnull("latest_value"), reached("no_value"))
+        .otherwise(reached("no_previous_value"))
+    )
+    wage_progress = (
+        F.when(WAGE_RULE.holds, reached("published"))
+        .when(F.isnull("obs_value"), reached("no_value"))
+        .when(F.isnull("exchange_rate"), reached("no_rate"))
+        .otherwise(reached("excluded"))
+    )
+    indicators = landed_indicators(inputs, [latest_year - 1, latest_year]).withColumn("progress", indicator_progress)
+    wages = landed_wages(inputs, [latest_year], conventions).withColumns(
+        {CODE: without_suffix("ref_area"), "progress": wage_progress}
+    )
+    furthest = (
+        indicators.unionByName(wages, allowMissingColumns=True)
+        .groupBy(*COUNTRY_SERIES)
+        .agg(F.max("progress").alias("progress"))
+    )
+    status = F.get(F.lit(list(COVERAGE_STATUSES)), F.coalesce("progress", F.lit(reached("not_reported"))))
+    covered = every_series(inputs.read("areas")).join(furthest, list(COUNTRY_SERIES), "left")
+    return covered.select(*COUNTRY_SERIES, status.alias("status"))
+
+
 def country_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per country, how many of its history's years have all five metrics, and which are missing."""
     inputs, complete = Inputs(spark, input_dir), ALL_DATA_EXIST.holds

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
@@ -42,7 +42,7 @@ class Run:
         """The properties that mark a table as written by this run."""
         return {
             "run_year": self.year,
-            "corrections": [name for name, chosen in asdict(self.conventions).items() if chosen],
+            "corrections": self.conventions.corrections,
             "input_version": self.input_version,
         }
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +21,14 @@ from numeraire.domain import (
     Conventions,
 )
 from numeraire.frames import union_all
-from numeraire.locations import materialize, shared_scratch
+from numeraire.locations import Location, materialize, shared_scratch
 from numeraire.operators.countries import extend_history
 from numeraire.operators.expectations import ALL_DATA_EXIST, INDICATOR_RULES, WAGE_RULE, Checked
 from numeraire.operators.fx import last_reported_rates, preferred_rates
 from numeraire.operators.snapshots import metric_panel, pair_indicators, pair_wages, rated_wages
 from numeraire.plans.run import Run, exclusive_run
 from numeraire.sinks.table import Buckets, Table
-from numeraire.sinks.warehouse import SILVER, Warehouse, write_all
+from numeraire.sinks.warehouse import BRONZE, SILVER, Warehouse, write_all
 from numeraire.sources.indicators import ENTRY_ORDER, coded_entries
 from numeraire.sources.tables import Inputs
 from numeraire.sources.wages import wage_lines
@@ -153,47 +153,50 @@ def build_silver(run: Run) -> DataFrame:
 
 def write_silver(run: Run, subjects: Sequence[str]) -> dict[str, Checked]:
     """Replace the silver tables of some subjects. Each body is parsed once, for all tables that need it."""
-    years = [run.latest_year - 1, run.latest_year]
-    parsed = {}
-    if {COUNTRY, *WAGES} & set(subjects):
-        parsed["wages"] = landed_wages(run.inputs, years, run.conventions)
-    if {COUNTRY, *INDICATORS} & set(subjects):
-        parsed["indicators"] = landed_indicators(run.inputs, years)
     if COUNTRY in subjects:
         run.inputs.require_columns("country_bronze")
 
-    with shared_scratch(run.spark).temporary_child("staging") as folder:
-        staged = write_all(run.spark, {name: partial(materialize, rows, folder) for name, rows in parsed.items()})
-        return write_all(run.spark, {subject: partial(_write_table, run, subject, staged) for subject in subjects})
-
+    def parse(metrics: Sequence[str], read: Callable[[list[int]], DataFrame], folder: Location) -> DataFrame | None:
+        if set(metrics) & set(subjects):
+            return materialize(read([run.latest_year - 1, run.latest_year]), folder)
+        # The histories need only the latest year, and only once.
+        return read([run.latest_year]) if COUNTRY in subjects else None
 
-def _write_table(run: Run, subject: str, staged: dict[str, DataFrame]) -> Checked:
-    table = silver_table(run.warehouse, subject)
-    if subject == COUNTRY:
+    read_wages = partial(landed_wages, run.inputs, conventions=run.conventions)
+    with shared_scratch(run.spark).temporary_child("staging") as folder:
+        parsers = {
+            "wages": partial(parse, WAGES, read_wages, folder),
+            "indicators": partial(parse, INDICATORS, partial(landed_indicators, run.inputs), folder),
+        }
+        parsed = write_all(run.spark, parsers)
+        return write_all(run.spark, {subject: partial(_write_table, run, subject, **parsed) for subject in subjects})
+
+
+def _write_table(run: Run, subject: str, wages: DataFrame, indicators: DataFrame) -> Checked:
+    table, of_subject = silver_table(run.warehouse, subject), F.col("metric") == subject
+    if subject in INDICATORS:
+        checked = Checked(indicators.where(of_subject), INDICATOR_RULES)
+        table.overwrite(checked.rows, **run.stamp)
+    elif subject in WAGES:
+        pairs = pair_wages(wages.where(of_subject), run.latest_year, run.conventions.pair_wages_by_series)
+        checked = Checked(pairs, [WAGE_RULE])
+        table.overwrite(checked.rows, **run.stamp)
+    else:
         buckets = Buckets.for_size(CODE, run.inputs.size("country_bronze"))
         # Counting after the last shuffle keeps a recomputed map task from being counted twice.
-        checked = Checked(buckets.arrange(_histories(run, staged)), [ALL_DATA_EXIST])
+        checked = Checked(buckets.arrange(_histories(run, wages, indicators)), [ALL_DATA_EXIST])
         table.overwrite_buckets(checked.rows, buckets, arranged=True, **run.stamp)
-    else:
-        checked = _checked_metric(run, subject, staged)
-        table.overwrite(checked.rows, **run.stamp)
     for outcome in checked.outcomes():
         log.info("%s: %s", silver_name(subject), outcome)
     return checked
 
 
-def _checked_metric(run: Run, metric: str, staged: dict[str, DataFrame]) -> Checked:
-    of_metric = F.col("metric") == metric
-    if metric in INDICATORS:
-        return Checked(staged["indicators"].where(of_metric), INDICATOR_RULES)
-    by_series = run.conventions.pair_wages_by_series
-    return Checked(pair_wages(staged["wages"].where(of_metric), run.latest_year, by_series), [WAGE_RULE])
-
-
-def _histories(run: Run, staged: dict[str, DataFrame]) -> DataFrame:
-    need_minimum_wage = not run.conventions.panel_without_minimum_wage
-    panel = metric_panel(staged["wages"], staged["indicators"], run.latest_year, need_minimum_wage)
-    histories = extend_history(run.inputs.read("country_bronze"), panel, run.inputs.read("areas"))
+def _histories(run: Run, wages: DataFrame, indicators: DataFrame) -> DataFrame:
+    new_rows = metric_panel(wages, indicators, run.latest_year, not run.conventions.panel_without_minimum_wage)
+    if run.conventions.keep_earlier_runs:
+        all_runs = run.warehouse.table(BRONZE, "run_panels").overwrite_partitions(new_rows, "year").read()
+        new_rows = all_runs.where(F.col("year") <= run.latest_year)
+    histories = extend_history(run.inputs.read("country_bronze"), new_rows, run.inputs.read("areas"))
     return histories.withColumn(ALL_DATA_EXIST.name, ALL_DATA_EXIST.holds)
 
 

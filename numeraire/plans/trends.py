@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from numeraire.domain import CODE, DEFAULT_LATEST_YEAR, LEVEL_METRICS, METRICS
-from numeraire.operators.countries import COUNTRY_SERIES, COUNTRY_YEAR, countries, country_series
+from numeraire.operators.countries import COUNTRY_SERIES, COUNTRY_YEAR, country_series, every_series
 from numeraire.operators.gold import series_in_gold
 from numeraire.operators.ordered import rank_within
 from numeraire.operators.series import by_year, whole, year_before
@@ -133,7 +133,7 @@ def latest_known_values(spark: SparkSession, input_dir: str, latest_year: int =
         .groupBy(*COUNTRY_SERIES)
         .agg(F.max("year").alias("year"), *(F.max_by(name, "year").alias(name) for name in ("dollars", "gold_kg")))
     )
-    wanted = countries(inputs.read("areas")).withColumn("metric", F.explode(F.lit(list(METRICS))))
+    wanted = every_series(inputs.read("areas"))
     return wanted.join(latest, list(COUNTRY_SERIES), "left").withColumn("years_behind", latest_year - F.col("year"))
 
 

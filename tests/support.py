@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -72,10 +73,11 @@ def assert_same_rows(found: list[tuple], wanted: list[tuple]) -> None:
     assert len(found) == len(wanted)
 
 
-def final_plan(frame: DataFrame) -> str:
-    """The physical plan as it was executed."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan; once the frame has been collected, the plan as it was executed."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue().split("== Initial Plan ==")[0]
 
 
 @contextmanager

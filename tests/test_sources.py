@@ -10,10 +10,12 @@ import pytest
 
 from numeraire.domain import CODE
 from numeraire.errors import MissingColumns
+from numeraire.plans.history import country_dim
 from numeraire.plans.ingest import indicator_json_ingest, price_quote_ingest, wage_csv_ingest
 from numeraire.plans.quality import history_gaps
 from numeraire.plans.silver import country_silver
 from numeraire.sinks.warehouse import REPORTS, Warehouse
+from numeraire.sources.areas import standard_areas
 from numeraire.sources.tables import Inputs
 from numeraire.sources.wages import HEADER_NAMES
 from numeraire.streaming.indicators import stream_indicator_ingest
@@ -128,3 +130,11 @@ def test_a_bronze_history_without_one_of_its_columns_is_an_error(spark, tmp_path
     pq.write_table(pq.read_table(file).drop_columns("average_wage"), file)
     with pytest.raises(MissingColumns, match="average_wage"):
         country_silver(spark, inputs)
+
+
+def test_the_standard_areas_give_each_country_a_table_name_of_its_own(spark, tmp_path):
+    standard_areas(spark).write.parquet(str(tmp_path / "areas.parquet"))
+    dimension = {row.area_code: row for row in country_dim(spark, str(tmp_path)).collect()}
+    assert len({row.gold_table for row in dimension.values() if row.tracked}) == 45
+    assert {code for code, row in dimension.items() if not row.tracked} == {"CRI", "LVA", "THA"}
+    assert (dimension["EMU"].gold_table, dimension["EMU"].currency_area_count) == ("euro_area_data", 18)
