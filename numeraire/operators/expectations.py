@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import reduce
+from operator import and_
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,17 +24,17 @@ class Expectation:
 
     @property
     def holds(self) -> Column:
-        return F.coalesce(F.expr(self.condition), F.lit(False))
+        return F.expr(f"coalesce({self.condition}, false)")
 
 
-@dataclass(frozen=True)
-class Outcome:
-    rule: Expectation
+class Outcome(NamedTuple):
+    """How the candidates of a table fared under one rule, and how many of them met all rules."""
+
+    rule_name: str
+    action: str
     passed: int
     failed: int
-
-    def __str__(self) -> str:
-        return f"{self.rule.name} ({self.rule.action}): {self.passed} passed, {self.failed} failed"
+    rows_written: int
 
 
 INDICATOR_RULES = (
@@ -50,11 +52,8 @@ ALL_DATA_EXIST = Expectation(
 
 def is_kept(rules: Sequence[Expectation]) -> Column:
     """Whether a row meets every rule whose action is to drop."""
-    kept = F.lit(True)
-    for rule in rules:
-        if rule.action == "drop":
-            kept &= rule.holds
-    return kept
+    required = [rule.holds for rule in rules if rule.action == "drop"]
+    return reduce(and_, required) if required else F.lit(True)
 
 
 def broken_rules(rules: Sequence[Expectation]) -> Column:
@@ -85,13 +84,15 @@ class Checked:
     def __init__(self, candidates: DataFrame, rules: Sequence[Expectation]):
         self._rules = rules
         self._observation = Observation()
-        counters = [F.count("*").alias("_candidates"), F.count_if(is_kept(rules)).alias("_kept")]
+        kept = is_kept(rules)
+        counters = [F.count("*").alias("_candidates"), F.count_if(kept).alias("_kept")]
         counters += [F.count_if(rule.holds).alias(rule.name) for rule in rules]
-        self.rows = candidates.observe(self._observation, *counters).where(is_kept(rules))
-
-    def kept_count(self) -> int:
-        return self._observation.get["_kept"]
+        self.rows = candidates.observe(self._observation, *counters).where(kept)
 
     def outcomes(self) -> list[Outcome]:
         counts = self._observation.get
-        return [Outcome(rule, counts[rule.name], counts["_candidates"] - counts[rule.name]) for rule in self._rules]
+        candidates, kept = counts["_candidates"], counts["_kept"]
+        return [
+            Outcome(rule.name, rule.action, counts[rule.name], candidates - counts[rule.name], kept)
+            for rule in self._rules
+        ]

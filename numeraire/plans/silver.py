@@ -23,7 +23,7 @@ from numeraire.domain import (
 from numeraire.frames import union_all
 from numeraire.locations import Location, materialize, shared_scratch
 from numeraire.operators.countries import extend_history
-from numeraire.operators.expectations import ALL_DATA_EXIST, INDICATOR_RULES, WAGE_RULE, Checked
+from numeraire.operators.expectations import ALL_DATA_EXIST, INDICATOR_RULES, WAGE_RULE, Checked, Outcome
 from numeraire.operators.fx import last_reported_rates, preferred_rates
 from numeraire.operators.snapshots import metric_panel, pair_indicators, pair_wages, rated_wages
 from numeraire.plans.run import Run, exclusive_run
@@ -55,7 +55,8 @@ def silver_refresh(
 ) -> DataFrame:
     """Rebuild all silver tables and return how many rows passed and failed each expectation."""
     with exclusive_run(spark, input_dir, output_dir, run_year, conventions) as run:
-        return build_silver(run)
+        write_silver(run, SUBJECTS)
+        return write_expectation_log(run)
 
 
 def indicator_silver(
@@ -141,17 +142,17 @@ def landed_wages(inputs: Inputs, years: Sequence[int], conventions: Conventions)
     return rated_wages(wage_lines(_asked_for(inputs.read("wage_responses"), WAGES, years)), rates)
 
 
-def build_silver(run: Run) -> DataFrame:
-    """Replace all silver tables and then their expectation log, which is returned."""
+def write_expectation_log(run: Run) -> DataFrame:
+    """Gather the outcomes that each silver table records about itself into one report, and return it."""
     entries = [
-        (silver_name(subject), item.rule.name, item.rule.action, item.passed, item.failed, checked.kept_count())
-        for subject, checked in write_silver(run, SUBJECTS).items()
-        for item in checked.outcomes()
+        (silver_name(subject), *Outcome(**outcome))
+        for subject in SUBJECTS
+        for outcome in silver_table(run.warehouse, subject).properties()["expectations"]
     ]
     return run.warehouse.report(EXPECTATION_LOG, entries, _LOG_SCHEMA, **run.stamp)
 
 
-def write_silver(run: Run, subjects: Sequence[str]) -> dict[str, Checked]:
+def write_silver(run: Run, subjects: Sequence[str]) -> None:
     """Replace the silver tables of some subjects. Each body is parsed once, for all tables that need it."""
     if COUNTRY in subjects:
         run.inputs.require_columns("country_bronze")
@@ -169,26 +170,29 @@ def write_silver(run: Run, subjects: Sequence[str]) -> dict[str, Checked]:
             "indicators": partial(parse, INDICATORS, partial(landed_indicators, run.inputs), folder),
         }
         parsed = write_all(run.spark, parsers)
-        return write_all(run.spark, {subject: partial(_write_table, run, subject, **parsed) for subject in subjects})
+        writes = {silver_name(subject): partial(_write_table, run, subject, **parsed) for subject in subjects}
+        write_all(run.spark, writes)
 
 
-def _write_table(run: Run, subject: str, wages: DataFrame, indicators: DataFrame) -> Checked:
+def _write_table(run: Run, subject: str, wages: DataFrame, indicators: DataFrame) -> None:
     table, of_subject = silver_table(run.warehouse, subject), F.col("metric") == subject
     if subject in INDICATORS:
         checked = Checked(indicators.where(of_subject), INDICATOR_RULES)
-        table.overwrite(checked.rows, **run.stamp)
+        table.overwrite(checked.rows)
     elif subject in WAGES:
         pairs = pair_wages(wages.where(of_subject), run.latest_year, run.conventions.pair_wages_by_series)
         checked = Checked(pairs, [WAGE_RULE])
-        table.overwrite(checked.rows, **run.stamp)
+        table.overwrite(checked.rows)
     else:
         buckets = Buckets.for_size(CODE, run.inputs.size("country_bronze"))
         # Counting after the last shuffle keeps a recomputed map task from being counted twice.
         checked = Checked(buckets.arrange(_histories(run, wages, indicators)), [ALL_DATA_EXIST])
-        table.overwrite_buckets(checked.rows, buckets, arranged=True, **run.stamp)
-    for outcome in checked.outcomes():
-        log.info("%s: %s", silver_name(subject), outcome)
-    return checked
+        table.overwrite_buckets(checked.rows, buckets, arranged=True)
+
+    outcomes = checked.outcomes()
+    table.set_properties(**run.stamp, expectations=[outcome._asdict() for outcome in outcomes])
+    for outcome in outcomes:
+        log.info("%s: %s (%s): %d passed, %d failed, %d rows written", silver_name(subject), *outcome)
 
 
 def _histories(run: Run, wages: DataFrame, indicators: DataFrame) -> DataFrame:

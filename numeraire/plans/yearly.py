@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from numeraire.plans.gold import publish
 from numeraire.plans.prices import PRICE_HISTORY, record_price, stored_prices
 from numeraire.plans.published import gold_name, gold_table, read_gold
 from numeraire.plans.run import Run, exclusive_run
-from numeraire.plans.silver import COUNTRY, EXPECTATION_LOG, SUBJECTS, build_silver, silver_name, silver_table
+from numeraire.plans.silver import COUNTRY, SUBJECTS, silver_name, silver_table, write_expectation_log, write_silver
 from numeraire.sinks.jdbc import Database
-from numeraire.sinks.warehouse import BRONZE, GOLD, REPORTS, SILVER, Warehouse
+from numeraire.sinks.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 _SILVER_INPUTS = ("indicator_responses", "wage_responses", "country_bronze", "areas")
 
@@ -44,8 +45,8 @@ def yearly_refresh(
 ) -> DataFrame:
     """Record the gold price, rebuild silver and publish gold; return each table's count and total.
 
-    Every step can be repeated, so after a stop the job is simply started again. If silver had been
-    finished and its inputs have not changed since, it goes on with gold.
+    Every step can be repeated, so after a stop the job is simply started again. Silver tables that had
+    been finished are kept, unless their inputs have changed since.
 
     With a ``database`` the published tables are copied there as well. With ``catalog``, the name of a
     database in Spark's catalog, the silver and gold tables can afterwards be queried there by name.
@@ -53,10 +54,8 @@ def yearly_refresh(
     with exclusive_run(spark, input_dir, output_dir, run_year, conventions) as run:
         run = replace(run, input_version=run.inputs.fingerprint(*_SILVER_INPUTS))
         record_price(run)
-        if _stopped_after_silver(run):
-            log.info("Resuming the run of %d at the gold task", run.year)
-        else:
-            build_silver(run)
+        write_silver(run, _silver_to_build(run))
+        write_expectation_log(run)
         publish(run, SUBJECTS)
         if database:
             export_published(run.warehouse, database)
@@ -65,11 +64,13 @@ def yearly_refresh(
         return control_totals(run.warehouse)
 
 
-def _stopped_after_silver(run: Run) -> bool:
-    silver = [silver_table(run.warehouse, subject) for subject in SUBJECTS]
-    silver.append(run.warehouse.table(REPORTS, EXPECTATION_LOG))
-    gold = [gold_table(run.warehouse, subject) for subject in SUBJECTS]
-    return all(map(run.has_written, silver)) and not all(map(run.has_written, gold))
+def _silver_to_build(run: Run) -> Sequence[str]:
+    """What an interrupted attempt has left undone. A run that was completed is repeated in full."""
+    if all(run.has_written(gold_table(run.warehouse, subject)) for subject in SUBJECTS):
+        return SUBJECTS
+    pending = [subject for subject in SUBJECTS if not run.has_written(silver_table(run.warehouse, subject))]
+    log.info("Run of %d: %d of %d silver tables to build", run.year, len(pending), len(SUBJECTS))
+    return pending
 
 
 def register_tables(warehouse: Warehouse, database: str) -> None:
@@ -88,7 +89,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         tables.append((SILVER, silver_name(subject), silver, _SILVER_CONTROL[subject]))
         tables.append((GOLD, gold_name(subject), read_gold(warehouse, subject), _GOLD_CONTROL[subject]))
     shares = union_all(
-        rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), F.lit(1), F.abs(column).alias("figure"))
+        rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS name", "1", f"abs({column}) AS figure")
         for layer, name, rows, column in tables
     )
     # Starting from zeros gives an empty table its row.

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The yearly job alone generates more classes than the default of 100, and repeats most of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds code to its session, so streams need not compile everything anew in a sandbox.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

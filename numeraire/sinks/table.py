@@ -82,14 +82,14 @@ class Table:
         return self._describe(rows.schema, properties, partition_by=BUCKET, buckets=asdict(buckets))
 
     def read(self) -> DataFrame:
-        return self._files().select(self._columns())
+        return self._as_written(self._files())
 
     def lookup(self, column: str, value: str) -> DataFrame:
         """The rows with one value in ``column``; only its bucket is read if the table has buckets."""
         wanted, buckets = F.col(column) == value, self.buckets()
         if buckets and buckets.column == column:
             wanted &= F.col(BUCKET) == buckets.of(F.lit(value))
-        return self._files().where(wanted).select(self._columns())
+        return self._as_written(self._files().where(wanted))
 
     def register(self, name: str) -> None:
         """List the table in Spark's catalog with its properties, or bring that entry up to date."""
@@ -113,6 +113,9 @@ class Table:
     def properties(self) -> dict[str, Any]:
         return self._description["properties"]
 
+    def set_properties(self, **properties: Any) -> None:
+        self._store(self._description | {"properties": self.properties() | properties})
+
     def buckets(self) -> Buckets | None:
         stored = self._description.get("buckets")
         return Buckets(**stored) if stored else None
@@ -120,18 +123,22 @@ class Table:
     def _files(self) -> DataFrame:
         return self.location.spark.read.schema(self._stored_schema()).parquet(self.location.uri)
 
-    def _columns(self) -> list[str]:
-        return [field["name"] for field in self._description["schema"]["fields"]]
+    def _as_written(self, files: DataFrame) -> DataFrame:
+        """Spark appends the column that names the folders, wherever it was and even if it is the bucket."""
+        columns = [field["name"] for field in self._description["schema"]["fields"]]
+        return files.select(columns) if self._description["partition_by"] else files
 
     def _stored_schema(self) -> StructType:
         schema = StructType.fromJson(self._description["schema"]).toNullable()
         return schema.add(BUCKET, "integer") if self.buckets() else schema
 
     def _describe(self, schema: StructType, properties: dict[str, Any], **layout: Any) -> Table:
-        description = {"properties": self._own_properties | properties, **layout, "schema": schema.jsonValue()}
+        self._store({"properties": self._own_properties | properties, **layout, "schema": schema.jsonValue()})
+        return self
+
+    def _store(self, description: dict[str, Any]) -> None:
         self._description_file.write_text(json.dumps(description))
         self._description = description
-        return self
 
     @cached_property
     def _description(self) -> dict[str, Any]:

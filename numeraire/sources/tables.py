@@ -49,12 +49,11 @@ def _types(table: str) -> dict[str, str]:
 
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns in their declared types, with null as the only mark of a missing number."""
-    found = dict(rows.dtypes)
     columns = []
     for name, kind in _types(table).items():
-        column = name if found.get(name) == kind else F.col(name).cast(kind)
-        columns.append(nan_to_null(column).alias(name) if kind == "double" else column)
-    return rows.select(columns)
+        typed = f"CAST({name} AS {kind})"
+        columns.append(f"nanvl({typed}, NULL) AS {name}" if kind == "double" else f"{typed} AS {name}")
+    return rows.selectExpr(*columns)
 
 
 class Inputs:
