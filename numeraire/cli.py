@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, spark = JOBS[options.job], build_session(options.master)
+    job, spark = JOBS[options.job], build_session(options.master, dict(options.conf))
     try:
         result = job(spark, options.input_dir, **_job_arguments(job, options))
     except JobError as error:
@@ -54,9 +54,15 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--result", help="a new folder for the result as Parquet; by default its top is shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _job_list() -> str:
     def summary(job: Job) -> str:
         return f"  {job.__name__:<27}{inspect.getdoc(job).splitlines()[0]}"

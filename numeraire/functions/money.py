@@ -12,10 +12,6 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def nan_to_null(value: Column | str) -> Column:
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def if_finite(value: Column | str) -> Column:
     """The value, unless it is infinite or NaN (which Spark orders above infinity)."""
     return F.when(F.abs(value) < float("inf"), _column(value))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from numeraire.frames import literal_rows
+from numeraire.locations import materialize, shared_scratch
 
 # A value exactly on the limit stays, whichever way the arithmetic is rounded.
 _SLACK = 1 + 1e-12
@@ -23,7 +25,11 @@ def clip_outliers(rows: DataFrame, groups: Sequence[str], value: str, deviations
     over the groups that are still open, and only their limits are carried on. There must be few groups;
     each may be of any size.
     """
-    values = rows.select(*groups, F.col(value).alias("value")).persist()
+    with shared_scratch(rows.sparkSession).temporary_child("clipping") as folder:
+        return _clip(materialize(rows.select(*groups, F.col(value).alias("value")), folder), list(groups), deviations)
+
+
+def _clip(values: DataFrame, groups: list[str], deviations: float) -> DataFrame:
     measures = [
         F.count("*").alias("kept"),
         F.avg("value").alias("mean"),
@@ -31,24 +37,18 @@ def clip_outliers(rows: DataFrame, groups: Sequence[str], value: str, deviations
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     ]
-    summary = values.groupBy(*groups).agg(F.count("*").alias("size"), F.lit(0).alias("passes"), *measures)
-    schema = summary.schema
-
-    def frame(states: list[dict]) -> DataFrame:
-        return literal_rows(rows.sparkSession, [state.values() for state in states], schema)
+    summary = values.groupBy(groups).agg(F.count("*").alias("size"), F.lit(0).alias("passes"), *measures)
+    frame = partial(literal_rows, values.sparkSession, schema=summary.schema)
 
     settled = []
-    try:
-        while True:
-            states = [(state.asDict(), _narrowed(state, deviations)) for state in summary.collect()]
-            settled += [state for state, narrowed in states if narrowed is None]
-            still_open = [narrowed for _, narrowed in states if narrowed]
-            if not still_open:
-                return frame(settled).drop("low", "high")
-            within = values.join(F.broadcast(frame(still_open)), list(groups)).where("value BETWEEN low AND high")
-            summary = within.groupBy(*groups, "size", "passes").agg(*measures)
-    finally:
-        values.unpersist()
+    while True:
+        states = [(state, _narrowed(state, deviations)) for state in summary.collect()]
+        settled += [state for state, narrowed in states if narrowed is None]
+        still_open = [narrowed.values() for _, narrowed in states if narrowed]
+        if not still_open:
+            return frame(settled).drop("low", "high")
+        within = values.join(F.broadcast(frame(still_open)), groups).where("value BETWEEN low AND high")
+        summary = within.groupBy(*groups, "size", "passes").agg(*measures)
 
 
 def _narrowed(state: Row, deviations: float) -> dict | None:

@@ -18,32 +18,35 @@ ROWS_PER_BLOCK = 10_000
 # Bounds everything that is broadcast here; with more rows the blocks grow instead.
 MAX_CUTS = 100_000
 
-# A group is large if at least this many of its rows are picked as cuts.
-MIN_CUTS = 4
+# In cuts: a group below the first size is never large, and one of the second size always is. In
+# between, a group is large if it alone would take half the time that each core has to work.
+MIN_CUTS, ALWAYS_LARGE = 4, 100
 
 
 def _with_blocks(
     rows: DataFrame, keys: Sequence[str], order: str, identity: Sequence[str], rows_per_block: int
 ) -> DataFrame:
-    """Add ``_large`` and ``_block``, which ascends with ``order`` within a group.
+    """Add ``_large`` and ``_block``, which ascends with ``order`` within a group. All rows stay.
 
     About one row in ``rows_per_block`` is a cut. They are picked by a hash of ``identity``, so a
     retried task finds the same ones. Rows between two cuts get an even block, rows equal to a cut an
     odd one. A value that very many rows share is all but certain to be a cut.
     """
+    count, cores = F.col("count"), rows.sparkSession.sparkContext.defaultParallelism
     while True:
         picked = rows.where(F.pmod(F.xxhash64(*identity), F.lit(rows_per_block)) == 0).groupBy(*keys)
-        counts = picked.count().where(F.col("count") >= MIN_CUTS)
-        total, most = counts.agg(F.sum("count"), F.max("count")).first()
-        if total is None:
+        sizes = picked.count().agg(F.sum(count), F.sum(F.when(count >= MIN_CUTS, count)), F.max(count))
+        total, usable, most = (size or 0 for size in sizes.first())
+        large_from = max(MIN_CUTS, min(total // (2 * cores), ALWAYS_LARGE))
+        if most < large_from:
             return rows.withColumns({"_large": F.lit(False), "_block": F.lit(0)})
-        if total <= MAX_CUTS:
+        if usable <= MAX_CUTS:
             break
-        rows_per_block *= math.ceil(2 * total / MAX_CUTS)
+        rows_per_block *= math.ceil(2 * usable / MAX_CUTS)
 
     all_cuts = (
         picked.agg(F.sort_array(F.collect_set(order)).alias("_cuts"), F.count("*").alias("count"))
-        .where(F.col("count") >= MIN_CUTS)
+        .where(count >= large_from)
         .drop("count")
     )
     cuts, passed = F.col("_cuts"), F.col("_passed")

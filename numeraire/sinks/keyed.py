@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from numeraire.errors import TableNotWritten
 from numeraire.frames import union_all
-from numeraire.locations import Location
+from numeraire.locations import Location, materialize, shared_scratch
 from numeraire.sinks.table import Buckets, Table
 
 MAX_LOADS = 16
+MAX_BROADCAST_KEYS = 1_000_000
 
 _DELETED, _LOAD = "_deleted", "_load"
 _LOAD_PREFIX = "load-"
@@ -63,6 +64,18 @@ class KeyedTable:
         states = _numbered([load.read() for load in loads]).withColumn("action", action)
         return _present(self._winners(loads, states))
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, which has some or all of the key columns.
+
+        Files outside the range of the keys are skipped. If the keys are counted to be few, the other
+        stored rows are not shuffled either.
+        """
+        loads, first = self._required_loads(), F.col(keys.columns[0])
+        count, low, high = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
+        in_range = _numbered([load.read() for load in loads]).where(first.between(F.lit(low), F.lit(high)))
+        wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+        return _present(self._winners(loads, in_range.join(wanted, keys.columns, "left_semi")))
+
     def lookup(self, value: str) -> DataFrame:
         """The current rows with this value in the first key column."""
         loads = self._required_loads()
@@ -84,16 +97,19 @@ class KeyedTable:
     def insert_unseen(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Append one row for each key that the table does not hold yet, and return those rows.
 
-        The replay of the last ``batch`` writes nothing and returns the same rows again.
+        Rows with the same key must be copies. The replay of the last ``batch`` writes nothing and
+        returns the same rows again.
         """
         load = self._replayed(batch)
         if load is None:
             self._merge_if_due()
-            unseen = rows.dropDuplicates(self.key)
-            if self.exists():
-                unseen = unseen.join(self._within_key_range(rows), self.key, "left_anti")
-            unseen = unseen.select(*rows.columns, F.lit(False).alias(_DELETED))
-            load = self._write(unseen, new_keys_only=True, batch=batch)
+            with shared_scratch(rows.sparkSession).temporary_child("arrivals") as folder:
+                unseen = rows.distinct()
+                if self.exists():
+                    arrivals = materialize(unseen, folder)
+                    unseen = arrivals.join(self.read_matching(arrivals.select(self.key)), self.key, "left_anti")
+                unseen = unseen.select(*rows.columns, F.lit(False).alias(_DELETED))
+                load = self._write(unseen, new_keys_only=True, batch=batch)
         return load.read().drop(_DELETED)
 
     def superseded_folders(self) -> list[str]:
@@ -102,12 +118,6 @@ class KeyedTable:
         folders = [(self.location / name).uri for name in self._load_names()]
         return [folder for folder in folders if folder < needed[-1] and folder not in needed]
 
-    def _within_key_range(self, rows: DataFrame) -> DataFrame:
-        """Stored rows in the key range of ``rows``. Ids grow with time, so most files are skipped."""
-        first = F.col(self.key[0])
-        low, high = rows.agg(F.min(first), F.max(first)).first()
-        return self.read().where(first.between(F.lit(low), F.lit(high)))
-
     def _winners(self, loads: list[Table], states: DataFrame) -> DataFrame:
         """Of the numbered rows of ``loads``, those of each key's winning load, deletions included."""
         if len(loads) > 1 and not _are_disjoint(loads):

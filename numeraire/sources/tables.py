@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numeraire.errors import MissingColumns
-from numeraire.functions.money import nan_to_null
 from numeraire.locations import Location
 from numeraire.sources.landing import LANDED_TABLES, landed_files
 

@@ -63,6 +63,5 @@ def add_to_totals(
     ``combine`` reduces rows of partial totals to one per key.
     """
     if totals.exists():
-        touched = totals.read().join(addition, list(totals.key), "left_semi")
-        addition = combine(addition.unionByName(touched))
+        addition = combine(addition.unionByName(totals.read_matching(addition.select(totals.key))))
     totals.upsert(addition, batch=batch)

@@ -47,7 +47,7 @@ def stream_indicator_yoy(
         arrivals = newest(releases, INDICATOR_FIGURE, RELEASE_ORDER, release).withColumn("batch", F.lit(batch))
         is_first = not figures.exists()
         arrivals = figures.upsert(arrivals, batch=batch)
-        series = arrivals if is_first else figures.read().join(arrivals, list(INDICATOR_SERIES), "left_semi")
+        series = arrivals if is_first else figures.read_matching(arrivals.select(*INDICATOR_SERIES))
 
         marked = series.select(*INDICATOR_FIGURE, "obs_value", (F.col("batch") == batch).alias("changed"))
         affected = (

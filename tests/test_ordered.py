@@ -7,11 +7,19 @@ from itertools import groupby
 import pytest
 
 from numeraire.frames import literal_rows
+from numeraire.operators import ordered
 from numeraire.operators.ordered import rank_within, value_runs
 from tests.support import rows_of
 
 GROUP_SIZES = {"hot": 1500, "warm": 200, "pair": 2, "single": 1}
-BLOCK_SIZES = [2, 40, 10_000]
+BLOCK_SIZES = [1, 2, 40, 10_000]
+
+
+@pytest.fixture(autouse=True)
+def cut_small_groups(monkeypatch):
+    """Groups are cut however few cores there are, and the smallest blocks have to grow."""
+    monkeypatch.setattr(ordered, "ALWAYS_LARGE", ordered.MIN_CUTS)
+    monkeypatch.setattr(ordered, "MAX_CUTS", 1200)
 
 
 @pytest.mark.parametrize("rows_per_block", BLOCK_SIZES)

@@ -20,7 +20,7 @@ from numeraire.sinks.jdbc import WRITE_ATTEMPTS, Database
 from numeraire.sinks.keyed import KeyedTable
 from numeraire.sinks.lock import exclusive
 from numeraire.sinks.table import Buckets, Table
-from tests.support import failing_write, rows_of, settings, stored_files
+from tests.support import failing_write, plan_of, rows_of, settings, stored_files
 
 
 @pytest.fixture
@@ -85,6 +85,18 @@ def test_merging_small_loads_leaves_a_large_one_alone(spark, place, frame, monke
     assert rows_of(table.read().agg(F.count("*"), F.sum("amount"))) == [(50_000 - 4, 4)]
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, place, frame, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
+    table = KeyedTable(place, ["key"])
+    table.upsert(frame(("a", 1, 1), ("b", 1, 1), ("c", 1, 1)))
+    table.upsert(frame(("a", 1, 2), ("b", 1, 2)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read_matching(frame(("a", 0, 0), ("c", 0, 0), ("z", 0, 0)).select("key"))
+        assert ("Broadcast" in plan_of(found)) == is_broadcast
+        assert rows_of(found) == [("a", 1, 2), ("c", 1, 1)]
+
+
 def test_an_interrupted_upsert_leaves_the_old_rows(place, frame):
     table = KeyedTable(place, ["key"])
     table.upsert(frame(("a", 1, 1), ("b", 1, 1)))
