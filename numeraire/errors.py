@@ -25,6 +25,10 @@ class TableNotWritten(JobError):
     """The table does not exist, or the write that should have made it never finished."""
 
 
+class NameTaken(JobError):
+    """The catalog already has another table of that name."""
+
+
 class IncompleteExport(JobError):
     """The database does not hold as many rows as were sent."""
 

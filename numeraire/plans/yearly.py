@@ -17,6 +17,7 @@ from numeraire.plans.prices import PRICE_HISTORY, record_price, stored_prices
 from numeraire.plans.published import gold_name, gold_table, read_gold
 from numeraire.plans.run import Run, exclusive_run
 from numeraire.plans.silver import COUNTRY, SUBJECTS, silver_name, silver_table, write_expectation_log, write_silver
+from numeraire.sinks.catalog import register
 from numeraire.sinks.jdbc import Database
 from numeraire.sinks.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -77,8 +78,8 @@ def register_tables(warehouse: Warehouse, database: str) -> None:
     """List the silver and gold tables in a database of Spark's catalog. Their files stay where they are."""
     warehouse.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
     for subject in SUBJECTS:
-        silver_table(warehouse, subject).register(f"{database}.{silver_name(subject)}")
-        gold_table(warehouse, subject).register(f"{database}.{gold_name(subject)}")
+        register(silver_table(warehouse, subject), f"{database}.{silver_name(subject)}")
+        register(gold_table(warehouse, subject), f"{database}.{gold_name(subject)}")
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

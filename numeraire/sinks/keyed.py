@@ -45,7 +45,13 @@ class KeyedTable:
     ):
         self.location = location
         self.key, self._version, self._buckets = list(key), list(version), buckets
-        self._properties = properties
+        self._properties = {**properties, "key": self.key, "version": self._version}
+
+    @classmethod
+    def open(cls, location: Location) -> KeyedTable:
+        """A stored table, with the key, version and buckets that it was written with."""
+        load = cls(location, key=())._required_loads()[-1]
+        return cls(location, load.properties()["key"], load.properties()["version"], load.buckets())
 
     def exists(self) -> bool:
         return bool(self._loads())
@@ -76,10 +82,12 @@ class KeyedTable:
         wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
         return _present(self._winners(loads, in_range.join(wanted, keys.columns, "left_semi")))
 
-    def lookup(self, value: str) -> DataFrame:
-        """The current rows with this value in the first key column."""
+    def lookup(self, column: str, value: str) -> DataFrame:
+        """The current rows with one value in ``column``; only its bucket is read if the table has buckets."""
+        if column not in self.key:
+            return self.read().where(F.col(column) == value)
         loads = self._required_loads()
-        return _present(self._winners(loads, _numbered([load.lookup(self.key[0], value) for load in loads])))
+        return _present(self._winners(loads, _numbered([load.lookup(column, value) for load in loads])))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, batch: str | None = None) -> DataFrame:
         """Insert or replace the keys of ``rows``; those that meet ``delete_where`` are deleted instead.

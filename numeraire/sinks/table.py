@@ -91,19 +91,6 @@ class Table:
             wanted &= F.col(BUCKET) == buckets.of(F.lit(value))
         return self._as_written(self._files().where(wanted))
 
-    def register(self, name: str) -> None:
-        """List the table in Spark's catalog with its properties, or bring that entry up to date."""
-        spark, partition_by = self.location.spark, self._description["partition_by"]
-        if not spark.catalog.tableExists(name):
-            partitions = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-            columns = self._stored_schema().toDDL()
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION {self.location.uri!r}")
-        properties = ", ".join(f"{key!r} = {str(value)!r}" for key, value in self.properties().items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
-        if partition_by:
-            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        spark.catalog.refreshTable(name)
-
     def exists(self) -> bool:
         try:
             return bool(self._description)
@@ -120,17 +107,21 @@ class Table:
         stored = self._description.get("buckets")
         return Buckets(**stored) if stored else None
 
+    def partition_column(self) -> str | None:
+        return self._description["partition_by"]
+
+    def stored_schema(self) -> StructType:
+        """The schema that any other reader of the folder sees."""
+        schema = StructType.fromJson(self._description["schema"]).toNullable()
+        return schema.add(BUCKET, "integer") if self.buckets() else schema
+
     def _files(self) -> DataFrame:
-        return self.location.spark.read.schema(self._stored_schema()).parquet(self.location.uri)
+        return self.location.spark.read.schema(self.stored_schema()).parquet(self.location.uri)
 
     def _as_written(self, files: DataFrame) -> DataFrame:
         """Spark appends the column that names the folders, wherever it was and even if it is the bucket."""
         columns = [field["name"] for field in self._description["schema"]["fields"]]
-        return files.select(columns) if self._description["partition_by"] else files
-
-    def _stored_schema(self) -> StructType:
-        schema = StructType.fromJson(self._description["schema"]).toNullable()
-        return schema.add(BUCKET, "integer") if self.buckets() else schema
+        return files.select(columns) if self.partition_column() else files
 
     def _describe(self, schema: StructType, properties: dict[str, Any], **layout: Any) -> Table:
         self._store({"properties": self._own_properties | properties, **layout, "schema": schema.jsonValue()})

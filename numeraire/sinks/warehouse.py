@@ -50,6 +50,11 @@ class Warehouse:
     ) -> KeyedTable:
         return KeyedTable(self.root / layer / name, key, version, buckets, quality=layer)
 
+    def open(self, layer: str, name: str) -> Table | KeyedTable:
+        """A stored table of either kind, to ``read`` it or to ``lookup`` one value."""
+        table = self.table(layer, name)
+        return table if table.exists() else KeyedTable.open(table.location)
+
     def exclusive(self, job: str) -> AbstractContextManager[None]:
         """The lock that keeps a second run of ``job`` out of this location."""
         return exclusive(self.root / "_locks" / job)

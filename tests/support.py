@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import math
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
@@ -35,7 +36,10 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    unfinished = target / "_unfinished"
+    pq.write_table(pa.Table.from_pylist(rows, schema), unfinished)
+    unfinished.rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_inputs(folder: Path, **tables: list[dict]) -> str:
@@ -59,10 +63,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and up to rounding."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _columns(found) == _columns(wanted)
     assert_same_rows(_tuples(found), _tuples(wanted))
 
@@ -108,6 +111,13 @@ def failing_write(table: str, finished: bool = False) -> Iterator[None]:
         yield
 
 
+def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def stored_files(folder: Path) -> set[Path]:
     """The Parquet files under a folder. Spark never uses one of their names twice."""
     return set(folder.rglob("*.parquet"))

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from numeraire.errors import IncompleteExport, RunInProgress, TableNotWritten
+from numeraire.errors import IncompleteExport, NameTaken, RunInProgress, TableNotWritten
 from numeraire.frames import literal_rows
 from numeraire.locations import Location, materialize, shared_scratch
 from numeraire.sinks import keyed
+from numeraire.sinks.catalog import register
 from numeraire.sinks.jdbc import WRITE_ATTEMPTS, Database
 from numeraire.sinks.keyed import KeyedTable
 from numeraire.sinks.lock import exclusive
@@ -59,6 +60,15 @@ def test_an_unfinished_table_cannot_be_read(place, frame):
         Table(place).read()
 
 
+def test_a_catalog_entry_follows_its_table_but_never_takes_over_another(spark, place, frame):
+    register(Table(place).overwrite(frame(("a", 1, 1)).drop("amount"), "version"), "listed")
+    register(Table(place).overwrite(frame(("b", 2, 5)), "version"), "listed")
+    assert rows_of(spark.table("listed"), "key", "version", "amount") == [("b", 2, 5)]
+
+    with pytest.raises(NameTaken):
+        register(Table(Location(spark, f"{place}-other")).overwrite(frame()), "listed")
+
+
 @pytest.mark.parametrize("versioned", [False, True])
 def test_a_keyed_table_behaves_like_a_dictionary(place, frame, monkeypatch, versioned):
     monkeypatch.setattr(keyed, "MAX_LOADS", 3)

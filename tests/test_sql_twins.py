@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what its DuckDB twin returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from numeraire import sql_twins
@@ -9,10 +11,27 @@ from tests.support import assert_same, twin_result
 EXACT_JOBS = [name for name in JOBS if sql_twins.has_twin(name)]
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.fixture(scope="module")
+def input_dirs(awkward_dir, sample_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir}
+
+
+@pytest.fixture(scope="module")
+def started(spark, input_dirs, request):
+    """A job on small tables leaves most cores idle, so the selected cases run side by side."""
+
+    def run(name, tables):
+        return JOBS[name](spark, input_dirs[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_equals_its_twin(spark, request, name, tables):
-    input_dir = request.getfixturevalue(tables)
-    expected = twin_result(name, input_dir)
+def test_job_equals_its_twin(started, input_dirs, name, tables):
+    expected = twin_result(name, input_dirs[tables])
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, input_dir), expected)
+    assert_same(started[name, tables].result(), expected)

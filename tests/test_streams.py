@@ -1,18 +1,21 @@
 """A stream's table depends neither on batching nor on arrival order, restarts and crashes."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from numeraire.jobs import JOBS
 from numeraire.sinks import keyed
+from numeraire.sinks.warehouse import SILVER, Warehouse
 from numeraire.streaming.feed import Pace
 from numeraire.streaming.indicators import stream_indicator_yoy
-from numeraire.streaming.prices import stream_price_daily_bars
+from numeraire.streaming.prices import stream_price_daily_bars, stream_price_upsert
 from tests.awkward import awkward_tables
-from tests.rows import indicator_release
-from tests.support import add_file, assert_same, failing_write, rows_of, twin_result, write_inputs
+from tests.rows import indicator_release, quote
+from tests.support import add_file, assert_same, failing_write, rows_of, twin_result, wait_until, write_inputs
 
 # Per stream: the input that it follows, and the table that it writes last in each batch.
 STREAMS = {
@@ -65,6 +68,21 @@ def test_a_withdrawal_removes_two_pairs_and_a_late_older_release_restores_none(s
     assert after(revision) == [(2021, 50, 100), (2022, 121, 50), (2023, 242, 121)]
 
 
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    inputs, output = write_inputs(tmp_path), str(tmp_path / "out")
+    prices = Warehouse(spark, output).keyed_table(SILVER, "quoted_prices", ["year"])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_price_upsert, spark, inputs, output, Pace(every="1 second"))
+        try:
+            wait_until(prices.exists)
+            add_file(inputs, "price_quotes", [quote(datetime(2026, 1, 5), prev_close_price=2000)])
+            wait_until(lambda: not prices.read().isEmpty())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result(), "year", "usd_per_oz") == [(2026, 2000)]
+
+
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "price_quotes.parquet").mkdir()
     bars = stream_price_daily_bars(spark, str(tmp_path))
