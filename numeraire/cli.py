@@ -76,6 +76,7 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     match parameter.name:
         case "output_dir":
             command.add_argument("--output", dest="output_dir", help="where the tables are kept; else a trial run")
@@ -93,8 +94,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case "pace":
             command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
             command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-        case name:
-            flag, default = "--" + name.replace("_", "-"), parameter.default
+        case _ if default is False:
+            command.add_argument(flag, action="store_true")
+        case _:
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 

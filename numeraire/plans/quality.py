@@ -16,7 +16,6 @@ from numeraire.domain import (
     HISTORY_COLUMNS,
     INDICATOR_COLUMNS,
     INDICATORS,
-    METRICS,
     PUBLISHING_LAG,
     Conventions,
 )

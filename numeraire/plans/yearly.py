@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from numeraire.domain import AS_PUBLISHED, DEFAULT_RUN_YEAR, INDICATORS, METRICS, WAGES, Conventions
 from numeraire.frames import literal_rows, union_all
-from numeraire.plans.exports import export_published
+from numeraire.plans.exports import export_country_tables, export_published
 from numeraire.plans.gold import publish
 from numeraire.plans.prices import PRICE_HISTORY, record_price, stored_prices
 from numeraire.plans.published import gold_name, gold_table, read_gold
@@ -42,6 +42,7 @@ def yearly_refresh(
     run_year: int = DEFAULT_RUN_YEAR,
     conventions: Conventions = AS_PUBLISHED,
     database: Database | None = None,
+    table_per_country: bool = False,
     catalog: str | None = None,
 ) -> DataFrame:
     """Record the gold price, rebuild silver and publish gold; return each table's count and total.
@@ -49,8 +50,9 @@ def yearly_refresh(
     Every step can be repeated, so after a stop the job is simply started again. Silver tables that had
     been finished are kept, unless their inputs have changed since.
 
-    With a ``database`` the published tables are copied there as well. With ``catalog``, the name of a
-    database in Spark's catalog, the silver and gold tables can afterwards be queried there by name.
+    With a ``database`` the published tables are copied there as well, and with ``table_per_country``
+    each history also gets a table of its own there. With ``catalog``, the name of a database in Spark's
+    catalog, the silver and gold tables can afterwards be queried by name.
     """
     with exclusive_run(spark, input_dir, output_dir, run_year, conventions) as run:
         run = replace(run, input_version=run.inputs.fingerprint(*_SILVER_INPUTS))
@@ -60,6 +62,8 @@ def yearly_refresh(
         publish(run, SUBJECTS)
         if database:
             export_published(run.warehouse, database)
+        if database and table_per_country:
+            export_country_tables(run.warehouse, database)
         if catalog:
             register_tables(run.warehouse, catalog)
         return control_totals(run.warehouse)

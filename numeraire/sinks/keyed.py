@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -46,6 +47,8 @@ class KeyedTable:
         self.location = location
         self.key, self._version, self._buckets = list(key), list(version), buckets
         self._properties = {**properties, "key": self.key, "version": self._version}
+        # A finished load never changes, so its description need be fetched only once.
+        self._load = lru_cache(2 * MAX_LOADS)(lambda name: Table(location / name))
 
     @classmethod
     def open(cls, location: Location) -> KeyedTable:
@@ -164,7 +167,7 @@ class KeyedTable:
         loads: list[Table] = []
         for name in reversed(self._load_names()):
             is_covered = loads and name >= loads[0].properties()["covers_from"]
-            if not is_covered and (load := Table(self.location / name)).exists():
+            if not is_covered and (load := self._load(name)).exists():
                 loads.insert(0, load)
         return loads
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import socket
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
+
 from numeraire.errors import RunInProgress
 from numeraire.locations import Location
 
 LEASE_SECONDS = 300
 
+log = logging.getLogger(__name__)
+
 
 @contextmanager
 def exclusive(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
@@ -35,7 +40,10 @@ def exclusive(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Iterato
 
         def renew() -> None:
             while not released.wait(lease_seconds / 5):
-                claim.write_text("")
+                try:
+                    claim.write_text("")
+                except Py4JError:
+                    log.warning("Could not renew %s; trying again shortly", claim, exc_info=True)
 
         renewal = threading.Thread(target=renew, daemon=True)
         renewal.start()

@@ -74,7 +74,8 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        reader = self.spark.readStream
+        # By default Spark silently skips a file that is dated a week before the newest one it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only when it is named by a pattern.

@@ -30,7 +30,7 @@ _ARROW_TYPES = {
 }
 
 
-def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
+def add_file(folder: Path | str, table: str, rows: list[dict]) -> Path:
     """Add one Parquet file to an input table. Columns that a row leaves out are null."""
     columns = (column.split(" ") for column in SCHEMAS[table].split(", "))
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
@@ -39,7 +39,7 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     # A running stream must not see the file before it is complete.
     unfinished = target / "_unfinished"
     pq.write_table(pa.Table.from_pylist(rows, schema), unfinished)
-    unfinished.rename(target / f"{uuid.uuid4().hex}.parquet")
+    return unfinished.rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_inputs(folder: Path, **tables: list[dict]) -> str:

@@ -7,6 +7,7 @@ import pytest
 from numeraire.cli import build_parser, main
 from numeraire.jobs import JOBS
 from numeraire.plans.quality import history_gaps
+from numeraire.sinks.jdbc import Database
 from numeraire.sinks.warehouse import SILVER, Warehouse
 from tests.support import assert_same
 
@@ -31,6 +32,16 @@ def test_run_year_and_corrections_reach_the_job(spark, small_dir, tmp_path, caps
     assert "percentage_change" in capsys.readouterr().out
 
 
+def test_the_yearly_job_publishes_to_a_database_and_the_catalog(spark, small_dir, tmp_path):
+    database = Database.in_process(spark)
+    places = ["--input", small_dir, "--output", str(tmp_path), "--database", database.url, "--catalog", "yearly"]
+    assert main(["yearly_refresh", *places, "--run-year", "2026", "--table-per-country"]) == 0
+
+    name, years = spark.table("yearly.country_data").groupBy("country_name").count().first()
+    assert database.read(spark, f"{name}_data").count() == years
+    assert_same(database.read(spark, "minimum_wage"), spark.table("yearly.minimum_wage"))
+
+
 def test_a_job_that_must_stop_says_why_and_fails(spark, small_dir, caplog):
     assert main(["indicator_gold", "--input", small_dir, "--run-year", "1900"]) == 1
     assert "no row for 1898 and 1897" in caplog.text

@@ -194,6 +194,6 @@ def test_credentials_come_from_the_environment_and_are_never_shown(monkeypatch):
     # Made up for the test.
     monkeypatch.setenv("NUMERAIRE_DB_USER", "someone")
     monkeypatch.setenv("NUMERAIRE_DB_PASSWORD", "not-a-password")
-    database = Database.from_environment("jdbc:postgresql://db.invalid/charts")
+    database = Database.from_environment("jdbc:postgresql://db.invalid/figures")
     assert database.options == {"user": "someone", "password": "not-a-password"}
     assert "not-a-password" not in repr(database)

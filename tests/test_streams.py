@@ -1,5 +1,6 @@
 """A stream's table depends neither on batching nor on arrival order, restarts and crashes."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -68,6 +69,14 @@ def test_a_withdrawal_removes_two_pairs_and_a_late_older_release_restores_none(s
     assert after(revision) == [(2021, 50, 100), (2022, 121, 50), (2023, 242, 121)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    inputs, output = write_inputs(tmp_path), str(tmp_path / "out")
+    stream_price_upsert(spark, inputs, output)
+    copied_from_archive = add_file(inputs, "price_quotes", [quote(datetime(2016, 1, 5), prev_close_price=1100)])
+    os.utime(copied_from_archive, (0, datetime(2016, 1, 5).timestamp()))
+    assert rows_of(stream_price_upsert(spark, inputs, output), "year", "usd_per_oz") == [(2016, 1100)]
+
+
 def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     inputs, output = write_inputs(tmp_path), str(tmp_path / "out")
     prices = Warehouse(spark, output).keyed_table(SILVER, "quoted_prices", ["year"])
