@@ -36,7 +36,8 @@ def every_series(areas: DataFrame) -> DataFrame:
 
 def of_countries(rows: DataFrame, areas: DataFrame, *columns: str) -> DataFrame:
     """The rows whose code is exactly that of a country, with the wanted columns of ``countries``."""
-    return rows.join(countries(areas, *columns), CODE, "inner" if columns else "left_semi")
+    # Codes are unique. A semi join would do, but Spark moves those ahead at the cost of a shuffle.
+    return rows.join(countries(areas, *columns), CODE)
 
 
 def wages_of_countries(wages: DataFrame, areas: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from numeraire.domain import CODE, INDICATOR_COLUMNS, INDICATORS
-from numeraire.operators.newest import RELEASE_ORDER, newest, newest_of_each_metric, per_key
+from numeraire.operators.newest import RELEASE_ORDER, newest, newest_of_each_metric
 
 INDICATOR_SERIES = ("area_code", "metric")
 INDICATOR_FIGURE = (*INDICATOR_SERIES, "year")
@@ -27,10 +27,16 @@ def current_indicators(observations: DataFrame, metrics: Sequence[str] | None =
     return newest(coded_releases(observations, metrics), INDICATOR_FIGURE, RELEASE_ORDER, ["obs_value"])
 
 
+def history_releases(observations: DataFrame) -> DataFrame:
+    """The releases of the three indicators that a country history holds, under its name for the code."""
+    return observations.where(F.col("metric").isin(*INDICATORS)).withColumnRenamed("area_code", CODE)
+
+
 def current_indicator_columns(observations: DataFrame) -> DataFrame:
-    """``current_indicators`` in the shape of a country history: one row per code and year."""
-    releases = coded_releases(observations, INDICATORS).withColumnRenamed("area_code", CODE)
-    return per_key(releases, [CODE, "year"], *newest_of_each_metric(RELEASE_ORDER, INDICATOR_COLUMNS))
+    """The newest ``history_releases`` in the shape of a country history: one row per code and year."""
+    values = newest_of_each_metric(RELEASE_ORDER, INDICATOR_COLUMNS)
+    # Unlike ``per_key`` this leaves the rows partitioned and sorted for a join with a history.
+    return history_releases(observations).groupBy(CODE, "year").agg(*values)
 
 
 def annual_wages(wages: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from numeraire.domain import CODE, EXCHANGE_RATE, INDICATOR_COLUMNS
 from numeraire.functions.money import percent_change
 from numeraire.operators.breaks import level_shifts
 from numeraire.operators.clipping import clip_outliers
-from numeraire.operators.releases import INDICATOR_SERIES, current_indicator_columns, current_indicators, current_wages
+from numeraire.operators.releases import (
+    INDICATOR_SERIES,
+    coded_releases,
+    current_indicator_columns,
+    current_indicators,
+    current_wages,
+)
 from numeraire.operators.series import year_after, year_before
 from numeraire.plans.indicators import FIGURE_COLUMNS
 from numeraire.sources.tables import Inputs
@@ -54,7 +60,7 @@ def implied_population_jumps(spark: SparkSession, input_dir: str, factor: float
     published. ``suspect_metric`` is the one of the two that moved more.
     """
     total, per_head = (INDICATOR_COLUMNS[metric] for metric in OUTPUT_METRICS)
-    observations = Inputs(spark, input_dir).read("indicator_observations").where(F.col("metric").isin(*OUTPUT_METRICS))
+    observations = coded_releases(Inputs(spark, input_dir).read("indicator_observations"), OUTPUT_METRICS)
     years = current_indicator_columns(observations).where((F.col(total) > 0) & (F.col(per_head) > 0))
 
     def move(column: str) -> Column:

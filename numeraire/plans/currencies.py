@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from numeraire.domain import EXCHANGE_RATE
 from numeraire.functions.money import in_dollars, in_gold
+from numeraire.locations import materialize
 from numeraire.operators.countries import last_loaded, of_countries
 from numeraire.operators.fx import (
     CURRENCY_YEAR,
@@ -101,19 +102,20 @@ def currency_area_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     years = last_loaded(inputs.read("country_bronze"), ["gdp_ppp_dollars", "current_account_balance_dollars"])
     members = of_countries(years, inputs.read("areas").where(~F.col("is_union")), "currency")
-    per_currency = members.groupBy("year", "currency").agg(
-        F.count("*").alias("country_count"),
-        F.sum("gdp_ppp_dollars").alias("gdp"),
-        F.sum("current_account_balance_dollars").alias("balance"),
+    totals = materialize(
+        members.groupingSets([["year", "currency"], ["year"]], "year", "currency").agg(
+            F.count("*").alias("country_count"),
+            F.sum("gdp_ppp_dollars").alias("gdp"),
+            F.sum("current_account_balance_dollars").alias("balance"),
+        )
     )
-    sums = [F.sum(name).alias(name) for name in ("country_count", "gdp", "balance")]
-    overall = per_currency.groupBy("year").agg(*sums)
 
-    prices = positive_prices(inputs.read("gold_prices"))
-    yearly = attach_prices(overall, prices).select("year", "usd_per_kg", in_gold("gdp").alias("all_gold_kg"))
-    return attach_prices(per_currency.unionByName(overall, allowMissingColumns=True), yearly).select(
+    is_overall = F.isnull("currency")
+    overall = attach_prices(totals.where(is_overall), positive_prices(inputs.read("gold_prices")))
+    yearly = overall.select("year", "usd_per_kg", in_gold("gdp").alias("all_gold_kg"))
+    return attach_prices(totals, yearly).select(
         "year",
-        F.when(F.col("currency").isNull(), "all").otherwise("currency").alias("scope"),
+        F.when(is_overall, "all").otherwise("currency").alias("scope"),
         "currency",
         "country_count",
         in_gold("gdp").alias("gdp_gold_kg"),

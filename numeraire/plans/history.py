@@ -21,8 +21,7 @@ from numeraire.operators.lookup import lookup
 from numeraire.operators.newest import RELEASE_ORDER, newest
 from numeraire.operators.releases import annual_wages, current_indicator_columns
 from numeraire.plans.published import HISTORY_SUFFIX
-from numeraire.plans.silver import SILVER_SUFFIX
-from numeraire.sinks.table import Buckets
+from numeraire.plans.silver import SILVER_SUFFIX, history_buckets
 from numeraire.sinks.warehouse import BRONZE, SILVER, Warehouse
 from numeraire.sources.tables import Inputs
 
@@ -82,13 +81,13 @@ def history_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     areas = inputs.read("areas")
-    table = warehouse.keyed_table(SILVER, "country_history", COUNTRY_YEAR, buckets=_buckets(inputs))
-    releases = of_countries(current_indicator_columns(inputs.read("indicator_observations")), areas)
+    table = warehouse.keyed_table(SILVER, "country_history", COUNTRY_YEAR, buckets=history_buckets(inputs))
+    releases = current_indicator_columns(inputs.read("indicator_observations"))
 
     with warehouse.exclusive("history_upsert"):
         if not table.exists():
             table.upsert(country_years(_checked_bronze(inputs), areas))
-        table.upsert(_changed_rows(table.read(), releases))
+        table.upsert(of_countries(_changed_rows(table.read(), releases), areas))
         return table.read_with_action()
 
 
@@ -117,7 +116,7 @@ def country_selective_rewrite(
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     bronze, areas = _checked_bronze(inputs), inputs.read("areas")
-    store = warehouse.keyed_table(SILVER, "country_store", [CODE], buckets=_buckets(inputs))
+    store = warehouse.keyed_table(SILVER, "country_store", [CODE], buckets=history_buckets(inputs))
     is_new = F.col("year") >= first_new_year
 
     def histories(rows: DataFrame, load_no: int) -> DataFrame:
@@ -172,7 +171,3 @@ def _total_wages(observations: DataFrame, rates: DataFrame) -> DataFrame:
 def _checked_bronze(inputs: Inputs) -> DataFrame:
     inputs.require_columns("country_bronze")
     return inputs.read("country_bronze")
-
-
-def _buckets(inputs: Inputs) -> Buckets:
-    return Buckets.for_size(CODE, inputs.size("country_bronze"))

@@ -40,7 +40,7 @@ from numeraire.operators.expectations import (
 )
 from numeraire.operators.fx import attach_rates
 from numeraire.operators.newest import RELEASE_ORDER, newest_of, newest_of_each_metric, per_key
-from numeraire.operators.releases import INDICATOR_SERIES, coded_releases, current_indicators, current_wages
+from numeraire.operators.releases import INDICATOR_SERIES, current_indicators, current_wages, history_releases
 from numeraire.operators.series import by_year, year_over_year
 from numeraire.plans.currencies import archive_rates
 from numeraire.plans.indicators import FIGURE_COLUMNS
@@ -160,7 +160,7 @@ def bronze_reconciliation(spark: SparkSession, input_dir: str, tolerance_percent
     """History values that are off from the newest release by more than the tolerance, or lack a match."""
     inputs, columns = Inputs(spark, input_dir), list(INDICATOR_COLUMNS.values())
     bronze = inputs.read("country_bronze").dropna(subset=COUNTRY_YEAR)
-    releases = coded_releases(inputs.read("indicator_observations"), INDICATORS).withColumnRenamed("area_code", CODE)
+    releases = history_releases(inputs.read("indicator_observations"))
     # One shuffle both picks the row that counts on each side and brings the sides together.
     years = per_key(
         bronze.unionByName(releases, allowMissingColumns=True),

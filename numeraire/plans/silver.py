@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +125,11 @@ def silver_table(warehouse: Warehouse, subject: str) -> Table:
     return warehouse.table(SILVER, silver_name(subject))
 
 
+def history_buckets(inputs: Inputs) -> Buckets:
+    """The layout of a table of country histories, which is about as large as the bronze one."""
+    return Buckets.for_size(inputs.spark, CODE, inputs.size("country_bronze"))
+
+
 def landed_indicators(inputs: Inputs, years: Sequence[int]) -> DataFrame:
     """The indicators answered for these years, paired up for the last of them."""
     responses = _asked_for(inputs.read("indicator_responses"), INDICATORS, years)
@@ -156,24 +161,22 @@ def write_silver(run: Run, subjects: Sequence[str]) -> None:
     """Replace the silver tables of some subjects. Each body is parsed once, for all tables that need it."""
     if COUNTRY in subjects:
         run.inputs.require_columns("country_bronze")
-
-    def parse(metrics: Sequence[str], read: Callable[[list[int]], DataFrame], folder: Location) -> DataFrame | None:
-        if set(metrics) & set(subjects):
-            return materialize(read([run.latest_year - 1, run.latest_year]), folder)
-        # The histories need only the latest year, and only once.
-        return read([run.latest_year]) if COUNTRY in subjects else None
-
-    read_wages = partial(landed_wages, run.inputs, conventions=run.conventions)
     with shared_scratch(run.spark).temporary_child("staging") as folder:
-        parsers = {
-            "wages": partial(parse, WAGES, read_wages, folder),
-            "indicators": partial(parse, INDICATORS, partial(landed_indicators, run.inputs), folder),
-        }
-        parsed = write_all(run.spark, parsers)
+        parse = partial(_parsed_figures, run, subjects, folder)
+        parsed = write_all(run.spark, {"wages": partial(parse, WAGES), "indicators": partial(parse, INDICATORS)})
         writes = {silver_name(subject): partial(_write_table, run, subject, **parsed) for subject in subjects}
         write_all(run.spark, writes)
 
 
+def _parsed_figures(run: Run, subjects: Sequence[str], folder: Location, metrics: Sequence[str]) -> DataFrame | None:
+    """The wages or the indicators, as far as the tables of ``subjects`` need them."""
+    read = partial(landed_wages, conventions=run.conventions) if metrics == WAGES else landed_indicators
+    if set(metrics) & set(subjects):
+        return materialize(read(run.inputs, [run.latest_year - 1, run.latest_year]), folder)
+    # The histories need only the latest year, and only once.
+    return read(run.inputs, [run.latest_year]) if COUNTRY in subjects else None
+
+
 def _write_table(run: Run, subject: str, wages: DataFrame, indicators: DataFrame) -> None:
     table, of_subject = silver_table(run.warehouse, subject), F.col("metric") == subject
     if subject in INDICATORS:
@@ -184,7 +187,7 @@ def _write_table(run: Run, subject: str, wages: DataFrame, indicators: DataFrame
         checked = Checked(pairs, [WAGE_RULE])
         table.overwrite(checked.rows)
     else:
-        buckets = Buckets.for_size(CODE, run.inputs.size("country_bronze"))
+        buckets = history_buckets(run.inputs)
         # Counting after the last shuffle keeps a recomputed map task from being counted twice.
         checked = Checked(buckets.arrange(_histories(run, wages, indicators)), [ALL_DATA_EXIST])
         table.overwrite_buckets(checked.rows, buckets, arranged=True)

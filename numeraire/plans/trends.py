@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from numeraire.domain import CODE, DEFAULT_LATEST_YEAR, LEVEL_METRICS, METRICS
-from numeraire.operators.countries import COUNTRY_SERIES, COUNTRY_YEAR, country_series, every_series
-from numeraire.operators.gold import series_in_gold
+from numeraire.domain import CODE, DEFAULT_LATEST_YEAR, HISTORY_COLUMNS, LEVEL_METRICS, METRICS
+from numeraire.functions.money import in_gold
+from numeraire.operators.countries import COUNTRY_SERIES, COUNTRY_YEAR, countries, country_series, last_loaded
+from numeraire.operators.gold import attach_prices, positive_prices, series_in_gold
 from numeraire.operators.ordered import rank_within
 from numeraire.operators.series import by_year, whole, year_before
 from numeraire.sources.tables import Inputs
@@ -127,14 +128,22 @@ def gold_drawdown(spark: SparkSession, input_dir: str) -> DataFrame:
 def latest_known_values(spark: SparkSession, input_dir: str, latest_year: int = DEFAULT_LATEST_YEAR) -> DataFrame:
     """Every country's most recent figure per metric and its age; null where it never had one."""
     inputs = Inputs(spark, input_dir)
-    latest = (
-        gold_series(inputs)
-        .where(F.col("year") <= latest_year)
-        .groupBy(*COUNTRY_SERIES)
-        .agg(F.max("year").alias("year"), *(F.max_by(name, "year").alias(name) for name in ("dollars", "gold_kg")))
+    year, prices = F.col("year"), positive_prices(inputs.read("gold_prices"))
+    history = attach_prices(last_loaded(inputs.read("country_bronze").where(year <= latest_year)), prices)
+
+    def latest(column: str) -> Column:
+        known_in = F.when(F.isnotnull(column), year)
+        figures = {"year": year, "dollars": F.col(column), "gold_kg": in_gold(column)}
+        return F.struct(*(F.max_by(figure, known_in).alias(name) for name, figure in figures.items()))
+
+    per_code = history.groupBy(CODE).agg(*(latest(column).alias(name) for name, column in HISTORY_COLUMNS.items()))
+    return (
+        countries(inputs.read("areas"))
+        .join(per_code, CODE, "left")
+        .unpivot(CODE, METRICS, "metric", "latest")
+        .select(*COUNTRY_SERIES, "latest.*")
+        .withColumn("years_behind", latest_year - year)
     )
-    wanted = every_series(inputs.read("areas"))
-    return wanted.join(latest, list(COUNTRY_SERIES), "left").withColumn("years_behind", latest_year - F.col("year"))
 
 
 def history_interpolated(spark: SparkSession, input_dir: str) -> DataFrame:

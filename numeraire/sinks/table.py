@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,8 +32,15 @@ class Buckets:
     count: int
 
     @classmethod
-    def for_size(cls, column: str, table_bytes: int) -> Buckets:
-        return cls(column, max(MIN_BUCKETS, math.ceil(table_bytes / BYTES_PER_BUCKET)))
+    def for_size(cls, spark: SparkSession, column: str, table_bytes: int) -> Buckets:
+        """Buckets of a good size. If that is near enough, there is one per shuffle partition.
+
+        Rows that were just joined on ``column`` then need no second shuffle to be written.
+        """
+        wanted = max(MIN_BUCKETS, math.ceil(table_bytes / BYTES_PER_BUCKET))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        is_near = wanted > MIN_BUCKETS and wanted / 4 <= partitions <= wanted * 16
+        return cls(column, partitions if is_near else wanted)
 
     def of(self, value: Column) -> Column:
         """The bucket of a value. It equals its partition under ``arrange``: one file per bucket."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from numeraire.domain import CODE, METRICS, VALUE_COLUMNS
+from numeraire.domain import METRICS, VALUE_COLUMNS
 from numeraire.operators.countries import COUNTRY_YEAR, last_loaded, of_countries
 from numeraire.operators.gold import histories_in_gold, yearly_prices
-from numeraire.sinks.table import Buckets
+from numeraire.plans.silver import history_buckets
 from numeraire.sinks.warehouse import GOLD, Warehouse
 from numeraire.sources.tables import Inputs
 from numeraire.streaming.feed import CATCH_UP, Pace, feed
@@ -19,7 +19,7 @@ def stream_country_gold(
     """Keep the country histories in gold current, restating only the rows that each load brings."""
     inputs = Inputs(spark, input_dir)
     areas, prices = inputs.read("areas"), yearly_prices(inputs.read("gold_prices"))
-    buckets = Buckets.for_size(CODE, inputs.size("country_bronze"))
+    buckets = history_buckets(inputs)
     table = Warehouse(spark, output_dir).keyed_table(GOLD, "country_current", COUNTRY_YEAR, ["row_id"], buckets)
 
     def apply(rows: DataFrame, batch: str) -> None:

@@ -27,6 +27,7 @@ AREAS = [
     ("EEE", "No Data", "EED", False),
     ("ISR", "Excluded", "ILS", False),
     ("LVA", None, "SHR", False),
+    ("", "Empty Code", "SHR", False),
 ]
 CODES = ["AAA", "BBB", "CCC", "DDDD", "BUN"] * 4 + ["CUN", "ISR", "LVA", "WLD", "aaa", " BBB ", "lva", " ", "", None]
 REF_AREAS = [*CODES, "AAA_R1", "ISR_R1", "CRI", "_R1"]

@@ -6,13 +6,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from numeraire.domain import CODE
 from numeraire.jobs import JOBS
+from numeraire.operators.countries import country_years
 from numeraire.operators.fx import attach_rates
 from numeraire.plans.currencies import fx_by_currency
 from numeraire.plans.indicators import indicator_yoy
 from numeraire.plans.silver import country_panel
 from numeraire.plans.trends import gold_drawdown
 from numeraire.plans.wages import wage_usd
+from numeraire.sinks.table import Buckets
+from numeraire.sources.tables import Inputs
 from tests.support import plan_of, settings
 
 # The plan of a job that stores tables only reads them back.
@@ -50,6 +54,14 @@ def test_windows_and_groups_over_a_series_share_one_shuffle(spark, small_dir):
     assert not [keys for keys in shuffle_keys if "metric" in keys]
 
 
+def test_a_large_history_is_not_shuffled_again_for_its_buckets(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "6000"}):
+        histories = country_years(inputs.read("country_bronze"), inputs.read("areas"), "country_name")
+        arranged = Buckets.for_size(spark, CODE, table_bytes=2**40).arrange(histories)
+        assert plan_of(arranged).count("Exchange") == plan_of(histories).count("Exchange")
+
+
 def test_a_currency_with_a_third_of_all_wages_is_split_over_tasks(spark):
     currency = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.col("id").cast("string"))
     wages = spark.range(60_000, numPartitions=8).select(
