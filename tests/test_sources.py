@@ -2,7 +2,9 @@
 
 import csv
 import io
+import json
 import random
+from contextlib import suppress
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -49,6 +51,35 @@ def test_malformed_indicator_bodies_give_no_rows_but_all_columns(spark, tmp_path
     assert entries.columns == ["response_id", "entry_no", "metric", "year", CODE, "country_region", "obs_value"]
 
 
+def test_damaged_bodies_give_the_entries_that_a_strict_json_parser_finds(spark, tmp_path):
+    rng, whole = random.Random(9), indicator_body(AAA=-1.5e-7, Ünï=None, CCC=120)
+    responses, expected = [], []
+    for _ in range(4000):
+        at = rng.randrange(len(whole) + 1)
+        body = whole[:at] + rng.choice(["", *'[]{},:"\'\\/ \t\n0.+-eN']) + whole[at + rng.randrange(3) :]
+        responses.append(response("gdp_ppp", 2024, body))
+        with suppress(json.JSONDecodeError):
+            expected += [
+                (responses[-1]["response_id"], number, entry.get("countryiso3code") or None, entry.get("value"))
+                for number, entry in enumerate(json.loads(body, parse_int=float)[1], 1)
+            ]
+    found = indicator_json_ingest(spark, write_inputs(tmp_path, indicator_responses=responses))
+    assert rows_of(found, "response_id", "entry_no", CODE, "obs_value") == expected
+
+
+def test_a_wage_body_may_be_cut_off_anywhere(spark, tmp_path):
+    header, line = f"NOTE,{WAGE_HEADER},SOURCE\r\n", '"a, ""b"", c",AAA,USD,F,12.5,A,A,V,"d, ""e"""\r\n'
+    responses = [response("minimum_wage", 2024, header + line[:length]) for length in range(1, len(line) + 1)]
+    expected = [
+        (row["response_id"], fields[7] or None)
+        for row in responses
+        for fields in csv.reader([row["body"].removeprefix(header)])
+        if len(fields) == 9
+    ]
+    found = wage_csv_ingest(spark, write_inputs(tmp_path, wage_responses=responses))
+    assert rows_of(found, "response_id", "price_base") == expected
+
+
 def test_wage_fields_survive_a_round_trip_through_a_csv_writer(spark, tmp_path):
     rng, responses, expected = random.Random(7), [], []
     for _ in range(40):
