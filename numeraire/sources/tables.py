@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from numeraire.errors import MissingColumns
 from numeraire.locations import Location
@@ -103,7 +104,7 @@ class Inputs:
         facts = [(files.uri, files.size(), files.modified_at()) for files in stored]
         return hashlib.sha256(repr(facts).encode()).hexdigest()
 
-    def _load(self, reader, table: str, parquet_name: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, parquet_name: str) -> DataFrame:
         if self._database:
             rows = reader.table(f"{self._database}.{table}")
         elif self._is_landed(table):
