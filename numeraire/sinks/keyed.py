@@ -16,6 +16,7 @@ from numeraire.sinks.table import Buckets, Table
 
 MAX_LOADS = 16
 MAX_BROADCAST_KEYS = 1_000_000
+LARGE_LOAD_BYTES = 256 * 2**20
 
 _DELETED, _LOAD = "_deleted", "_load"
 _LOAD_PREFIX = "load-"
@@ -61,7 +62,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         loads = self._required_loads()
-        return _present(self._winners(loads, _numbered([load.read() for load in loads])))
+        settled, states = self._settled_and_contested(loads)
+        return _present(self._winners(loads, states).unionByName(settled))
 
     def read_with_action(self, untouched: str = "unchanged") -> DataFrame:
         """``read``, with ``action``: whether the latest change ``inserted`` or ``updated`` the row's key."""
@@ -70,8 +72,9 @@ class KeyedTable:
         all_states = self._newest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         was_stored = F.min(_LOAD).over(all_states) < latest
         action = F.when(F.col(_LOAD) < latest, untouched).when(was_stored, "updated").otherwise("inserted")
-        states = _numbered([load.read() for load in loads]).withColumn("action", action)
-        return _present(self._winners(loads, states))
+        settled, states = self._settled_and_contested(loads)
+        winners = self._winners(loads, states.withColumn("action", action))
+        return _present(winners.unionByName(settled.withColumn("action", F.lit(untouched))))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which has some or all of the key columns.
@@ -129,6 +132,20 @@ class KeyedTable:
         folders = [(self.location / name).uri for name in self._load_names()]
         return [folder for folder in folders if folder < needed[-1] and folder not in needed]
 
+    def _settled_and_contested(self, loads: list[Table]) -> tuple[DataFrame, DataFrame]:
+        """The rows that are known to be current, and the numbered rows among which winners must be found.
+
+        If a large first load is followed by few changes, its other rows are thus spared the shuffle.
+        """
+        first, *later = (load.read() for load in loads)
+        if later and not _are_disjoint(loads) and loads[0].location.size() >= LARGE_LOAD_BYTES:
+            changed = union_all(later).select(self.key)
+            if changed.count() <= MAX_BROADCAST_KEYS:
+                same_key = [first[name].eqNullSafe(changed[name]) for name in self.key]
+                contested = first.join(F.broadcast(changed), same_key, "left_semi")
+                return first.join(F.broadcast(changed), same_key, "left_anti"), _numbered([contested, *later])
+        return first.where("false"), _numbered([first, *later])
+
     def _winners(self, loads: list[Table], states: DataFrame) -> DataFrame:
         """Of the numbered rows of ``loads``, those of each key's winning load, deletions included."""
         if len(loads) > 1 and not _are_disjoint(loads):

@@ -69,8 +69,10 @@ def test_a_catalog_entry_follows_its_table_but_never_takes_over_another(spark, p
         register(Table(Location(spark, f"{place}-other")).overwrite(frame()), "listed")
 
 
+@pytest.mark.parametrize("large_from", [0, keyed.LARGE_LOAD_BYTES])
 @pytest.mark.parametrize("versioned", [False, True])
-def test_a_keyed_table_behaves_like_a_dictionary(place, frame, monkeypatch, versioned):
+def test_a_keyed_table_behaves_like_a_dictionary(place, frame, monkeypatch, versioned, large_from):
+    monkeypatch.setattr(keyed, "LARGE_LOAD_BYTES", large_from)
     monkeypatch.setattr(keyed, "MAX_LOADS", 3)
     table, rng, states = KeyedTable(place, ["key"], ["version"] * versioned), random.Random(3), {}
     for _ in range(8):
@@ -107,7 +109,9 @@ def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, place, frame,
         assert rows_of(found) == [("a", 1, 2), ("c", 1, 1)]
 
 
-def test_an_interrupted_upsert_leaves_the_old_rows(place, frame):
+@pytest.mark.parametrize("large_from", [0, keyed.LARGE_LOAD_BYTES])
+def test_an_interrupted_upsert_leaves_the_old_rows(place, frame, monkeypatch, large_from):
+    monkeypatch.setattr(keyed, "LARGE_LOAD_BYTES", large_from)
     table = KeyedTable(place, ["key"])
     table.upsert(frame(("a", 1, 1), ("b", 1, 1)))
     with failing_write("table"), pytest.raises(OSError):
@@ -117,6 +121,7 @@ def test_an_interrupted_upsert_leaves_the_old_rows(place, frame):
     table.upsert(frame(("a", 1, 2), ("c", 1, 2)))
     actions = rows_of(table.read_with_action(), "key", "action")
     assert actions == [("a", "updated"), ("b", "unchanged"), ("c", "inserted")]
+    assert ("LeftAnti" in plan_of(table.read())) == (large_from == 0)
 
 
 def test_a_replayed_batch_writes_nothing_and_gives_the_same_rows(place, frame, tmp_path):
