@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The full URI, which means the same on every machine."""
+        files, path = self._hadoop
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, path = self._hadoop
         return files.exists(path)
@@ -58,10 +63,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         files, path = self._hadoop
         stream = files.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -71,7 +79,7 @@ class Location:
 
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Location]:
-        """A new path in this folder that is removed on exit. Nothing else is ever removed."""
+        """A new path in this folder that is removed on exit."""
         child = self.new_child(prefix)
         try:
             yield child
@@ -79,6 +87,14 @@ class Location:
             files, path = child._hadoop
             files.delete(path, True)
 
+    def application_child(self, prefix: str) -> Location:
+        """A new folder in this one that is removed when the Spark application ends."""
+        child = self.new_child(prefix)
+        files, path = child._hadoop
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        return child
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -86,23 +102,27 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_scratch(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="numeraire-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder) / "numeraire"
-
-
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """The application's own folder under ``spark.checkpoint.dir``, which only a local session may leave unset.
+
+    It is removed, with all that is in it, when the application ends.
+    """
+    parent = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not parent and not is_local(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return _application_folder(spark, parent or f"file:{tempfile.gettempdir()}")
+
+
+@cache
+def _application_folder(spark: SparkSession, parent: str) -> Location:
+    return Location(spark, parent).application_child("numeraire")
+
+
+def materialize(rows: DataFrame, folder: Location | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and read them back.
 
     Unlike a cache the copy outlives lost executors, and Spark knows its size when it plans a join.
     """
     spark = rows.sparkSession
     path = (folder or shared_scratch(spark)).new_child("rows").uri
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
