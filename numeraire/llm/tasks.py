@@ -12,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from numeraire.llm.corpus import whole_text
 from numeraire.llm.ragged import runs_within
 from numeraire.locations import shared_scratch
 
@@ -52,6 +54,17 @@ def map_texts(rows: DataFrame, function: Callable[[pa.Array], Columns], schema:
     return map_batches(rows, run, StructType([*passed_on, *StructType.fromDDL(schema)]))
 
 
+def filter_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text ``accepts`` marks. Only the text goes to Python, and nothing is shuffled."""
+    ship_library(docs.sparkSession)
+
+    def decide(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.table({"text": texts}).to_batches(), "text")
+        return pa.array(np.concatenate([np.empty(0, bool), *(accepts(part["text"]) for part in parts)]))
+
+    return docs.where(F.arrow_udf(decide, "boolean")(whole_text()))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``SLICE_BYTES`` of the column."""
     for batch in batches:
