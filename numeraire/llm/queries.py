@@ -6,19 +6,98 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). A job
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numeraire.llm import web_archives
+from numeraire.llm import bpe, language, quality, token_files, toxicity, web_archives
+from numeraire.llm.decontamination import flag_contaminated
 from numeraire.llm.exact_duplicates import find_exact_duplicates
+from numeraire.llm.near_duplicates import find_near_duplicates
 from numeraire.llm.sharding import assign_shards
 from numeraire.locations import Location, shared_scratch
 
+BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
+END_ID = 2
+
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return spark.read.parquet((Location(spark, input_dir) / f"{table}.parquet").uri)
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, by default in the one that the variable ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+def held_out() -> Column:
+    """The quarter of the documents from which no model learns, so that it can be judged on them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, input_dir: str, column: str) -> DataFrame:
+    return read_table(spark, input_dir, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def quality_model(spark: SparkSession, input_dir: str) -> quality.QualityModel:
+    docs = read_table(spark, input_dir, "documents")
+    return quality.train_quality_model(docs, training_labels(spark, input_dir, "quality"))
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document's quality by the labels of the most similar documents."""
+    scores = quality.score_quality(read_table(spark, input_dir, "documents"), quality_model(spark, input_dir))
+    return _with_prediction(scores, quality.ACCEPT_FROM)
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell every document's language, having learned from those that state theirs."""
+    docs = read_table(spark, input_dir, "documents")
+    found = language.identify_languages(docs, language.train_language_model(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "share")
+
+
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents that share at least 85% of their three-word shingles, directly or through others."""
+    return find_near_duplicates(read_table(spark, input_dir, "documents"), shingle_words=3, threshold=0.85)
+
+
+def byte_pair_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document with byte-level BPE, and give digests of the ids and of the decoded bytes."""
+    docs, ranks = read_table(spark, input_dir, "documents"), tokenizer_file(BYTE_RANKS, tokenizer_dir)
+    return bpe.encode_documents(docs, ranks, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_round_trip(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as Huffman-coded token ids, and give each one's place and checksum as read back."""
+    docs, folder = read_table(spark, input_dir, "documents"), output_dir or shared_scratch(spark).new_child("ids").uri
+    tokens = token_files.tokenize(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID, by_word=True)
+    token_files.write_token_files(tokens, folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document's toxicity by the subwords that it shares with the documents labelled toxic."""
+    docs = read_table(spark, input_dir, "documents")
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, input_dir, "toxic"))
+    return _with_prediction(toxicity.score_toxicity(docs, model), toxicity.FLAG_FROM)
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell for every document whether it holds half of a benchmark item or more, and where."""
+    return flag_contaminated(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+
+
 def balanced_shards(spark: SparkSession, input_dir: str, shard_count: int = 40) -> DataFrame:
     """Give every document a shard and a slot, so that shards are nearly equal in bytes and copies stay together.
 
@@ -40,3 +119,8 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     web_archives.write_packages(read_table(spark, input_dir, "pages"), folder)
     records = web_archives.resolve_revisits(web_archives.read_records(web_archives.read_index(spark, folder)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
