@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ ROWS_PER_PARTITION = 1_000_000
 MIN_PARTITIONS = 8
 MAX_STARTS = 5
 
+log = logging.getLogger(__name__)
+
 
 def with_clusters(
     rows: DataFrame, key: str, features: Sequence[str], k: int, max_unexplained: float = 0.5
@@ -23,7 +26,7 @@ def with_clusters(
     """Add ``cluster_id``, from 0 to ``k - 1``, after scaling each feature to unit variance.
 
     If a start ends in a poor local optimum, with an empty cluster or with more than ``max_unexplained``
-    of the variance left inside the clusters, others are tried and the best is taken.
+    of the variance left inside the clusters, others are tried. If all are poor, the best is taken with a warning.
     """
     rows = materialize(rows)
     count, means, deviations = rows.agg(
@@ -49,5 +52,6 @@ def _best_start(points: DataFrame, k: int, good_cost: float) -> KMeansModel:
         empty, cost = k - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
         tried.append((empty, cost, seed, model))
         if not empty and cost <= good_cost:
-            break
+            return model
+    log.warning("None of %d starts found %d good clusters; the best of them is used", MAX_STARTS, k)
     return min(tried)[-1]
