@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numeraire.frames import with_column_once
 
-_END = "end of body"
+# No text can imitate a marker that it cannot know.
+_END = uuid.uuid4().hex
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``, to be read with ``part``. It is null unless the text is exactly one JSON value."""
+    """Add ``document``, to be read with ``part``. It is null unless the text is exactly one JSON value.
+
+    Of a key that occurs twice in an object the last counts. Spark has only a session setting for that, which
+    is switched on here and stays on, since it is looked up when the plan runs.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. A marker behind the text exposes trailing junk.
     framed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]')))
     complete = F.try_variant_get("document", "$[1]", "string") == _END

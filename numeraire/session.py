@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join skips its sorts where every partition of one side has turned out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Of a key that occurs twice in one JSON object the last counts; without this the body is invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The yearly job alone generates more classes than the default of 100, and repeats most of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # No job adds code to its session, so streams need not compile everything anew in a sandbox.
