@@ -27,7 +27,8 @@ from numeraire.operators.expectations import ALL_DATA_EXIST, INDICATOR_RULES, WA
 from numeraire.operators.fx import last_reported_rates, preferred_rates
 from numeraire.operators.snapshots import metric_panel, pair_indicators, pair_wages, rated_wages
 from numeraire.plans.run import Run, exclusive_run
-from numeraire.sinks.table import Buckets, Table
+from numeraire.sinks.snapshot import Buckets
+from numeraire.sinks.table import Table
 from numeraire.sinks.warehouse import BRONZE, SILVER, Warehouse, write_all
 from numeraire.sources.indicators import ENTRY_ORDER, coded_entries
 from numeraire.sources.tables import Inputs
@@ -193,7 +194,7 @@ def _write_table(run: Run, subject: str, wages: DataFrame, indicators: DataFrame
         table.overwrite_buckets(checked.rows, buckets, arranged=True)
 
     outcomes = checked.outcomes()
-    table.set_properties(**run.stamp, expectations=[outcome._asdict() for outcome in outcomes])
+    table.current.set_properties(**run.stamp, expectations=[outcome._asdict() for outcome in outcomes])
     for outcome in outcomes:
         log.info("%s: %s (%s): %d passed, %d failed, %d rows written", silver_name(subject), *outcome)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from numeraire.errors import TableNotWritten
 from numeraire.frames import union_all
 from numeraire.locations import Location, materialize, shared_scratch
-from numeraire.sinks.table import Buckets, Table
+from numeraire.sinks.snapshot import Buckets, Snapshot, next_name, numbered_names
 
 MAX_LOADS = 16
 MAX_BROADCAST_KEYS = 1_000_000
@@ -49,7 +49,7 @@ class KeyedTable:
         self.key, self._version, self._buckets = list(key), list(version), buckets
         self._properties = {**properties, "key": self.key, "version": self._version}
         # A finished load never changes, so its description need be fetched only once.
-        self._load = lru_cache(2 * MAX_LOADS)(lambda name: Table(location / name))
+        self._load = lru_cache(2 * MAX_LOADS)(lambda name: Snapshot(location / name))
 
     @classmethod
     def open(cls, location: Location) -> KeyedTable:
@@ -132,7 +132,7 @@ class KeyedTable:
         folders = [(self.location / name).uri for name in self._load_names()]
         return [folder for folder in folders if folder < needed[-1] and folder not in needed]
 
-    def _settled_and_contested(self, loads: list[Table]) -> tuple[DataFrame, DataFrame]:
+    def _settled_and_contested(self, loads: list[Snapshot]) -> tuple[DataFrame, DataFrame]:
         """The rows that are known to be current, and the numbered rows among which winners must be found.
 
         If a large first load is followed by few changes, its other rows are thus spared the shuffle.
@@ -146,7 +146,7 @@ class KeyedTable:
                 return first.join(F.broadcast(changed), same_key, "left_anti"), _numbered([contested, *later])
         return first.where("false"), _numbered([first, *later])
 
-    def _winners(self, loads: list[Table], states: DataFrame) -> DataFrame:
+    def _winners(self, loads: list[Snapshot], states: DataFrame) -> DataFrame:
         """Of the numbered rows of ``loads``, those of each key's winning load, deletions included."""
         if len(loads) > 1 and not _are_disjoint(loads):
             states = states.withColumn("_rank", F.rank().over(self._newest_first())).where("_rank = 1")
@@ -166,36 +166,35 @@ class KeyedTable:
         merged = self._winners(loads, _numbered([load.read() for load in loads]))
         self._write(merged, new_keys_only=_are_disjoint(loads), covers_from=loads[0].properties()["covers_from"])
 
-    def _replayed(self, batch: str | None) -> Table | None:
+    def _replayed(self, batch: str | None) -> Snapshot | None:
         loads = self._loads() if batch else []
         return loads[-1] if loads and loads[-1].properties().get("batch") == batch else None
 
-    def _write(self, rows: DataFrame, **properties: Any) -> Table:
-        last = max((int(name.removeprefix(_LOAD_PREFIX)) for name in self._load_names()), default=0)
-        name = f"{_LOAD_PREFIX}{last + 1:09d}"
-        load = Table(self.location / name, **{"covers_from": name, **self._properties, **properties})
-        return load.overwrite_buckets(rows, self._buckets) if self._buckets else load.overwrite(rows)
+    def _write(self, rows: DataFrame, **properties: Any) -> Snapshot:
+        name = next_name(self.location, _LOAD_PREFIX)
+        load = Snapshot(self.location / name, **{"covers_from": name, **self._properties, **properties})
+        return load.write_buckets(rows, self._buckets) if self._buckets else load.write(rows)
 
     def _load_names(self) -> list[str]:
-        return sorted(name for name in self.location.children() if name.startswith(_LOAD_PREFIX))
+        return numbered_names(self.location, _LOAD_PREFIX)
 
-    def _loads(self) -> list[Table]:
+    def _loads(self) -> list[Snapshot]:
         """The finished loads that no later one covers, oldest first."""
-        loads: list[Table] = []
+        loads: list[Snapshot] = []
         for name in reversed(self._load_names()):
             is_covered = loads and name >= loads[0].properties()["covers_from"]
             if not is_covered and (load := self._load(name)).exists():
                 loads.insert(0, load)
         return loads
 
-    def _required_loads(self) -> list[Table]:
+    def _required_loads(self) -> list[Snapshot]:
         loads = self._loads()
         if not loads:
             raise TableNotWritten(f"No finished table at {self.location}")
         return loads
 
 
-def _are_disjoint(loads: list[Table]) -> bool:
+def _are_disjoint(loads: list[Snapshot]) -> bool:
     return all(load.properties()["new_keys_only"] for load in loads)
 
 

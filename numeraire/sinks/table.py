@@ -1,147 +1,71 @@
-"""A Parquet table in a folder."""
+"""A Parquet table that is replaced completely or not at all."""
 
 from __future__ import annotations
 
-import json
-import math
-from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from numeraire.errors import TableNotWritten
 from numeraire.locations import Location
+from numeraire.sinks.snapshot import Buckets, Snapshot, next_name, numbered_names
 
-BUCKET = "bucket"
-BYTES_PER_BUCKET = 256 * 2**20
-MIN_BUCKETS = 8
-
-
-@dataclass(frozen=True)
-class Buckets:
-    """A layout of ``count`` folders, in which all rows of one ``column`` value lie together.
-
-    One value is read from a single folder of sorted rows, as with a folder per value, but the number
-    of files follows the size of the table and not the number of values.
-    """
-
-    column: str
-    count: int
-
-    @classmethod
-    def for_size(cls, spark: SparkSession, column: str, table_bytes: int) -> Buckets:
-        """Buckets of a good size. If that is near enough, there is one per shuffle partition.
-
-        Rows that were just joined on ``column`` then need no second shuffle to be written.
-        """
-        wanted = max(MIN_BUCKETS, math.ceil(table_bytes / BYTES_PER_BUCKET))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        is_near = wanted > MIN_BUCKETS and wanted / 4 <= partitions <= wanted * 16
-        return cls(column, partitions if is_near else wanted)
-
-    def of(self, value: Column) -> Column:
-        """The bucket of a value. It equals its partition under ``arrange``: one file per bucket."""
-        return F.pmod(F.hash(value), F.lit(self.count))
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.count, self.column)
+_VERSION_PREFIX = "version-"
 
 
 class Table:
-    """Parquet files and a small description, which holds the schema and the table's properties.
+    """Numbered versions in a folder, of which the newest finished one counts.
 
-    The description is written last. A table without one is unfinished and cannot be read, and a
-    table without rows still has all its columns.
+    A new version is written beside the old one. Readers therefore always find a whole table, during a
+    write and after a failed one, and a query that has started is not disturbed.
     """
 
     def __init__(self, location: Location, **properties: Any):
         self.location = location
         self._own_properties = properties
-        self._description_file = location / "_table.json"
+
+    @cached_property
+    def current(self) -> Snapshot:
+        for name in reversed(numbered_names(self.location, _VERSION_PREFIX)):
+            if (version := Snapshot(self.location / name, **self._own_properties)).exists():
+                return version
+        raise TableNotWritten(f"No finished table at {self.location}")
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None, **properties: Any) -> Table:
         """Replace the whole table; each value of ``partition_by`` gets a folder of its own."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.location.uri, mode="overwrite", partitionBy=partition_by)
-        return self._describe(rows.schema, properties, partition_by=partition_by)
-
-    def overwrite_partitions(self, rows: DataFrame, partition_by: str, **properties: Any) -> Table:
-        """Replace only the partitions that ``rows`` has rows for."""
-        writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.uri, mode="overwrite", partitionBy=partition_by)
-        return self._describe(rows.schema, properties, partition_by=partition_by)
+        self.current = self._new_version(properties).write(rows, partition_by)
+        return self
 
     def overwrite_buckets(self, rows: DataFrame, buckets: Buckets, arranged: bool = False, **properties: Any) -> Table:
-        """Replace the whole table, laid out for ``lookup``.
-
-        ``arranged`` saves the shuffle for rows that already lie together by these buckets.
-        """
-        (
-            (rows if arranged else buckets.arrange(rows))
-            .withColumn(BUCKET, buckets.of(F.col(buckets.column)))
-            .sortWithinPartitions(BUCKET, buckets.column)
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(self.location.uri, mode="overwrite", partitionBy=BUCKET)
-        )
-        return self._describe(rows.schema, properties, partition_by=BUCKET, buckets=asdict(buckets))
+        """Replace the whole table, laid out for ``lookup``."""
+        self.current = self._new_version(properties).write_buckets(rows, buckets, arranged)
+        return self
+
+    def overwrite_partitions(self, rows: DataFrame, partition_by: str) -> Table:
+        """Replace only the partitions that ``rows`` has rows for, within the current version."""
+        self.current = (self.current if self.exists() else self._new_version({})).write_partitions(rows, partition_by)
+        return self
 
     def read(self) -> DataFrame:
-        return self._as_written(self._files())
+        return self.current.read()
 
     def lookup(self, column: str, value: str) -> DataFrame:
-        """The rows with one value in ``column``; only its bucket is read if the table has buckets."""
-        wanted, buckets = F.col(column) == value, self.buckets()
-        if buckets and buckets.column == column:
-            wanted &= F.col(BUCKET) == buckets.of(F.lit(value))
-        return self._as_written(self._files().where(wanted))
+        return self.current.lookup(column, value)
+
+    def properties(self) -> dict[str, Any]:
+        return self.current.properties()
 
     def exists(self) -> bool:
         try:
-            return bool(self._description)
+            return self.current.exists()
         except TableNotWritten:
             return False
 
-    def properties(self) -> dict[str, Any]:
-        return self._description["properties"]
-
-    def set_properties(self, **properties: Any) -> None:
-        self._store(self._description | {"properties": self.properties() | properties})
-
-    def buckets(self) -> Buckets | None:
-        stored = self._description.get("buckets")
-        return Buckets(**stored) if stored else None
-
-    def partition_column(self) -> str | None:
-        return self._description["partition_by"]
-
-    def stored_schema(self) -> StructType:
-        """The schema that any other reader of the folder sees."""
-        schema = StructType.fromJson(self._description["schema"]).toNullable()
-        return schema.add(BUCKET, "integer") if self.buckets() else schema
+    def superseded_folders(self) -> list[str]:
+        """Older versions, finished or not; they may go once their last reader is done."""
+        folders = [(self.location / name).uri for name in numbered_names(self.location, _VERSION_PREFIX)]
+        return [folder for folder in folders if folder < self.current.location.uri]
 
-    def _files(self) -> DataFrame:
-        return self.location.spark.read.schema(self.stored_schema()).parquet(self.location.uri)
-
-    def _as_written(self, files: DataFrame) -> DataFrame:
-        """Spark appends the column that names the folders, wherever it was and even if it is the bucket."""
-        columns = [field["name"] for field in self._description["schema"]["fields"]]
-        return files.select(columns) if self.partition_column() else files
-
-    def _describe(self, schema: StructType, properties: dict[str, Any], **layout: Any) -> Table:
-        self._store({"properties": self._own_properties | properties, **layout, "schema": schema.jsonValue()})
-        return self
-
-    def _store(self, description: dict[str, Any]) -> None:
-        self._description_file.write_text(json.dumps(description))
-        self._description = description
-
-    @cached_property
-    def _description(self) -> dict[str, Any]:
-        text = self._description_file.read_text() if self._description_file.exists() else ""
-        try:
-            return json.loads(text)
-        except json.JSONDecodeError:
-            raise TableNotWritten(f"No finished table at {self.location}") from None
+    def _new_version(self, properties: dict[str, Any]) -> Snapshot:
+        return Snapshot(self.location / next_name(self.location, _VERSION_PREFIX), **self._own_properties | properties)

@@ -16,7 +16,8 @@ from numeraire.frames import literal_rows
 from numeraire.locations import Location, shared_scratch
 from numeraire.sinks.keyed import KeyedTable
 from numeraire.sinks.lock import exclusive
-from numeraire.sinks.table import Buckets, Table
+from numeraire.sinks.snapshot import Buckets
+from numeraire.sinks.table import Table
 
 BRONZE, SILVER, GOLD, REPORTS = "bronze", "silver", "gold", "reports"
 

@@ -15,7 +15,7 @@ from numeraire.plans.indicators import indicator_yoy
 from numeraire.plans.silver import country_panel
 from numeraire.plans.trends import gold_drawdown
 from numeraire.plans.wages import wage_usd
-from numeraire.sinks.table import Buckets
+from numeraire.sinks.snapshot import Buckets
 from numeraire.sources.tables import Inputs
 from tests.support import plan_of, settings
 

@@ -20,7 +20,8 @@ from numeraire.sinks.catalog import register
 from numeraire.sinks.jdbc import WRITE_ATTEMPTS, Database
 from numeraire.sinks.keyed import KeyedTable
 from numeraire.sinks.lock import exclusive
-from numeraire.sinks.table import Buckets, Table
+from numeraire.sinks.snapshot import Buckets
+from numeraire.sinks.table import Table
 from tests.support import failing_write, plan_of, rows_of, settings, stored_files
 
 
@@ -53,13 +54,25 @@ def test_a_lookup_reads_only_the_folder_of_its_value(place, frame, tmp_path):
 
 
 def test_an_unfinished_table_cannot_be_read(place, frame):
-    Table(place).overwrite(frame(("a", 1, 1)))
     with failing_write("table"), pytest.raises(OSError):
         Table(place).overwrite(frame(("b", 1, 1)))
     with pytest.raises(TableNotWritten):
         Table(place).read()
 
 
+def test_a_failed_write_leaves_the_old_table_and_a_good_one_does_not_disturb_its_readers(place, frame):
+    reader = Table(place).overwrite(frame(("a", 1, 1))).read()
+    with pytest.raises(Exception, match="for the test"):
+        Table(place).overwrite(reader.withColumn("amount", F.raise_error("A task failed, for the test").cast("int")))
+    with failing_write("table"), pytest.raises(OSError):
+        Table(place).overwrite(frame(("b", 1, 1)))
+    assert rows_of(Table(place).read()) == [("a", 1, 1)]
+
+    Table(place).overwrite(frame(("c", 1, 1)))
+    assert (rows_of(Table(place).read()), rows_of(reader)) == ([("c", 1, 1)], [("a", 1, 1)])
+    assert len(Table(place).superseded_folders()) == 3
+
+
 def test_a_catalog_entry_follows_its_table_but_never_takes_over_another(spark, place, frame):
     register(Table(place).overwrite(frame(("a", 1, 1)).drop("amount"), "version"), "listed")
     register(Table(place).overwrite(frame(("b", 2, 5)), "version"), "listed")
