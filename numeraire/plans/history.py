@@ -25,6 +25,8 @@ from numeraire.plans.silver import SILVER_SUFFIX, history_buckets
 from numeraire.sinks.warehouse import BRONZE, SILVER, Warehouse
 from numeraire.sources.tables import Inputs
 
+_ORIGIN = "bronze_hash"
+
 
 def country_dim(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every area with its slug and table names, and flag countries whose names would clash."""
@@ -74,21 +76,25 @@ def bronze_consolidate(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def history_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the newest indicator releases into the stored history, which starts as a copy of bronze.
+    """Merge new and corrected bronze rows into the stored history, and then the newest indicator releases.
 
-    Only rows that change are written, and a withdrawn figure never erases a stored one. ``action``
-    says what this run did to the row: ``inserted``, ``updated`` or ``unchanged``.
+    Only rows that change are written, no year is ever removed, and a withdrawn figure never erases a stored
+    one. ``action`` says what this run's releases did to the row: ``inserted``, ``updated`` or ``unchanged``.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     areas = inputs.read("areas")
     table = warehouse.keyed_table(SILVER, "country_history", COUNTRY_YEAR, buckets=history_buckets(inputs))
     releases = current_indicator_columns(inputs.read("indicator_observations"))
+    bronze = of_countries(last_loaded(inputs.read("country_bronze"), ["row_id", *VALUE_COLUMNS]), areas)
+    # Each stored row remembers the bronze row that it started from, which is then not merged again.
+    origin = F.xxhash64("row_id", *VALUE_COLUMNS, *map(F.isnull, VALUE_COLUMNS))
+    bronze = bronze.withColumn(_ORIGIN, origin).drop("row_id")
 
     with warehouse.exclusive("history_upsert"):
-        if not table.exists():
-            table.upsert(country_years(_checked_bronze(inputs), areas))
+        unseen = bronze.join(table.read(), [*COUNTRY_YEAR, _ORIGIN], "left_anti") if table.exists() else bronze
+        table.upsert(unseen.select(bronze.columns))
         table.upsert(of_countries(_changed_rows(table.read(), releases), areas))
-        return table.read_with_action()
+        return table.read_with_action().drop(_ORIGIN)
 
 
 def _changed_rows(history: DataFrame, releases: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def _changed_rows(history: DataFrame, releases: DataFrame) -> DataFrame:
     return (
         released.join(history, list(COUNTRY_YEAR), "left")
         .where(~F.struct(*merged).eqNullSafe(F.struct(*indicators)))
-        .select(*COUNTRY_YEAR, *WAGES, *merged)
+        .select(*COUNTRY_YEAR, *WAGES, *merged, _ORIGIN)
     )
 
 

@@ -65,16 +65,16 @@ class KeyedTable:
         settled, states = self._settled_and_contested(loads)
         return _present(self._winners(loads, states).unionByName(settled))
 
-    def read_with_action(self, untouched: str = "unchanged") -> DataFrame:
+    def read_with_action(self) -> DataFrame:
         """``read``, with ``action``: whether the latest change ``inserted`` or ``updated`` the row's key."""
         loads = self._required_loads()
         latest = len(loads) - 1
         all_states = self._newest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         was_stored = F.min(_LOAD).over(all_states) < latest
-        action = F.when(F.col(_LOAD) < latest, untouched).when(was_stored, "updated").otherwise("inserted")
+        action = F.when(F.col(_LOAD) < latest, "unchanged").when(was_stored, "updated").otherwise("inserted")
         settled, states = self._settled_and_contested(loads)
         winners = self._winners(loads, states.withColumn("action", action))
-        return _present(winners.unionByName(settled.withColumn("action", F.lit(untouched))))
+        return _present(winners.unionByName(settled.withColumn("action", F.lit("unchanged"))))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which has some or all of the key columns.

@@ -7,7 +7,7 @@ import pytest
 from numeraire.domain import CODE
 from numeraire.plans.exports import country_series_export
 from numeraire.plans.history import country_selective_rewrite, history_backfill, history_upsert
-from numeraire.plans.prices import price_upsert
+from numeraire.plans.prices import gold_price_append, price_upsert
 from numeraire.sinks.warehouse import SILVER, Warehouse
 from tests.rows import area, bronze_row, indicator_release, price, quote
 from tests.support import add_file, rows_of, stored_files, write_inputs
@@ -32,6 +32,31 @@ def test_years_accumulate_and_a_withdrawal_erases_nothing(spark, tmp_path, outpu
     assert after((2022, 5.0), (2023, None), (2024, None)) == [(2022, 7, 5, "updated"), (2023, None, 2, "unchanged")]
 
 
+def test_bronze_rows_that_are_loaded_or_corrected_later_reach_the_history(spark, tmp_path, output):
+    releases = [indicator_release("gdp_ppp", "AAA", year, 5.0) for year in (2021, 2023)]
+    bronze = [bronze_row("AAA", 2021, average_wage=7.0)]
+    inputs = write_inputs(tmp_path, areas=TWINS, country_bronze=bronze, indicator_observations=releases)
+    history_upsert(spark, inputs, output)
+
+    later = [bronze_row("AAA", year, average_wage=8.0, gdp_ppp_dollars=1.0) for year in (2021, 2022, 2023)]
+    add_file(inputs, "country_bronze", later)
+    for action in ("updated", "unchanged"):
+        history = rows_of(history_upsert(spark, inputs, output), "year", "average_wage", "gdp_ppp_dollars", "action")
+        assert history == [(2021, 8, 5, action), (2022, 8, 1, "unchanged"), (2023, 8, 5, action)]
+
+
+def test_an_appended_price_moves_on_when_the_history_uses_its_id(spark, tmp_path, output):
+    quotes = [quote(datetime(2026, 5, 1), prev_close_price=9)]
+    inputs = write_inputs(tmp_path, gold_prices=[price(2024, 1.0, 30.0) | {"price_id": 1}], price_quotes=quotes)
+
+    def run():
+        return rows_of(gold_price_append(spark, inputs, output), "price_id", "year", "usd_per_oz", "appended")
+
+    assert run() == [(1, 2024, 1, False), (2, 2026, 9, True)]
+    add_file(inputs, "gold_prices", [price(2025, 2.0, 60.0) | {"price_id": 2}])
+    assert run() == run() == [(1, 2024, 1, False), (2, 2025, 2, False), (3, 2026, 9, True)]
+
+
 def test_only_countries_with_a_new_year_are_rewritten(spark, tmp_path, output):
     bronze = [bronze_row(code, 2023, gdp_ppp_dollars=1.0) for code in ("AAA", "BBB")]
     inputs = write_inputs(tmp_path, areas=TWINS, country_bronze=bronze)
@@ -69,9 +94,14 @@ def test_applying_the_quotes_again_leaves_one_price_per_year(spark, tmp_path, ou
         gold_prices=[price(2024, 1.0, 30.0), price(2024, None, None), price(2025, 2.0, 60.0)],
         price_quotes=[quote(datetime(year, 5, 1), prev_close_price=year) for year in (2025, 2026)],
     )
+    quoted = [(2025, 2025, "updated"), (2026, 2026, "inserted")]
     for _ in range(2):
         prices = price_upsert(spark, inputs, output)
-        assert rows_of(prices, "year", "usd_per_oz") == [(2024, None), (2025, 2025), (2026, 2026)]
+        assert rows_of(prices, "year", "usd_per_oz", "action") == [(2024, None, "kept"), *quoted]
+
+    add_file(inputs, "gold_prices", [price(2023, 3.0, 90.0), price(2024, 4.0, 120.0), price(2025, 5.0, 150.0)])
+    prices = price_upsert(spark, inputs, output)
+    assert rows_of(prices, "year", "usd_per_oz", "action") == [(2023, 3, "kept"), (2024, 4, "kept"), *quoted]
 
 
 def test_a_series_export_replaces_the_one_before(spark, tmp_path, output):
