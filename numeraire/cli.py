@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below; JOB --help says more")
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
-        command.add_argument("--input", dest="input_dir", required=True, help="a folder, or catalog:<database>")
+        command.add_argument("--input", dest="input_dir", nargs="+", required=True, help="folders, or catalog:<db>")
         for parameter in _parameters(job):
             _add_option(command, parameter)
         command.add_argument("--result", help="a new folder for the result as Parquet; by default its top is shown")

@@ -54,7 +54,7 @@ def bronze_consolidate(spark: SparkSession, input_dir: str, output_dir: str | No
     ``conflict`` with it, of an ``unknown_country``, or with ``no_key``.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    bronze = _checked_bronze(inputs)
+    bronze = inputs.read("country_bronze")
     kept = of_countries(last_loaded(bronze, ["row_id", *VALUE_COLUMNS]), inputs.read("areas"))
     history = warehouse.table(BRONZE, "country_history").overwrite(kept).read()
 
@@ -121,7 +121,7 @@ def country_selective_rewrite(
     2) neither reads nor writes what is stored for other countries.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    bronze, areas = _checked_bronze(inputs), inputs.read("areas")
+    bronze, areas = inputs.read("country_bronze"), inputs.read("areas")
     store = warehouse.keyed_table(SILVER, "country_store", [CODE], buckets=history_buckets(inputs))
     is_new = F.col("year") >= first_new_year
 
@@ -172,8 +172,3 @@ def _total_wages(observations: DataFrame, rates: DataFrame) -> DataFrame:
     current = newest(totals, [*COUNTRY_YEAR, "metric"], RELEASE_ORDER, ["obs_value", "unit_measure"])
     dollars = [F.max(F.when(F.col("metric") == wage, in_dollars("obs_value"))).alias(wage) for wage in WAGES]
     return attach_rates(current, rates, "inner").groupBy(*COUNTRY_YEAR).agg(*dollars)
-
-
-def _checked_bronze(inputs: Inputs) -> DataFrame:
-    inputs.require_columns("country_bronze")
-    return inputs.read("country_bronze")

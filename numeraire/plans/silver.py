@@ -160,8 +160,6 @@ def write_expectation_log(run: Run) -> DataFrame:
 
 def write_silver(run: Run, subjects: Sequence[str]) -> None:
     """Replace the silver tables of some subjects. Each body is parsed once, for all tables that need it."""
-    if COUNTRY in subjects:
-        run.inputs.require_columns("country_bronze")
     with shared_scratch(run.spark).temporary_child("staging") as folder:
         parse = partial(_parsed_figures, run, subjects, folder)
         parsed = write_all(run.spark, {"wages": partial(parse, WAGES), "indicators": partial(parse, INDICATORS)})

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from numeraire.errors import MissingColumns
 from numeraire.locations import Location
+from numeraire.sinks.table import Table
 from numeraire.sources.landing import LANDED_TABLES, landed_files
 
 _RESPONSES = "response_id bigint, metric string, year int, fetched_at timestamp_ntz, body string"
@@ -43,35 +47,49 @@ MIN_BYTES_PER_PARSER = 128 * 2**10
 ROW_GROUP_BYTES = 128 * 2**20
 
 
-def _types(table: str) -> dict[str, str]:
+def column_types(table: str) -> dict[str, str]:
     return dict(column.split(" ") for column in SCHEMAS[table].split(", "))
 
 
-def _conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns in their declared types, with null as the only mark of a missing number."""
     columns = []
-    for name, kind in _types(table).items():
+    for name, kind in column_types(table).items():
         typed = f"CAST({name} AS {kind})"
         columns.append(f"nanvl({typed}, NULL) AS {name}" if kind == "double" else f"{typed} AS {name}")
     return rows.selectExpr(*columns)
 
 
+@lru_cache(256)
+def _parquet_columns(spark: SparkSession, uri: str, modified_at: float) -> list[str] | None:
+    """None for a folder without files. Finding them takes a Spark job, so they are kept until the files change."""
+    try:
+        return spark.read.parquet(uri).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 class Inputs:
-    """The input tables found at one place.
+    """The input tables found at one place, or at the first of several folders that has each.
 
-    The place is a folder with a Parquet file or folder ``<table>.parquet`` per table, or
-    ``catalog:<database>``. In a folder, responses and quotes may instead lie as raw files under
-    ``<table>/`` (see :mod:`numeraire.sources.landing`).
+    A place is a folder with a Parquet file or folder ``<table>.parquet`` per table, or ``catalog:<database>``.
+    In a folder, responses and quotes may instead lie as raw files under ``<table>/`` (see
+    :mod:`numeraire.sources.landing`), and any other ``<table>/`` may be one that a job has stored.
+    With ``fetched_before``, the answers fetched in that year or later are not seen.
+
+    Reading a table that lacks a declared column raises ``MissingColumns``.
     """
 
-    def __init__(self, spark: SparkSession, place: str):
-        place = str(place)
-        self.spark = spark
-        self._database = place.removeprefix(CATALOG_PREFIX) if place.startswith(CATALOG_PREFIX) else None
-        self._folder = Location(spark, place)
+    def __init__(self, spark: SparkSession, place: str | Sequence[str], fetched_before: int | None = None):
+        places = list(map(str, place if isinstance(place, (list, tuple)) else [place]))
+        self.spark, self._fetched_before = spark, fetched_before
+        self._database = places[0].removeprefix(CATALOG_PREFIX) if places[0].startswith(CATALOG_PREFIX) else None
+        self._folders = [Location(spark, folder) for folder in places]
 
     def read(self, table: str) -> DataFrame:
-        return self._load(self.spark.read, table, f"{table}.parquet")
+        return self._load(self.spark.read, table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
@@ -79,17 +97,7 @@ class Inputs:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream accepts a single file only when it is named by a pattern.
-        return self._load(reader, table, f"{{{table}.parquet}}")
-
-    def require_columns(self, table: str) -> None:
-        """Fail if a declared column is absent; read with a declared schema it would just be null."""
-        if self._database or self._is_landed(table):
-            return
-        found = self.spark.read.parquet(self._files(table).uri).columns
-        missing = [name for name in _types(table) if name not in found]
-        if missing:
-            raise MissingColumns(f"{table} lacks the columns {', '.join(missing)}")
+        return self._load(reader, table)
 
     def size(self, table: str) -> int:
         """Stored bytes of the table, 0 if the catalog does not say where it is stored."""
@@ -101,18 +109,27 @@ class Inputs:
         stored = [self._files(table) for table in tables]
         if not all(stored):
             return None
-        facts = [(files.uri, files.size(), files.modified_at()) for files in stored]
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
+        facts = [(files.uri, files.size(), files.modified_at()) for files in stored if files.exists()]
+        return hashlib.sha256(repr([facts, self._fetched_before]).encode()).hexdigest()
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, parquet_name: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
         if self._database:
             rows = reader.table(f"{self._database}.{table}")
-        elif self._is_landed(table):
-            rows = landed_files(reader, table, (self._folder / table).uri)
+            _require_columns(table, rows.columns)
+        elif (files := self._files(table)).uri.endswith(f"/{table}"):
+            rows = landed_files(reader, table, files.uri)
         else:
-            rows = reader.schema(SCHEMAS[table]).parquet((self._folder / parquet_name).uri)
-        rows = _conform(rows, table)
-        return self._spread(rows, table) if table in LANDED_TABLES else rows
+            _require_columns(table, _parquet_columns(self.spark, files.uri, files.exists() and files.modified_at()))
+            folder, _, name = files.uri.rpartition("/")
+            # A stream accepts a single file only when it is named by a pattern.
+            path = f"{folder}/{{{name}}}" if isinstance(reader, DataStreamReader) else files.uri
+            rows = reader.schema(SCHEMAS[table]).parquet(path)
+        rows = conform(rows, table)
+        if table not in LANDED_TABLES:
+            return rows
+        if self._fetched_before:
+            rows = rows.where(f"fetched_at < TIMESTAMP_NTZ '{self._fetched_before}-01-01'")
+        return self._spread(rows, table)
 
     def _spread(self, bodies: DataFrame, table: str) -> DataFrame:
         """Deal the bodies out to all cores if they may lie in fewer row groups than there are cores.
@@ -123,16 +140,26 @@ class Inputs:
         parsers = min(cores, size // MIN_BYTES_PER_PARSER)
         return bodies.repartition(parsers) if parsers > 1 + size // ROW_GROUP_BYTES else bodies
 
-    def _is_landed(self, table: str) -> bool:
-        return (
-            table in LANDED_TABLES
-            and not (self._folder / f"{table}.parquet").exists()
-            and (self._folder / table).exists()
-        )
-
     def _files(self, table: str) -> Location | None:
-        if not self._database:
-            return self._folder / (table if self._is_landed(table) else f"{table}.parquet")
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [f"{self._database}.{table}"])
+        if self._database:
+            return self._catalog_files(f"{self._database}.{table}")
+        for folder in self._folders:
+            if (parquet := folder / f"{table}.parquet").exists():
+                return parquet
+            if (own := folder / table).exists():
+                return own if table in LANDED_TABLES else Table(own).current.location
+        return parquet
+
+    def _catalog_files(self, name: str) -> Location | None:
+        if not self.spark.catalog.tableExists(name):
+            return None
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name])
         found = details.where(F.col("col_name") == "Location").first()
         return Location(self.spark, found.data_type) if found else None
+
+
+def _require_columns(table: str, found: list[str] | None) -> None:
+    """Read with a declared schema, an absent column would just be null."""
+    missing = [name for name in column_types(table) if found is not None and name not in map(str.lower, found)]
+    if missing:
+        raise MissingColumns(f"{table} lacks the columns {', '.join(missing)}")

@@ -12,6 +12,7 @@ import pytest
 
 from numeraire.domain import CODE
 from numeraire.errors import MissingColumns
+from numeraire.plans.gold import country_gold
 from numeraire.plans.history import country_dim
 from numeraire.plans.ingest import indicator_json_ingest, price_quote_ingest, wage_csv_ingest
 from numeraire.plans.quality import history_gaps
@@ -163,6 +164,14 @@ def test_a_bronze_history_without_one_of_its_columns_is_an_error(spark, tmp_path
         country_silver(spark, inputs)
 
 
+def test_a_price_table_without_its_kilogram_column_is_refused(spark, tmp_path):
+    inputs = write_inputs(tmp_path)
+    (file,) = (tmp_path / "gold_prices.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("usd_per_kg"), file)
+    with pytest.raises(MissingColumns, match="gold_prices lacks the columns usd_per_kg"):
+        country_gold(spark, inputs)
+
+
 def test_the_standard_areas_give_each_country_a_table_name_of_its_own(spark, tmp_path):
     standard_areas(spark).write.parquet(str(tmp_path / "areas.parquet"))
     dimension = {row.area_code: row for row in country_dim(spark, str(tmp_path)).collect()}
