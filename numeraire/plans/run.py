@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,19 +14,25 @@ from numeraire.sinks.table import Table
 from numeraire.sinks.warehouse import Warehouse
 from numeraire.sources.tables import Inputs
 
+_SILVER_INPUTS = ("indicator_responses", "wage_responses", "country_bronze", "areas")
+
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run reads and writes, and for which year.
-
-    ``input_version`` identifies the state of the inputs; without it a run cannot be resumed.
-    """
+    """Where a run reads and writes, for which year, and the ``stamp`` that marks the tables it writes."""
 
     inputs: Inputs
     warehouse: Warehouse
     year: int
     conventions: Conventions
-    input_version: str | None = None
+    stamp: dict[str, Any]
+
+    @classmethod
+    def start(cls, inputs: Inputs, warehouse: Warehouse, year: int, conventions: Conventions) -> Run:
+        """The inputs' version is noted before they are read, so that what lands during the run counts as new."""
+        version = inputs.fingerprint(*_SILVER_INPUTS)
+        stamp = {"run_year": year, "corrections": conventions.corrections, "input_version": version}
+        return cls(inputs, warehouse, year, conventions, stamp)
 
     @property
     def spark(self) -> SparkSession:
@@ -37,22 +42,13 @@ class Run:
     def latest_year(self) -> int:
         return self.year - PUBLISHING_LAG
 
-    @cached_property
-    def stamp(self) -> dict[str, Any]:
-        """The properties that mark a table as written by this run."""
-        return {
-            "run_year": self.year,
-            "corrections": self.conventions.corrections,
-            "input_version": self.input_version,
-        }
-
     def can_use(self, table: Table) -> bool:
         """Whether the table is finished, and was made for this year under the same conventions."""
         return self._agrees(table, "run_year", "corrections")
 
     def has_written(self, table: Table) -> bool:
         """Whether this run, or an earlier attempt on the very same inputs, has finished the table."""
-        return self.input_version is not None and self._agrees(table, *self.stamp)
+        return self.stamp["input_version"] is not None and self._agrees(table, *self.stamp)
 
     def _agrees(self, table: Table, *names: str) -> bool:
         found = table.properties() if table.exists() else {}
@@ -66,4 +62,4 @@ def exclusive_run(
     """A run that has the yearly tables of ``output_dir`` to itself."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.exclusive("yearly"):
-        yield Run(Inputs(spark, input_dir), warehouse, run_year, conventions)
+        yield Run.start(Inputs(spark, input_dir), warehouse, run_year, conventions)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,6 @@ from numeraire.sinks.catalog import register
 from numeraire.sinks.jdbc import Database
 from numeraire.sinks.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
-_SILVER_INPUTS = ("indicator_responses", "wage_responses", "country_bronze", "areas")
-
 # The column of each table that its control total adds up.
 _SILVER_CONTROL = {
     **dict.fromkeys(WAGES, "obs_value"),
@@ -55,11 +52,10 @@ def yearly_refresh(
     catalog, the silver and gold tables can afterwards be queried by name.
     """
     with exclusive_run(spark, input_dir, output_dir, run_year, conventions) as run:
-        run = replace(run, input_version=run.inputs.fingerprint(*_SILVER_INPUTS))
         record_price(run)
         write_silver(run, _silver_to_build(run))
         write_expectation_log(run)
-        publish(run, SUBJECTS)
+        publish(run, SUBJECTS, stored_silver=True)
         if database:
             export_published(run.warehouse, database)
         if database and table_per_country:
