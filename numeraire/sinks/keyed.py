@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from numeraire.errors import TableNotWritten
 from numeraire.frames import union_all
 from numeraire.locations import Location, materialize, shared_scratch
-from numeraire.sinks.snapshot import Buckets, Snapshot, next_name, numbered_names
+from numeraire.sinks.key_ranges import near_any
+from numeraire.sinks.snapshot import Buckets, Snapshot, next_name, numbered_names, read_together
 
 MAX_LOADS = 16
 MAX_BROADCAST_KEYS = 1_000_000
@@ -35,6 +36,7 @@ class KeyedTable:
         version: columns that order the states of a key. A lower version never replaces a higher one,
             whenever it arrives. Among equal versions, or without any, the later load wins.
         buckets: layout of each load, for fast ``lookup``.
+        sort: sort each load by key instead, for fast ``read_matching``.
     """
 
     def __init__(
@@ -43,19 +45,21 @@ class KeyedTable:
         key: Sequence[str],
         version: Sequence[str] = (),
         buckets: Buckets | None = None,
+        sort: bool = False,
         **properties: Any,
     ):
         self.location = location
-        self.key, self._version, self._buckets = list(key), list(version), buckets
-        self._properties = {**properties, "key": self.key, "version": self._version}
+        self.key, self._version, self._buckets, self._sort = list(key), list(version), buckets, sort
+        self._properties = {**properties, "key": self.key, "version": self._version, "sort": sort}
         # A finished load never changes, so its description need be fetched only once.
         self._load = lru_cache(2 * MAX_LOADS)(lambda name: Snapshot(location / name))
 
     @classmethod
     def open(cls, location: Location) -> KeyedTable:
-        """A stored table, with the key, version and buckets that it was written with."""
+        """A stored table, with the key, version and layout that it was written with."""
         load = cls(location, key=())._required_loads()[-1]
-        return cls(location, load.properties()["key"], load.properties()["version"], load.buckets())
+        stored = load.properties()
+        return cls(location, stored["key"], stored["version"], load.buckets(), stored.get("sort", False))
 
     def exists(self) -> bool:
         return bool(self._loads())
@@ -79,14 +83,16 @@ class KeyedTable:
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which has some or all of the key columns.
 
-        Files outside the range of the keys are skipped. If the keys are counted to be few, the other
-        stored rows are not shuffled either.
+        Ranges of the first of them are pushed into the scan, so of sorted loads only a few rows around each
+        key are read. If the keys are counted to be few, no stored row is shuffled to meet them.
         """
-        loads, first = self._required_loads(), F.col(keys.columns[0])
-        count, low, high = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
-        in_range = _numbered([load.read() for load in loads]).where(first.between(F.lit(low), F.lit(high)))
-        wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-        return _present(self._winners(loads, in_range.join(wanted, keys.columns, "left_semi")))
+        loads = self._required_loads()
+        few = keys.distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        states = read_together(loads, _LOAD)
+        if len(few) <= MAX_BROADCAST_KEYS:
+            states = states.where(near_any(keys.columns[0], few.column(0)))
+            keys = F.broadcast(keys.sparkSession.createDataFrame(few, keys.schema))
+        return _present(self._winners(loads, states.join(keys, keys.columns, "left_semi")))
 
     def lookup(self, column: str, value: str) -> DataFrame:
         """The current rows with one value in ``column``; only its bucket is read if the table has buckets."""
@@ -173,7 +179,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, **properties: Any) -> Snapshot:
         name = next_name(self.location, _LOAD_PREFIX)
         load = Snapshot(self.location / name, **{"covers_from": name, **self._properties, **properties})
-        return load.write_buckets(rows, self._buckets) if self._buckets else load.write(rows)
+        if self._buckets:
+            return load.write_buckets(rows, self._buckets)
+        return load.write_sorted(rows, self.key) if self._sort else load.write(rows)
 
     def _load_names(self) -> list[str]:
         return numbered_names(self.location, _LOAD_PREFIX)

@@ -122,18 +122,19 @@ class Snapshot:
     def partition_column(self) -> str | None:
         return self._description["partition_by"]
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._description["schema"]).toNullable()
+
     def stored_schema(self) -> StructType:
         """The schema that any other reader of the folder sees."""
-        schema = StructType.fromJson(self._description["schema"]).toNullable()
-        return schema.add(BUCKET, "integer") if self.buckets() else schema
+        return self.schema().add(BUCKET, "integer") if self.buckets() else self.schema()
 
     def _files(self) -> DataFrame:
         return self.location.spark.read.schema(self.stored_schema()).parquet(self.location.uri)
 
     def _as_written(self, files: DataFrame) -> DataFrame:
         """Spark appends the column that names the folders, wherever it was and even if it is the bucket."""
-        columns = [field["name"] for field in self._description["schema"]["fields"]]
-        return files.select(columns) if self.partition_column() else files
+        return files.select(self.schema().names) if self.partition_column() else files
 
     def _describe(self, schema: StructType, **layout: Any) -> Snapshot:
         self._store({"properties": self._own_properties, **layout, "schema": schema.jsonValue()})
@@ -152,6 +153,16 @@ class Snapshot:
             raise TableNotWritten(f"No finished table at {self.location}") from None
 
 
+def read_together(snapshots: Sequence[Snapshot], position: str) -> DataFrame:
+    """Snapshots of one schema that lie side by side, in a single scan, with the ``position`` of each row's own."""
+    last = snapshots[-1]
+    reader = last.location.spark.read.schema(last.schema()).option("recursiveFileLookup", True)
+    names = [snapshot.location.uri.rpartition("/")[2] for snapshot in snapshots]
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3 if last.partition_column() else -2))
+    rows = reader.parquet(*(snapshot.location.uri for snapshot in snapshots))
+    return rows.withColumn(position, F.array_position(F.lit(names), folder))
+
+
 def numbered_names(location: Location, prefix: str) -> list[str]:
     """The folders ``<prefix><number>`` at a location, oldest first."""
     return sorted(name for name in location.children() if name.startswith(prefix))

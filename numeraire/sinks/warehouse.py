@@ -48,8 +48,9 @@ class Warehouse:
         key: Sequence[str],
         version: Sequence[str] = (),
         buckets: Buckets | None = None,
+        sort: bool = False,
     ) -> KeyedTable:
-        return KeyedTable(self.root / layer / name, key, version, buckets, quality=layer)
+        return KeyedTable(self.root / layer / name, key, version, buckets, sort, quality=layer)
 
     def open(self, layer: str, name: str) -> Table | KeyedTable:
         """A stored table of either kind, to ``read`` it or to ``lookup`` one value."""

@@ -40,7 +40,7 @@ def stream_indicator_yoy(
     rewrites or deletes only the pairs of the figures it changed, and those of the year after.
     """
     warehouse, release = Warehouse(spark, output_dir), [*RELEASE_ORDER, "obs_value"]
-    figures = warehouse.keyed_table(SILVER, "indicator_figures", INDICATOR_FIGURE, version=RELEASE_ORDER)
+    figures = warehouse.keyed_table(SILVER, "indicator_figures", INDICATOR_FIGURE, version=RELEASE_ORDER, sort=True)
     pairs = warehouse.keyed_table(SILVER, "indicator_pairs", INDICATOR_FIGURE)
 
     def apply(releases: DataFrame, batch: str) -> None:

@@ -37,8 +37,8 @@ def stream_price_daily_bars(
 ) -> DataFrame:
     """Keep the open, high, low and close of the live gold price per day, counting each quote once."""
     warehouse = Warehouse(spark, output_dir)
-    seen = warehouse.keyed_table(BRONZE, "quotes_seen", ["quote_id"])
-    bars = warehouse.keyed_table(SILVER, "daily_bars", ["quote_date"])
+    seen = warehouse.keyed_table(BRONZE, "quotes_seen", ["quote_id"], sort=True)
+    bars = warehouse.keyed_table(SILVER, "daily_bars", ["quote_date"], sort=True)
 
     def apply(quotes: DataFrame, batch: str) -> None:
         add_to_totals(bars, _merge_bars(_as_bars(seen.insert_unseen(quotes, batch))), _merge_bars, batch)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numeraire.domain import EXCLUDED_WAGE_AREAS
 from numeraire.functions.money import in_dollars
-from numeraire.locations import materialize, shared_scratch
+from numeraire.locations import shared_scratch
 from numeraire.operators.expectations import WAGE_RULE
 from numeraire.operators.fx import CURRENCY_YEAR, attach_rates, with_currency
 from numeraire.operators.lookup import lookup
 from numeraire.operators.releases import WAGE_FIGURE, annual_wages
 from numeraire.plans.currencies import archive_rates
+from numeraire.sinks.key_ranges import near_any
+from numeraire.sinks.keyed import MAX_BROADCAST_KEYS
+from numeraire.sinks.snapshot import Snapshot
 from numeraire.sinks.warehouse import BRONZE, REPORTS, SILVER, Warehouse
 from numeraire.sources.tables import Inputs
 from numeraire.streaming.feed import CATCH_UP, Pace, add_to_totals, feed
@@ -26,14 +31,14 @@ def stream_wage_usd(
     The exchange rates are those of the archive when the stream starts.
     """
     inputs = Inputs(spark, input_dir)
-    table = Warehouse(spark, output_dir).keyed_table(SILVER, "wage_releases_usd", ["obs_id"])
+    table = Warehouse(spark, output_dir).keyed_table(SILVER, "wage_releases_usd", ["obs_id"], sort=True)
     releases = annual_wages(inputs.stream("wage_observations", pace.files_per_batch))
 
     with shared_scratch(spark).temporary_child("rates") as folder:
-        rates = materialize(archive_rates(inputs).select(*CURRENCY_YEAR, "rate"), folder)
+        rates = Snapshot(folder).write_sorted(archive_rates(inputs).select(*CURRENCY_YEAR, "rate"), CURRENCY_YEAR)
 
         def apply(wages: DataFrame, batch: str) -> None:
-            passed = attach_rates(wages, rates, "inner").where(WAGE_RULE.holds)
+            passed = attach_rates(wages, _near_currencies(rates, with_currency(wages)), "inner").where(WAGE_RULE.holds)
             converted = passed.select(
                 "obs_id",
                 "metric",
@@ -53,12 +58,15 @@ def stream_wage_usd(
 def stream_expectation_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count wage releases and their defects per metric and month of publication, each release once."""
+    """Count wage releases and their defects per metric and month of publication, each release once.
+
+    The known currencies are those of the areas when the stream starts.
+    """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    seen = warehouse.keyed_table(BRONZE, "wage_releases_seen", ["obs_id"])
+    seen = warehouse.keyed_table(BRONZE, "wage_releases_seen", ["obs_id"], sort=True)
     counts = warehouse.keyed_table(REPORTS, "wage_release_quality", ["metric", "month_start"])
 
-    currencies = inputs.read("areas").select("currency", F.lit(True).alias("is_listed")).distinct()
+    listed = inputs.read("areas").select("currency", F.lit(True).alias("is_listed")).distinct()
     defects = {
         "no_value": F.isnull("obs_value"),
         "excluded": F.col("ref_area").isin(*EXCLUDED_WAGE_AREAS).eqNullSafe(True),
@@ -70,8 +78,8 @@ def stream_expectation_counts(
     def combine(partial_counts: DataFrame) -> DataFrame:
         return partial_counts.groupBy(*counts.key).agg(*(F.sum(name).alias(name) for name in tallies))
 
-    def apply(releases: DataFrame, batch: str) -> None:
-        judged = lookup(releases, currencies, ["currency"]).withColumns(defects)
+    def apply(currencies: Snapshot, releases: DataFrame, batch: str) -> None:
+        judged = lookup(releases, _near_currencies(currencies, releases), ["currency"]).withColumns(defects)
         fresh = seen.insert_unseen(judged.select("obs_id", *counts.key, *defects), batch)
         addition = fresh.groupBy(*counts.key).agg(*(F.count_if(tally).alias(name) for name, tally in tallies.items()))
         add_to_totals(counts, addition, combine, batch)
@@ -79,4 +87,11 @@ def stream_expectation_counts(
     releases = with_currency(inputs.stream("wage_observations", pace.files_per_batch)).select(
         "obs_id", "metric", F.trunc("published_at", "month").alias("month_start"), "ref_area", "currency", "obs_value"
     )
-    return feed(releases, counts, apply, pace)
+    with shared_scratch(spark).temporary_child("currencies") as folder:
+        return feed(releases, counts, partial(apply, Snapshot(folder).write_sorted(listed, ["currency"])), pace)
+
+
+def _near_currencies(by_currency: Snapshot, batch: DataFrame) -> DataFrame:
+    """The rows that a batch may need of a table that is sorted by currency."""
+    few = batch.select("currency").distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    return by_currency.read().where(near_any("currency", few["currency"]) if len(few) <= MAX_BROADCAST_KEYS else "true")

@@ -111,6 +111,25 @@ def failing_write(table: str, finished: bool = False) -> Iterator[None]:
         yield
 
 
+def rows_scanned(spark: SparkSession, folder: Path) -> int:
+    """How many rows the session's queries have so far read from the files under a folder."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store, listed = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+    scans = {}
+    for query in listed.asJava(store.executionsList()):
+        if str(folder) in query.physicalPlanDescription():
+            values = listed.asJava(store.executionMetrics(query.executionId())).entrySet()
+            counters = {
+                metric.accumulatorId()
+                for node in listed.asJava(store.planGraph(query.executionId()).allNodes())
+                if node.name().startswith("Scan") and str(folder) in node.desc()
+                for metric in listed.asJava(node.metrics())
+                if metric.name() == "number of output rows"
+            }
+            scans |= {entry.getKey(): entry.getValue() for entry in values if entry.getKey() in counters}
+    return sum(int(count.replace(",", "")) for count in scans.values())
+
+
 def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
     deadline = time.monotonic() + seconds
     while not condition():

@@ -15,8 +15,18 @@ from numeraire.streaming.feed import Pace
 from numeraire.streaming.indicators import stream_indicator_yoy
 from numeraire.streaming.prices import stream_price_daily_bars, stream_price_upsert
 from tests.awkward import awkward_tables
-from tests.rows import indicator_release, quote
-from tests.support import add_file, assert_same, failing_write, rows_of, twin_result, wait_until, write_inputs
+from tests.rows import area, indicator_release, quote, wage_release
+from tests.support import (
+    add_file,
+    assert_same,
+    failing_write,
+    rows_of,
+    rows_scanned,
+    settings,
+    twin_result,
+    wait_until,
+    write_inputs,
+)
 
 # Per stream: the input that it follows, and the table that it writes last in each batch.
 STREAMS = {
@@ -50,6 +60,30 @@ def test_shuffled_batches_with_crashes_give_the_batch_result(spark, tmp_path, mo
     assert_same(run(), twin_result(name, inputs))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_indicator_yoy", "stream_wage_usd", "stream_expectation_counts", "stream_price_daily_bars"]
+)
+def test_a_small_batch_reads_a_small_share_of_a_large_state(spark, tmp_path, name):
+    source, output, state_rows = STREAMS[name][0], tmp_path / "out", 60_000
+    build = {
+        "indicator_observations": lambda n: indicator_release("gdp_ppp", f"A{n // 3}", 2020 + n % 3, n + 1.0),
+        "wage_observations": lambda n: wage_release("minimum_wage", f"A{n}", 2020, n + 1.0),
+        "price_quotes": lambda n: quote(datetime(2020, 1, 1 + n % 28), price=n + 1),
+    }[source]
+    rows = list(map(build, range(state_rows)))
+    tables = {"indicator_observations": [indicator_release("exchange_rate", "USA", 2020, 1.0)]}
+    tables[source] = random.Random(0).sample(rows, state_rows)
+    inputs = write_inputs(tmp_path, areas=[area("USA", "Dollar Land")], **tables)
+    JOBS[name](spark, inputs, str(output))
+
+    redelivered_and_new = rows[::6000] + rows[-1:] + list(map(build, range(1, state_rows, 6000)))
+    add_file(inputs, source, redelivered_and_new)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        result = JOBS[name](spark, inputs, str(output))
+    assert 0 < rows_scanned(spark, output) < 0.06 * state_rows
+    assert_same(result, twin_result(name, inputs))
+
+
 def test_a_withdrawal_removes_two_pairs_and_a_late_older_release_restores_none(spark, tmp_path):
     def release(year, value):
         return indicator_release("gdp_ppp", "AAA", year, value)
