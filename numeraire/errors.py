@@ -29,6 +29,10 @@ class NameTaken(JobError):
     """The catalog already has another table of that name."""
 
 
+class ColumnsDiffer(JobError):
+    """A table of the database has other columns than the rows that should replace its own."""
+
+
 class IncompleteExport(JobError):
     """The database does not hold as many rows as were sent."""
 

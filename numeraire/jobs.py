@@ -45,6 +45,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         gold.wage_gold_corrected,
         gold.country_gold_corrected,
         exports.published_table_export,
+        exports.database_publish,
         exports.country_series_export,
     ),
     "Landed responses": (

@@ -59,7 +59,7 @@ def yearly_refresh(
         if database:
             export_published(run.warehouse, database)
         if database and table_per_country:
-            export_country_tables(run.warehouse, database)
+            export_country_tables(run.inputs.read("areas"), database)
         if catalog:
             register_tables(run.warehouse, catalog)
         return control_totals(run.warehouse)

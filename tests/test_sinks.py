@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from numeraire.errors import IncompleteExport, NameTaken, RunInProgress, TableNotWritten
+from numeraire.errors import ColumnsDiffer, IncompleteExport, NameTaken, RunInProgress, TableNotWritten
 from numeraire.frames import literal_rows
 from numeraire.locations import Location, materialize, shared_scratch
 from numeraire.sinks import keyed
@@ -208,6 +208,16 @@ def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, frame, monke
             database.overwrite("figures", frame(("a", 1, 1)))
 
 
+def test_a_database_table_keeps_its_rows_if_new_ones_do_not_fit_or_do_not_arrive(spark, frame):
+    database, rows = Database.in_process(spark), frame(("a", 1, 1))
+    database.overwrite("figures", rows)
+    with pytest.raises(ColumnsDiffer, match="extra"):
+        database.overwrite("figures", rows.withColumn("extra", F.lit(1)))
+    with pytest.raises(Exception, match="for the test"):
+        database.overwrite("figures", rows.withColumn("amount", F.raise_error("Failed for the test").cast("int")))
+    assert rows_of(database.read(spark, "figures")) == [("a", 1, 1)]
+
+
 def test_credentials_come_from_the_environment_and_are_never_shown(monkeypatch):
     # Made up for the test.
     monkeypatch.setenv("NUMERAIRE_DB_USER", "someone")
