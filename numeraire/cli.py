@@ -94,6 +94,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case "pace":
             command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
             command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+        case _ if default is None:
+            command.add_argument(flag)
         case _ if default is False:
             command.add_argument(flag, action="store_true")
         case _:

@@ -10,14 +10,17 @@ from numeraire.plans import (
     anomalies,
     currencies,
     exports,
+    gate,
     gold,
     history,
     indicators,
     ingest,
     models,
+    named_silver,
     prices,
     quality,
     silver,
+    takeover,
     trends,
     wages,
     yearly,
@@ -38,12 +41,15 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         silver.wage_silver,
         silver.country_panel,
         silver.country_silver,
+        named_silver.silver_catalog,
         gold.gold_publish,
         gold.indicator_gold,
         gold.wage_gold,
         gold.country_gold,
         gold.wage_gold_corrected,
         gold.country_gold_corrected,
+        gate.gated_publish,
+        gate.publication_gate,
         exports.published_table_export,
         exports.database_publish,
         exports.country_series_export,
@@ -58,6 +64,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Stored histories": (
         history.country_dim,
+        takeover.country_tables_import,
         history.bronze_consolidate,
         history.history_upsert,
         history.country_selective_rewrite,

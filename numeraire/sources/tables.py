@@ -86,7 +86,7 @@ class Inputs:
         places = list(map(str, place if isinstance(place, (list, tuple)) else [place]))
         self.spark, self._fetched_before = spark, fetched_before
         self._database = places[0].removeprefix(CATALOG_PREFIX) if places[0].startswith(CATALOG_PREFIX) else None
-        self._folders = [Location(spark, folder) for folder in places]
+        self.folders = [Location(spark, folder) for folder in places]
 
     def read(self, table: str) -> DataFrame:
         return self._load(self.spark.read, table)
@@ -143,7 +143,7 @@ class Inputs:
     def _files(self, table: str) -> Location | None:
         if self._database:
             return self._catalog_files(f"{self._database}.{table}")
-        for folder in self._folders:
+        for folder in self.folders:
             if (parquet := folder / f"{table}.parquet").exists():
                 return parquet
             if (own := folder / table).exists():

@@ -50,12 +50,16 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
 
 
 def twin_result(name: str, input_dir: str) -> pa.Table:
+    return sql_result(sql_twins.twin(name), input_dir)
+
+
+def sql_result(statement: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(input_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return pa.table(connection.sql(sql_twins.twin(name)))
+        return pa.table(connection.sql(statement))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
