@@ -1,75 +1,105 @@
-"""Lasting shifts in the level of yearly series."""
+"""Lasting shifts in the level of yearly series, and series that go on in another unit."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numeraire.frames import with_column_once
 from numeraire.functions.money import if_finite
 
-# The level on each side of a step is judged from up to five observations, and from no fewer than two.
-SIDE_LENGTH, MIN_SIDE_LENGTH = 5, 2
+# The level on each side of a step is judged from up to five observations. Two confirm it.
+SIDE_LENGTH, CONFIRMING_LENGTH = 5, 2
 
-# A series' ordinary step is this quantile of its steps. It is high enough to count the stairs of a
-# wage that is raised every few years as ordinary, and low enough to ignore a few errors.
-ORDINARY_QUANTILE = 0.8
-TIMES_ORDINARY = 5
+# A break is this many times the median of the series' other steps: about six standard deviations.
+TIMES_ORDINARY = 9
 
+# Fewer other steps than this say little about what is ordinary, and each that lacks raises the bar by this logarithm.
+ENOUGH_STEPS, PER_LACKING_STEP = 4, 0.2
 
-def level_shifts(rows: DataFrame, series: Sequence[str], value: str, min_factor: Column) -> DataFrame:
-    """The years in which a series jumps to a new level and stays there.
 
-    Sizes are compared as logarithms of the absolute value, net of the series' own median growth. Both
-    the step from the last observation and the move of the median level around it must be several times
-    the ordinary step, and at least ``min_factor``. A spike, which returns, fails the second test.
+def series_points(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """One row per series, with its ``points`` in order: at most one per calendar year. Zeros have no level."""
+    return (
+        rows.withColumn("level", if_finite(F.log(F.abs(value))))
+        .where(F.isnotnull("level"))
+        .repartition(*series)
+        .groupBy(*series)
+        .agg(F.sort_array(F.collect_list(F.struct("year", "level", F.col(value).alias("value")))).alias("points"))
+    )
 
-    Gives the ``series`` columns, ``year``, the value, ``previous_year``, ``previous_value`` and
-    ``shift_factor``, the part of the change that the series' trend does not explain.
+
+def level_shifts(series: DataFrame, min_rise: Column, min_fall: Column) -> DataFrame:
+    """The years in which one of the ``series_points`` jumps to a new level and, as far as is known, stays there.
+
+    Sizes are compared as logarithms of the absolute value, net of the median growth of the series' other
+    steps. Both the step and the move of the median level around it must be several times an ordinary step,
+    and at least the factor ``min_rise`` or ``min_fall``. A spike, which returns, fails the second test. Every
+    step of every series is judged; one with a single observation before or after it is not ``confirmed``.
+
+    Gives the series' columns, the ``point``, the ``previous`` one, ``confirmed``, and ``shift_factor``, the
+    part of the change that the trend does not explain.
     """
-    place, jump, threshold = F.col("place"), F.col("jump"), F.col("threshold")
-    levels = F.transform("points", lambda point: point["level"] - F.col("trend") * point["year"])
+    place, jump, threshold, lasting = F.col("step.place"), F.col("jump"), F.col("threshold"), F.col("lasting")
+    # Turned over for a fall, so that every shift is a rise.
+    levels = F.transform("points", lambda point: F.signum(jump) * (point["level"] - F.col("trend") * point["year"]))
     length_before = F.least(place, F.lit(SIDE_LENGTH))
     before, after = F.slice(levels, place + 1 - length_before, length_before), F.slice(levels, place + 1, SIDE_LENGTH)
-
-    # Of two middle values the one nearer the other side counts, so most of each side must agree.
-    rise = _middle(after, upper=False) - _middle(before, upper=True)
-    fall = _middle(before, upper=False) - _middle(after, upper=True)
-    lasting = F.col("lasting")
+    # Of two middle values the one nearer the other side counts, so most of each side must agree. The
+    # step's own ends count too, or a spike next to a break would pass for a second one.
+    old_level = F.greatest(_middle(before, upper=True), F.get(levels, place - 1))
+    new_level = F.least(_middle(after, upper=False), F.get(levels, place))
     shift = F.signum(jump) * F.when(F.abs(jump) - lasting < threshold, F.abs(jump)).otherwise(lasting)
 
-    point, previous = F.get("points", place), F.get("points", place - 1)
     return (
-        _large_steps(_one_row_per_series(rows, series, value), min_factor)
-        .transform(with_column_once, "lasting", F.when(jump > 0, rise).otherwise(fall))
+        _large_steps(series, min_rise, min_fall)
+        .transform(with_column_once, "lasting", new_level - old_level)
         .where(lasting >= threshold)
         .select(
-            *series,
-            point["year"].alias("year"),
-            point[value].alias(value),
-            previous["year"].alias("previous_year"),
-            previous[value].alias("previous_value"),
+            *series.drop("points").columns,
+            F.get("points", place).alias("point"),
+            F.get("points", place - 1).alias("previous"),
+            place.between(CONFIRMING_LENGTH, F.size("points") - CONFIRMING_LENGTH).alias("confirmed"),
             F.exp(shift).alias("shift_factor"),
         )
     )
 
 
-def _one_row_per_series(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
-    """The series' ``points`` in order: at most one for each calendar year."""
+def unit_changes(series: DataFrame, unit: str) -> DataFrame:
+    """The ``series_points`` that start when or after one has ended that differs from them only in ``unit``.
+
+    Gives the columns of :func:`level_shifts` and ``previous_unit``, that of the series which ended last.
+    Units that are reported side by side are no change.
+    """
+    keys, first, last = series.drop("points", unit).columns, F.get("points", 0), F.element_at("points", -1)
+    is_long = F.size("points") >= CONFIRMING_LENGTH
+    # In one year an end comes before a start, unless both are the same series' only point.
+    start = F.struct(first["year"].alias("year"), F.lit(1).alias("turn"))
+    end = F.struct(last["year"].alias("year"), F.when(is_long, 0).otherwise(2).alias("turn"))
+    ended = F.struct(F.col(unit).alias("unit"), last.alias("point"), is_long.alias("is_long"))
+    is_start, events = F.col("event.turn") == 1, Window.partitionBy(*keys).orderBy("event", unit)
     return (
-        rows.withColumn("level", if_finite(F.log(F.abs(value))))
-        .where(F.isnotnull("level"))
-        .repartition(*series)
-        .groupBy(*series)
-        .agg(F.sort_array(F.collect_list(F.struct("year", "level", value))).alias("points"))
-        .where(F.size("points") >= 2 * MIN_SIDE_LENGTH)
+        series.where(F.isnotnull(unit))
+        .withColumns({"point": first, "is_long": is_long, "ended": ended})
+        .select(*keys, unit, "point", "is_long", "ended", F.explode(F.array(start, end)).alias("event"))
+        .withColumn("ended", F.last(F.when(~is_start, F.col("ended")), ignorenulls=True).over(events))
+        .where(is_start & F.isnotnull("ended"))
+        .select(
+            *keys,
+            unit,
+            "point",
+            F.col("ended.point").alias("previous"),
+            (F.col("is_long") & F.col("ended.is_long")).alias("confirmed"),
+            F.exp(F.col("point.level") - F.col("ended.point.level")).alias("shift_factor"),
+            F.col("ended.unit").alias("previous_unit"),
+        )
     )
 
 
-def _large_steps(series: DataFrame, min_factor: Column) -> DataFrame:
-    """One row for each step whose ``jump`` reaches its ``threshold``; it ends at ``points[place]``."""
+def _large_steps(series: DataFrame, min_rise: Column, min_fall: Column) -> DataFrame:
+    """One row for each ``step`` whose ``jump`` reaches its ``threshold``; it ends at ``points[step.place]``."""
 
     def step_to(point: Column, index: Column) -> Column:
         previous = F.get("points", index)
@@ -79,25 +109,28 @@ def _large_steps(series: DataFrame, min_factor: Column) -> DataFrame:
     def jump(step: Column) -> Column:
         return step["rise"] - F.col("trend") * step["gap"]
 
-    def threshold(step: Column) -> Column:
-        return F.greatest(TIMES_ORDINARY * F.col("ordinary") * F.sqrt(step["gap"]), F.log(min_factor))
-
-    growths = F.transform("steps", lambda step: step["rise"] / step["gap"])
-    sizes = F.transform("steps", lambda step: F.abs(jump(step)) / F.sqrt(step["gap"]))
-    large, step = F.filter("steps", lambda step: F.abs(jump(step)) >= threshold(step)), F.col("step")
+    def least_size(step: Column) -> Column:
+        return F.log(F.when(step["rise"] > 0, min_rise).otherwise(min_fall))
+
+    judged = F.col("step")
+    growths = F.transform("others", lambda step: step["rise"] / step["gap"])
+    # Between the two middle growths, the one nearest to none.
+    trend = F.greatest(_middle(growths, upper=False), F.least(_middle(growths, upper=True), F.lit(0.0)))
+    sizes = F.transform("others", lambda step: F.abs(jump(step)) / F.sqrt(step["gap"]))
+    caution = PER_LACKING_STEP * F.greatest(ENOUGH_STEPS - F.size("others"), F.lit(0))
+    threshold = F.greatest(
+        TIMES_ORDINARY * _middle(sizes, upper=False) * F.sqrt(judged["gap"]), least_size(judged) + caution
+    )
     return (
         with_column_once(series, "steps", F.transform(F.slice("points", 2, F.size("points")), step_to))
-        .transform(with_column_once, "trend", _quantile(growths, 0.5))
-        .transform(with_column_once, "ordinary", _quantile(sizes, ORDINARY_QUANTILE))
-        .withColumn("step", F.explode(large))
-        .withColumns({"place": step["place"], "jump": jump(step), "threshold": threshold(step)})
-        .where(F.col("place").between(MIN_SIDE_LENGTH, F.size("points") - MIN_SIDE_LENGTH))
+        .withColumn("step", F.explode(F.filter("steps", lambda step: F.abs(step["rise"]) >= least_size(step))))
+        .transform(with_column_once, "others", F.array_remove("steps", judged))
+        .transform(with_column_once, "trend", trend)
+        .transform(with_column_once, "threshold", threshold)
+        .withColumn("jump", jump(judged))
+        .where(F.signum(judged["rise"]) * F.col("jump") >= F.col("threshold"))
     )
 
 
-def _quantile(per_step: Column, share: float) -> Column:
-    return F.element_at(F.sort_array(per_step), F.ceil(F.size("steps") * share).cast("int"))
-
-
-def _middle(levels: Column, upper: bool) -> Column:
-    return F.get(F.sort_array(levels, asc=upper), (F.size(levels) / 2).cast("int"))
+def _middle(values: Column, upper: bool) -> Column:
+    return F.get(F.sort_array(values, asc=upper), (F.size(values) / 2).cast("int"))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numeraire.domain import CODE, EXCHANGE_RATE, INDICATOR_COLUMNS
+from numeraire.functions.codes import without_suffix
 from numeraire.functions.money import percent_change
-from numeraire.operators.breaks import level_shifts
+from numeraire.locations import materialize
+from numeraire.operators.breaks import level_shifts, series_points, unit_changes
 from numeraire.operators.clipping import clip_outliers
 from numeraire.operators.releases import (
     INDICATOR_SERIES,
@@ -22,9 +24,11 @@ from numeraire.sources.tables import Inputs
 
 OUTPUT_METRICS = ("gdp_ppp", "gdp_ppp_per_capita")
 
-# The smallest shift that counts as a break. A minimum wage is set by decree and may truly leap.
+# The smallest shift that counts as a break. A minimum wage is set by decree and may truly leap, though
+# only upwards. A balance is the difference of two large flows, and may truly multiply.
 MIN_BREAK_FACTOR = 1.25
-MIN_BREAK_FACTOR_OF_MINIMUM_WAGE = 3.0
+MIN_RISE_OF_MINIMUM_WAGE = 3.0
+MIN_BREAK_FACTOR_OF_BALANCE = 30.0
 
 # A shift this close to a power of ten, in powers of ten, looks like a change of unit.
 UNIT_TOLERANCE = 0.06
@@ -98,30 +102,38 @@ def series_break_detection(spark: SparkSession, input_dir: str) -> DataFrame:
     """Years in which an indicator or wage series shifts for good, and would show growth that is none.
 
     ``percentage_change`` is what would be published. Dividing the values from ``year`` on by
-    ``shift_factor`` splices the series. ``likely_cause`` is a hint: a ``currency_change`` if the
-    exchange rate breaks, a ``unit_change`` if the factor is near a power of ten, else ``rebasing``.
+    ``shift_factor`` splices the series. A break is not ``confirmed`` while one of its sides has a single
+    observation, as in the newest year. ``likely_cause`` is a hint: a ``sign_change`` if the two values have
+    different signs; a ``currency_change`` if the exchange rate breaks or a wage goes on in another currency;
+    a ``unit_change`` if it goes on in another unit or the factor is near a power of ten; else ``rebasing``.
     """
     inputs = Inputs(spark, input_dir)
     wages = current_wages(inputs.read("wage_observations")).withColumnRenamed("ref_area", "area_code")
     figures = current_indicators(inputs.read("indicator_observations")).unionByName(wages, allowMissingColumns=True)
+    series = materialize(series_points(figures, [*INDICATOR_SERIES, "unit_measure", "sex"], "obs_value"))
 
-    metric, digits = F.col("metric"), F.log10("shift_factor")
-    min_factor = F.when(metric == "minimum_wage", MIN_BREAK_FACTOR_OF_MINIMUM_WAGE).otherwise(MIN_BREAK_FACTOR)
+    metric, unit, digits = F.col("metric"), F.col("unit_measure"), F.log10("shift_factor")
+    min_fall = F.when(metric == "current_account_balance", MIN_BREAK_FACTOR_OF_BALANCE).otherwise(MIN_BREAK_FACTOR)
+    min_rise = F.when(metric == "minimum_wage", MIN_RISE_OF_MINIMUM_WAGE).otherwise(min_fall)
+    shifts = level_shifts(series, min_rise, min_fall).withColumn("previous_unit", unit)
     cause = (
-        F.when(metric == EXCHANGE_RATE, "currency_change")
-        .when(F.abs(digits - F.rint(digits)) <= UNIT_TOLERANCE, "unit_change")
+        F.when(F.signum("point.value") != F.signum("previous.value"), "sign_change")
+        .when((metric == EXCHANGE_RATE) | (without_suffix(unit) != without_suffix("previous_unit")), "currency_change")
+        .when((unit != F.col("previous_unit")) | (F.abs(digits - F.rint(digits)) <= UNIT_TOLERANCE), "unit_change")
         .otherwise("rebasing")
     )
-    return level_shifts(figures, [*INDICATOR_SERIES, "unit_measure", "sex"], "obs_value", min_factor).select(
+    return shifts.unionByName(unit_changes(series, "unit_measure")).select(
         metric,
         "area_code",
-        "unit_measure",
+        unit,
         "sex",
-        "year",
-        "previous_year",
-        "obs_value",
-        "previous_value",
-        percent_change("obs_value", "previous_value").alias("percentage_change"),
+        "point.year",
+        F.col("previous.year").alias("previous_year"),
+        "previous_unit",
+        F.col("point.value").alias("obs_value"),
+        F.col("previous.value").alias("previous_value"),
+        percent_change("point.value", "previous.value").alias("percentage_change"),
         "shift_factor",
+        "confirmed",
         cause.alias("likely_cause"),
     )
