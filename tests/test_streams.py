@@ -75,12 +75,13 @@ def test_a_small_batch_reads_a_small_share_of_a_large_state(spark, tmp_path, nam
     tables[source] = random.Random(0).sample(rows, state_rows)
     inputs = write_inputs(tmp_path, areas=[area("USA", "Dollar Land")], **tables)
     JOBS[name](spark, inputs, str(output))
+    in_first_run = rows_scanned(spark, output)
 
     redelivered_and_new = rows[::6000] + rows[-1:] + list(map(build, range(1, state_rows, 6000)))
     add_file(inputs, source, redelivered_and_new)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         result = JOBS[name](spark, inputs, str(output))
-    assert 0 < rows_scanned(spark, output) < 0.06 * state_rows
+    assert 0 < rows_scanned(spark, output) - in_first_run < 0.06 * state_rows
     assert_same(result, twin_result(name, inputs))
 
 
