@@ -10,9 +10,8 @@ from numeraire.functions.money import in_dollars, in_gold, percent_change
 from numeraire.operators.countries import wages_of_countries
 from numeraire.operators.fx import attach_rates
 from numeraire.operators.gold import attach_prices, positive_prices, yearly_prices
-from numeraire.operators.lookup import lookup
 from numeraire.operators.releases import WAGE_SERIES, current_wages
-from numeraire.operators.series import year_before
+from numeraire.operators.series import by_year, year_before
 from numeraire.plans.currencies import archive_rates
 from numeraire.sources.tables import Inputs
 
@@ -52,16 +51,15 @@ def wage_yoy_by_series(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``area_matches`` is the number of partners it would have if wages were paired by area alone.
     """
-    wages = _local_wages(Inputs(spark, input_dir))
-    area_year = ["ref_area", "metric", "year"]
-    matches = wages.withColumn("year", F.col("year") + 1).groupBy(area_year).count()
-    paired = wages.withColumn("previous_local", year_before("wage_local", WAGE_SERIES))
-    return lookup(paired, matches, area_year).select(
+    # Releases are reduced first, so an area is left with one row per unit, sex and year.
+    wages = _local_wages(Inputs(spark, input_dir)).repartition("ref_area", "metric")
+    last_year_of_area = by_year(["ref_area", "metric"]).rangeBetween(-1, -1)
+    return wages.withColumn("previous_local", year_before("wage_local", WAGE_SERIES)).select(
         *WAGE_KEY_COLUMNS,
         "wage_local",
         "previous_local",
         percent_change("wage_local", "previous_local").alias("percentage_change"),
-        F.zeroifnull("count").alias("area_matches"),
+        F.count("*").over(last_year_of_area).alias("area_matches"),
     )
 
 

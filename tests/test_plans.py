@@ -14,7 +14,7 @@ from numeraire.plans.currencies import fx_by_currency
 from numeraire.plans.indicators import indicator_yoy
 from numeraire.plans.silver import country_panel
 from numeraire.plans.trends import gold_drawdown
-from numeraire.plans.wages import wage_usd
+from numeraire.plans.wages import wage_usd, wage_yoy_by_series
 from numeraire.sinks.snapshot import Buckets
 from numeraire.sources.tables import Inputs
 from tests.support import plan_of, settings
@@ -48,6 +48,10 @@ def test_releases_are_narrowed_and_reduced_before_they_are_shuffled(spark, small
     assert not re.findall("footnote|loaded_at", before_first_shuffle)
 
 
+def test_wages_are_read_once_to_be_paired_by_series_and_by_area(spark, small_dir):
+    assert plan_of(wage_yoy_by_series(spark, small_dir)).count("FileScan") == 1
+
+
 def test_windows_and_groups_over_a_series_share_one_shuffle(spark, small_dir):
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(gold_drawdown(spark, small_dir)))
     assert shuffle_keys
