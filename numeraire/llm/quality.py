@@ -121,7 +121,8 @@ def _traits() -> np.ndarray:
 
 
 def _shapes(letters: Ragged) -> np.ndarray:
-    traits, firsts = _traits().take(letters.values), letters.offsets[:-1]
+    # The vocabulary may end with the empty word, which starts behind the last letter.
+    traits, firsts = np.pad(_traits().take(letters.values), (0, 1)), letters.offsets[:-1]
     traits[firsts[traits[firsts] == LATER_CAPITAL]] = CAPITAL
     return np.bitwise_or.reduceat(traits, firsts)
 

@@ -16,7 +16,10 @@ GOLDEN_RATIO, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9,
 
 
 class Words(NamedTuple):
-    """``texts`` has a row per text, with the position in ``vocabulary`` of each of its words."""
+    """``texts`` has a row per text, with the position in ``vocabulary`` of each of its words.
+
+    The vocabulary may hold the empty string, which no text refers to.
+    """
 
     vocabulary: pa.Array
     texts: Ragged

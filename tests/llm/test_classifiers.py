@@ -4,13 +4,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from numeraire.frames import literal_rows
 from numeraire.llm.corpus import labelled_sample
 from numeraire.llm.gru import PADDING, BidirectionalGru
 from numeraire.llm.language import identify_languages, train_language_model
-from numeraire.llm.quality import SHARPNESS, QualityModel, score_quality, train_quality_model
+from numeraire.llm.quality import SHARPNESS, QualityModel, score_quality, term_frequencies, train_quality_model
 from numeraire.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.samples import ODD_ROWS, bag, prose, strings, with_clashes
 from tests.support import plan_of
@@ -51,7 +53,8 @@ def toxicity_model(spark):
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(prose(n, 40), "aa") for n in range(90)] + [(prose(n, 40, OTHER_SYLLABLES), "bb") for n in range(9)]
-    return train_language_model(examples(spark, [*rows, (None, "cc"), ("12", "cc"), ("x", None)], "lang string"), updates=60)
+    rows += [(None, "cc"), ("12", "cc"), ("x", None)]
+    return train_language_model(examples(spark, rows, "lang string"), updates=60)
 
 
 def test_a_sample_is_bounded_and_can_favour_rare_labels(spark):
@@ -109,11 +112,11 @@ def test_toxicity_of_odd_rows(odd_docs, no_docs, toxicity_model):
     assert not score_toxicity(no_docs, toxicity_model).collect()
 
 
-def test_batches_without_any_word_are_scored(quality_model, toxicity_model, language_model):
-    for texts in (strings([""]), strings([" ", ""]), strings(["?"])):
-        for scores in (quality_model.scores(texts), toxicity_model.scores(texts), *language_model.pool(texts)):
-            assert len(scores) == len(texts)
-            assert np.isfinite(scores).all()
+@given(texts=st.lists(st.text("aB é!\n", max_size=6) | st.text() | st.just("snorgle "), min_size=1, max_size=5))
+def test_a_text_is_judged_alike_in_any_batch(toxicity_model, language_model, texts):
+    for judge in (term_frequencies, toxicity_model.scores, lambda batch: language_model.pool(batch)[0]):
+        alone = np.concatenate([judge(strings([text])) for text in texts])
+        assert np.allclose(judge(strings(texts)), alone, atol=1e-5)
 
 
 def test_backpropagation_through_time_equals_finite_differences():
