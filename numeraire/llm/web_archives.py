@@ -84,8 +84,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
         while some := list(islice(rows, INDEX_ROWS_PER_BATCH)):
             yield list(zip(*some))
 
-    packages = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(path).select("path")
-    return map_batches(packages, entries, INDEX_SCHEMA)
+    packages = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(path)
+    return map_batches(packages.select(F.col("_metadata.file_path").alias("path")), entries, INDEX_SCHEMA)
 
 
 def read_records(index: DataFrame) -> DataFrame:
