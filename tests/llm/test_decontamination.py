@@ -16,9 +16,8 @@ ITEM = [f"q{n}" for n in range(20)]
 
 
 def benchmark(spark, rows):
-    return with_clashes(literal_rows(spark, rows, "id bigint, text string")).drop("item_id").withColumnRenamed(
-        "id", "item_id"
-    )
+    items = with_clashes(literal_rows(spark, rows, "id bigint, text string"))
+    return items.withColumn("item_id", items["id"])
 
 
 def tiles_by_trying_everything(item: list, text: list, min_length: int) -> list[tuple]:

@@ -25,7 +25,7 @@ def test_the_most_code_points_stay_and_then_the_smallest_id(spark, max_broadcast
 
 
 def test_the_filter_suspects_every_repeat_and_few_others_and_the_rest_are_not_shuffled(spark):
-    content = F.when(F.col("id") < 10_000, 0).when(F.col("id") < 11_000, F.floor(F.col("id") / 2)).otherwise(F.col("id"))
+    content = F.expr("CASE WHEN id < 10000 THEN 0 WHEN id < 11000 THEN id DIV 2 ELSE id END")
     rows = spark.range(30_000).withColumn("digest", sha256_bytes(content.cast("string")))
     unique, suspects = RepeatFilter(rows).split(rows)
     suspected = set(suspects.toArrow()["id"].to_pylist())

@@ -59,7 +59,8 @@ def test_byte_pair_digests_are_those_of_the_library(spark, small_dir, library_en
     found = queries.byte_pair_round_trip(spark, small_dir).toArrow().to_pandas()
     for row in table(small_dir, "documents").merge(found, how="left").itertuples():
         ids = library_encoding.encode_ordinary(row.text)
-        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
 
 
