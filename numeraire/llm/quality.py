@@ -29,6 +29,8 @@ ACCEPT_FROM = 0.7
 SMALL, CAPITAL, LATER_CAPITAL, DIGIT, PAUSE, EXCLAMATION, SYMBOL = (1 << bit for bit in range(7))
 WORD_TERMS, SHAPE_TERMS, LENGTH_TERMS, GAP_TERMS = 848, 128, 16, 16
 TERMS = WORD_TERMS + SHAPE_TERMS + LENGTH_TERMS + 2 * GAP_TERMS
+# Half of a gap's weight goes to the next longer one, so that repetition at similar distances looks similar.
+_GAP_BLUR = (np.eye(GAP_TERMS) + np.eye(GAP_TERMS)[[0, *range(2, GAP_TERMS), -1]]) / 2
 
 # Cosines between texts all lie near 1, so a vote weighs this power of its cosine.
 SHARPNESS = 32
@@ -99,15 +101,18 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
     vocabulary, words = split_words(texts)
     hashes = words.with_values(hash_strings(pc.utf8_lower(vocabulary)).take(words.values))
     letters, owners = code_points(vocabulary), words.owners()
+
+    def count(terms: np.ndarray, size: int) -> np.ndarray:
+        return np.bincount(owners * size + terms, None, len(texts) * size).reshape(-1, size)
+
     families = [
-        (WORD_TERMS, (hashes.values % WORD_TERMS).astype(np.int64)),
-        (SHAPE_TERMS, _shapes(letters).take(words.values)),
-        (LENGTH_TERMS, np.minimum(letters.lengths() // 2, LENGTH_TERMS - 1).take(words.values)),
-        (GAP_TERMS, _gaps(hashes.values, owners)),
-        (GAP_TERMS, _gaps(window_hashes(hashes, 2), owners)),
+        count((hashes.values % WORD_TERMS).astype(np.int64), WORD_TERMS),
+        count(_shapes(letters).take(words.values), SHAPE_TERMS),
+        count(np.minimum(letters.lengths() // 2, LENGTH_TERMS - 1).take(words.values), LENGTH_TERMS),
+        count(_gaps(hashes.values, owners), GAP_TERMS) @ _GAP_BLUR,
+        count(_gaps(window_hashes(hashes, 2), owners), GAP_TERMS) @ _GAP_BLUR,
     ]
-    counts = [np.bincount(owners * size + terms, None, len(texts) * size).reshape(-1, size) for size, terms in families]
-    return np.sqrt(np.hstack(counts) / np.maximum(words.lengths(), 1)[:, None], dtype=np.float32)
+    return np.sqrt(np.hstack(families) / np.maximum(words.lengths(), 1)[:, None], dtype=np.float32)
 
 
 @cache
