@@ -14,7 +14,7 @@ from numeraire.sinks.table import Table
 from numeraire.sinks.warehouse import Warehouse
 from numeraire.sources.tables import Inputs
 
-_SILVER_INPUTS = ("indicator_responses", "wage_responses", "country_bronze", "areas")
+SILVER_INPUTS = ("indicator_responses", "wage_responses", "country_bronze", "areas")
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Run:
     @classmethod
     def start(cls, inputs: Inputs, warehouse: Warehouse, year: int, conventions: Conventions) -> Run:
         """The inputs' version is noted before they are read, so that what lands during the run counts as new."""
-        version = inputs.fingerprint(*_SILVER_INPUTS)
+        version = inputs.fingerprint(*SILVER_INPUTS)
         stamp = {"run_year": year, "corrections": conventions.corrections, "input_version": version}
         return cls(inputs, warehouse, year, conventions, stamp)
 

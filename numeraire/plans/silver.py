@@ -26,7 +26,7 @@ from numeraire.operators.countries import extend_history
 from numeraire.operators.expectations import ALL_DATA_EXIST, INDICATOR_RULES, WAGE_RULE, Checked, Outcome
 from numeraire.operators.fx import last_reported_rates, preferred_rates
 from numeraire.operators.snapshots import metric_panel, pair_indicators, pair_wages, rated_wages
-from numeraire.plans.run import Run, exclusive_run
+from numeraire.plans.run import SILVER_INPUTS, Run, exclusive_run
 from numeraire.sinks.snapshot import Buckets
 from numeraire.sinks.table import Table
 from numeraire.sinks.warehouse import BRONZE, SILVER, Warehouse, write_all
@@ -38,6 +38,11 @@ from numeraire.sources.wages import wage_lines
 COUNTRY = "country"
 SUBJECTS = (*METRICS, COUNTRY)
 SILVER_SUFFIX = "_silver"
+_SOURCES = {
+    **dict.fromkeys(INDICATORS, ("indicator_responses",)),
+    **dict.fromkeys(WAGES, ("indicator_responses", "wage_responses", "areas")),
+    COUNTRY: SILVER_INPUTS,
+}
 
 EXPECTATION_LOG = "expectation_log"
 _LOG_SCHEMA = (
@@ -160,6 +165,9 @@ def write_expectation_log(run: Run) -> DataFrame:
 
 def write_silver(run: Run, subjects: Sequence[str]) -> None:
     """Replace the silver tables of some subjects. Each body is parsed once, for all tables that need it."""
+    # An input that lacks a column stops the task before any table is written.
+    for table in {table for subject in subjects for table in _SOURCES[subject]}:
+        run.inputs.read(table)
     with shared_scratch(run.spark).temporary_child("staging") as folder:
         parse = partial(_parsed_figures, run, subjects, folder)
         parsed = write_all(run.spark, {"wages": partial(parse, WAGES), "indicators": partial(parse, INDICATORS)})

@@ -35,7 +35,7 @@ def test_kept_and_quarantined_indicators_are_stored_apart_and_counted(spark, tmp
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     indicator_quarantine(spark, write_inputs(tmp_path, indicator_observations=releases), warehouse.root.uri)
 
-    kept = spark.read.parquet(str(warehouse.root / "silver/checked_indicators/outcome=kept"))
+    kept = spark.read.parquet(str(warehouse.table(SILVER, "checked_indicators").current.location / "outcome=kept"))
     assert rows_of(kept, "year") == [(2021,)]
     assert rows_of(warehouse.open(REPORTS, "checked_indicators").read(), "rule_name", "passed", "failed") == [
         ("latest_not_null", 3, 1),
