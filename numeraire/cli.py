@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
 from typing import Any
 
 from numeraire.domain import CORRECTIONS, Conventions
 from numeraire.errors import JobError
-from numeraire.jobs import GROUPS, JOBS, Job
+from numeraire.jobs import GROUPS, Job
 from numeraire.session import build_session
 from numeraire.sinks.jdbc import CREDENTIAL_VARIABLES, Database
 from numeraire.streaming.feed import Pace
@@ -19,13 +20,13 @@ from numeraire.streaming.feed import Pace
 log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job. The exit status is 1 if it stopped for a reason that its operator can put right."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, spark = JOBS[options.job], build_session(options.master, dict(options.conf))
+    job, spark = options.function, build_session(options.master, dict(options.conf))
     try:
         result = job(spark, options.input_dir, **_job_arguments(job, options))
     except JobError as error:
@@ -38,17 +39,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    groups: Mapping[str, Sequence[Job]] = GROUPS,
+    program: str = "numeraire",
+    description: str = "Restates countries' economic figures in gold.",
+) -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser(
-        prog="numeraire",
-        description="Restates countries' economic figures in gold.",
-        epilog=_job_list(),
-        formatter_class=as_written,
-    )
+    parser = argparse.ArgumentParser(program, None, description, _job_list(groups), formatter_class=as_written)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below; JOB --help says more")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
+    for job in chain.from_iterable(groups.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=as_written)
+        command.set_defaults(function=job)
         command.add_argument("--input", dest="input_dir", nargs="+", required=True, help="folders, or catalog:<db>")
         for parameter in _parameters(job):
             _add_option(command, parameter)
@@ -63,11 +64,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _job_list() -> str:
+def _job_list(groups: Mapping[str, Sequence[Job]]) -> str:
     def summary(job: Job) -> str:
         return f"  {job.__name__:<27}{inspect.getdoc(job).splitlines()[0]}"
 
-    return "\n\n".join("\n".join([f"{title}:", *map(summary, jobs)]) for title, jobs in GROUPS.items())
+    return "\n\n".join("\n".join([f"{title}:", *map(summary, jobs)]) for title, jobs in groups.items())
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
