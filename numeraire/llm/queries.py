@@ -124,3 +124,10 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
 def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+GROUPS = {
+    "Classifying": (quality_scores, document_languages, toxicity_scores),
+    "Cleaning": (exact_duplicate_groups, near_duplicate_groups, benchmark_contamination),
+    "Encoding and storing": (byte_pair_round_trip, token_file_round_trip, balanced_shards, archived_pages),
+}

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from numeraire import sql_twins
+from numeraire.cli import build_parser, main
 from numeraire.llm import queries
 from tests.support import assert_same
 
@@ -85,6 +86,8 @@ def test_forty_shards_are_nearly_equal(spark, sample_dir):
     assert sizes.max() < 1.01 * sizes.min()
 
 
-def test_every_page_is_read_back_from_the_archives(spark, small_dir):
-    found = {row.page_id: row.payload_bytes for row in queries.archived_pages(spark, small_dir).collect()}
+def test_pages_are_archived_and_read_back_from_the_command_line(spark, small_dir, tmp_path):
+    places = ["--input", small_dir, "--output", str(tmp_path / "archives"), "--result", str(tmp_path / "result")]
+    assert main(["archived_pages", *places], build_parser(queries.GROUPS)) == 0
+    found = {row.page_id: row.payload_bytes for row in pd.read_parquet(tmp_path / "result").itertuples()}
     assert found == {row.page_id: len(row.html.encode()) for row in table(small_dir, "pages").itertuples()}
