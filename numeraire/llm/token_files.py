@@ -1,8 +1,9 @@
 """Writes a corpus as Huffman-coded token ids in ``doc_id`` order, and reads it back.
 
-In DataFrames the ``ids`` of a document are binary: little-endian unsigned 32-bit integers, as a trainer
-loads them. A folder holds the files that :mod:`numeraire.llm.token_format` describes, all with one code made
-from the counts of the whole corpus, and a Parquet ``manifest`` that is committed once they are all complete.
+In DataFrames a document has ``n_tokens`` and binary ``ids``: little-endian unsigned integers, as a trainer
+loads them, of two bytes in all rows or of four. A folder holds the files that :mod:`numeraire.llm.token_format`
+describes, all with one code made from the counts of the whole corpus, and a Parquet ``manifest`` that is
+committed once they are all complete.
 """
 
 from __future__ import annotations
@@ -28,38 +29,41 @@ from numeraire.llm.token_format import TokenFile, write_token_file
 from numeraire.llm.words import split_words
 from numeraire.locations import Location, materialize, shared_scratch
 
-ID_TYPE = "<u4"
 MANIFEST_SCHEMA = "file string, n_tokens bigint"
 WORDS_PER_CALL = 256
 TOKENS_PER_READ = 2**20
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int, by_word: bool = False) -> DataFrame:
-    """Per row: ``doc_id`` and the ``ids`` that the tokenizers library gives, followed by ``end_id``.
+    """Per row: ``doc_id``, ``n_tokens`` and the ``ids`` that the tokenizers library gives, followed by ``end_id``.
 
-    A null or empty text gets only the end id. ``by_word`` encodes each distinct word once, which is several
-    times faster; set it only for a tokenizer that splits at white space and discards it.
+    An id takes two bytes if the vocabulary allows it. A null or empty text gets only the end id. ``by_word``
+    encodes each distinct word once, which is several times faster; set it only for a tokenizer that splits at
+    white space and discards it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    content = Path(tokenizer_file).read_text(encoding="utf-8")
+    id_type = "<u2" if max(end_id, *Tokenizer.from_str(content).get_vocab().values()) < 2**16 else "<u4"
+    definition = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(texts: pa.Array) -> Columns:
         ids = _encoder(definition.value, by_word)(texts)
-        ended = np.insert(ids.values.astype(ID_TYPE), ids.offsets[1:], end_id)
-        return [Ragged.of_lengths(ended, ids.lengths() + 1).to_binary()]
+        ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
+        return ids.lengths() + 1, Ragged.of_lengths(ended, ids.lengths() + 1).to_binary()
 
-    return map_texts(ids_and_texts(docs), encode, "ids binary")
+    return map_texts(ids_and_texts(docs), encode, "n_tokens bigint, ids binary")
 
 
-def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 2**24, max_code_bits: int = 18) -> None:
-    """Write rows of ``doc_id`` and ``ids`` to an unused folder, in files of about ``tokens_per_file``.
+def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 2**28, max_code_bits: int = 18) -> None:
+    """Write rows of ``doc_id``, ``n_tokens`` and ``ids`` to an unused folder.
 
-    Rows without an id come last, and rows with the same id in the order of a hash of their tokens; repeats
-    are all written. Null ``ids`` are none. No rows give a manifest without files.
+    There is a file per shuffle partition, or more to keep them to about ``tokens_per_file``, or fewer of a small
+    corpus. Rows without an id come last, and rows with the same id in the order of a hash of their tokens;
+    repeats are all written. Null ``ids`` are none. No rows give a manifest without files.
     """
     target = Location(tokens.sparkSession, folder)
     require_unused(target)
     target_uri = target.qualified()
-    rows = tokens.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    rows = tokens.select(F.col("doc_id").cast("bigint"), "n_tokens", F.coalesce("ids", F.lit(b"")).alias("ids"))
 
     with shared_scratch(tokens.sparkSession).temporary_child("tokens") as scratch:
         rows = materialize(rows, scratch, compression="zstd")
@@ -67,7 +71,7 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 2**
         lengths = code_lengths(counts, max_code_bits)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            documents = ((part["doc_id"], Ragged.from_binary(part["ids"], ID_TYPE)) for part in slices(batches, "ids"))
+            documents = ((part["doc_id"], _unpacked(part)) for part in slices(batches, "ids"))
             if first := next(documents, None):
                 name = task_file_name("tokens")
                 with create_file(f"{target_uri}/{name}") as stream:
@@ -75,12 +79,14 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 2**
                 yield [name], [written]
 
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("ids")]
-        ordered = rows.repartitionByRange(int(counts.sum()) // tokens_per_file + 1, *order).sortWithinPartitions(*order)
+        total, tasks = int(counts.sum()), int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        files = max(total // tokens_per_file + 1, min(tasks, total // TOKENS_PER_READ))
+        ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
         map_batches(ordered, write, MANIFEST_SCHEMA).write.parquet((target / "manifest").uri)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start``, the number of ids of all documents before it, ``n_tokens`` and ``ids``."""
+    """Per document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and four-byte ``ids``."""
     source = Location(spark, folder)
     source_uri = source.qualified()
 
@@ -99,17 +105,25 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(one_each, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def _unpacked(batch: pa.RecordBatch) -> Ragged:
+    sizes, counts = Ragged.from_binary(batch["ids"]).lengths(), batch["n_tokens"].fill_null(0).to_numpy()
+    for width in (2, 4):
+        if np.array_equal(sizes, width * counts):
+            return Ragged.from_binary(batch["ids"], f"<u{width}")
+    raise ValueError("The ids must take two bytes per token in all rows, or four.")
+
+
 def _token_counts(rows: DataFrame) -> np.ndarray:
     """How often each id occurs in all rows. At most one row per id of the vocabulary leaves a task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(0, np.int64)
         for batch in slices(batches, "ids"):
-            earlier, counts = counts, np.bincount(Ragged.from_binary(batch["ids"], ID_TYPE).values, None, len(counts))
+            earlier, counts = counts, np.bincount(_unpacked(batch).values, None, len(counts))
             counts[: len(earlier)] += earlier
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    totals = map_batches(rows.select("ids"), count, "id bigint, count bigint").groupBy("id").sum("count").toArrow()
+    totals = map_batches(rows.drop("doc_id"), count, "id bigint, count bigint").groupBy("id").sum("count").toArrow()
     ids, sums = (column.to_numpy() for column in totals.columns)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = sums

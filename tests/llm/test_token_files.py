@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from numeraire.frames import literal_rows
 from numeraire.llm.files import create_file
 from numeraire.llm.huffman import CanonicalCode, code_lengths
 from numeraire.llm.queries import WORD_TOKENIZER, tokenizer_file
@@ -18,15 +19,15 @@ from numeraire.llm.token_format import TokenFile, write_token_file
 from tests.llm.samples import ODD_ROWS, bag, documents
 
 
-def packed_ids(rows: list[tuple]) -> Counter:
+def packed_ids(rows: list[tuple], id_type: str) -> Counter:
     tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
     encodings = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
-    return Counter((row[0], np.array([*found.ids, 2], "<u4").tobytes()) for row, found in zip(rows, encodings))
+    return Counter((row[0], np.array([*found.ids, 2], id_type).tobytes()) for row, found in zip(rows, encodings))
 
 
 def file_of(batches: list[np.ndarray], max_bits: int = 12) -> bytes:
     stream, code = io.BytesIO(), CanonicalCode(code_lengths(np.bincount(np.concatenate(batches)), max_bits))
-    write_token_file(stream, code, [(pa.array([n]), Ragged.of_lengths(ids, [len(ids)])) for n, ids in enumerate(batches)])
+    write_token_file(stream, code, [(pa.array([0]), Ragged.of_lengths(ids, [len(ids)])) for ids in batches])
     return stream.getvalue()
 
 
@@ -88,7 +89,7 @@ def test_ids_are_those_that_the_library_gives_for_the_whole_text(spark, by_word)
     texts = ["a<|endoftext|>b <|startoftext|>", f"e{accent} {accent}e ΟΔΟΣ İx", f"x\xa0y\x85z\x1c w{wide_space}v\x0b."]
     rows = list(enumerate([*texts, "It's 'll 123,4 \x00", " ", "", "\xa0"]))
     tokens = tokenize(documents(spark, rows), tokenizer_file(WORD_TOKENIZER), 2, by_word)
-    assert bag(tokens, "doc_id", "ids") == packed_ids(rows)
+    assert bag(tokens, "doc_id", "ids") == packed_ids(rows, "<u2")
 
 
 def test_odd_rows_come_back_in_order_from_several_files(spark, odd_docs, tmp_path):
@@ -99,11 +100,18 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, odd_docs, tmp_pat
     found = read_token_files(spark, str(folder)).toArrow().sort_by("start").to_pydict()
     assert found["doc_id"] == [-8, 1, 2, 3, 4, 5, 6, 6, 7, None, None]
     assert found["start"] == [0, *accumulate(found["n_tokens"][:-1])]
-    assert Counter(zip(found["doc_id"], found["ids"])) == packed_ids(ODD_ROWS)
+    assert Counter(zip(found["doc_id"], found["ids"])) == packed_ids(ODD_ROWS, "<u4")
     with pytest.raises(FileExistsError):
         write_token_files(tokens, str(folder))
 
 
+def test_ids_of_four_bytes_and_null_ids_are_written(spark, tmp_path):
+    wide = np.array([70_000, 0, 70_000], "<u4").tobytes()
+    tokens = literal_rows(spark, [(2, None, None), (1, 3, wide)], "doc_id int, n_tokens bigint, ids binary")
+    write_token_files(tokens, str(tmp_path))
+    assert sorted(read_token_files(spark, str(tmp_path)).collect()) == [(1, 0, 3, wide), (2, 3, 0, b"")]
+
+
 def test_no_documents_give_no_files(spark, no_docs, tmp_path):
     write_token_files(tokenize(no_docs, tokenizer_file(WORD_TOKENIZER), 2), str(tmp_path))
     assert not read_token_files(spark, str(tmp_path)).collect()
