@@ -3,11 +3,14 @@
 1. Each text is sketched, and texts with equal shingle sets are represented by one of them.
 2. Representatives whose compressed registers agree in a whole band share a bucket.
 3. Each member of a bucket is compared with the bucket's leader. That joins most groups at linear cost.
-4. Buckets that still hold several components are cut into blocks. Tasks compare one block with one other
-   and return only the links that join components. The largest component is not compared with itself.
+4. While buckets are crowded with components, two remedies of linear cost are tried. Texts are set aside
+   that share too few shingles with all other components together to be linked to any, such as the pages of
+   one template. And random blocks are compared within themselves, which joins groups without a central text.
+5. What is left of each bucket is cut into blocks. Tasks compare one block with one other and return only the
+   links that join components. The largest component is not compared with itself.
 
 Every comparison first asks the collision-corrected estimate, and then confirms the link on the full sets.
-No bucket is capped. Work is quadratic only among texts that share a bucket and yet are not similar enough.
+No bucket is capped, and steps 3 and 4 only save work: step 5 finds every link that they leave.
 """
 
 from __future__ import annotations
@@ -29,8 +32,10 @@ from numeraire.llm.shingles import Similarity, registers_of, shingle_sets
 from numeraire.llm.tasks import Columns, map_batches, map_texts, slices
 from numeraire.locations import Location, materialize, shared_scratch
 
-# A block has about this many members, each counting once more for every so many shingles: about 8 MB.
-BLOCK_MEMBERS, SHINGLES_PER_MEMBER = 2000, 500
+# A block has about this many members, each counting once more for every so many shingles: about 4 MB.
+BLOCK_MEMBERS, SHINGLES_PER_MEMBER = 500, 1000
+# A bucket is crowded if it has more blocks than this outside its largest component.
+CROWDED_BLOCKS = 4
 
 
 def find_near_duplicates(
@@ -55,23 +60,50 @@ def _with_components(docs: DataFrame, shingle_words: int, threshold: float, bloc
     similarity, texts = Similarity.at_least(threshold), ids_and_texts(docs)
     sketches = materialize(_sketches(texts, shingle_words))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    representatives = materialize(sketches.where(linkable).groupBy("set_hash").agg(F.min("doc_id").alias("node")))
+    equal_sets = sketches.where(linkable).groupBy("set_hash", "n_shingles", "registers")
+    representatives = materialize(equal_sets.agg(F.min("doc_id").alias("node")))
 
     with shared_scratch(docs.sparkSession).temporary_child("near-duplicates") as scratch:
-        members = _bucket_members(sketches, representatives, similarity, scratch)
+        members = _bucket_members(representatives, similarity, scratch)
         candidates = materialize(_full_sets(texts, members, shingle_words, scratch), scratch)
-        links = materialize(_links_to_leaders(members, candidates, similarity), scratch)
-        members = relabel(members.withColumn("component", F.col("node")), "component", connected_components(links))
-        tiles = _tiles(members.where(F.col("node") != F.col("leader")).drop("leader"), block_members, scratch)
-        components = connected_components(links.union(_links_in_tiles(tiles, candidates, similarity)))
+        components = _components(members, candidates, similarity, block_members, scratch)
 
     rows = sketches.withColumn("set_hash", F.when(linkable, F.col("set_hash")))
-    rows = relabel(rows.join(representatives, "set_hash", "left"), "node", components)
+    rows = relabel(rows.join(representatives.select("set_hash", "node"), "set_hash", "left"), "node", components)
     component = F.coalesce("node", "doc_id")
     kept = F.col("doc_id").eqNullSafe(component).alias("kept")
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept, "text_hash")
 
 
+def _components(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_members: int, scratch: Location
+) -> DataFrame:
+    def with_components(rows: DataFrame, known_links: DataFrame) -> DataFrame:
+        labelled = relabel(rows.withColumn("component", F.col("node")), "component", connected_components(known_links))
+        return materialize(labelled, scratch)
+
+    links = _leader_links(members, candidates, similarity, scratch)
+    members = with_components(members.where(F.col("node") != F.col("leader")).drop("leader"), links)
+    plans = materialize(_block_plans(members, block_members), scratch)
+
+    for step in ("set aside", "mix", "set aside"):
+        crowded = plans.where(F.col("minor_blocks") > CROWDED_BLOCKS)
+        if crowded.isEmpty():
+            break
+        crowd = members.join(crowded, "bucket")
+        if step == "mix":
+            links = links.union(materialize(_links_in_tiles(_random_blocks(crowd), candidates, similarity), scratch))
+            members = with_components(members, links)
+        else:
+            crowd = crowd.join(_may_link_outside(crowd, candidates, similarity, scratch), "node", "left_semi")
+            others = members.join(crowded, "bucket", "left_anti")
+            members = materialize(others.union(crowd.select(others.columns)), scratch)
+        plans = materialize(_block_plans(members, block_members), scratch)
+
+    tiles = _block_pairs(members.join(plans, "bucket"))
+    return connected_components(links.union(_links_in_tiles(tiles, candidates, similarity)))
+
+
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     def describe(some: pa.Array) -> Columns:
         sets = shingle_sets(some, shingle_words)
@@ -85,9 +117,7 @@ def _packed_sketches(sets: Ragged) -> pa.BinaryArray:
     return Ragged.of_lengths(hyperminhash.sketch(sets).ravel(), np.full(len(sets), hyperminhash.BUCKETS)).to_binary()
 
 
-def _bucket_members(
-    sketches: DataFrame, representatives: DataFrame, similarity: Similarity, scratch: Location
-) -> DataFrame:
+def _bucket_members(representatives: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
     """``bucket``, ``node``, ``n_shingles`` and ``leader``, the smallest node, for buckets with several members.
 
     The low byte of a bucket is its band, and the rest a hash of that band's registers.
@@ -97,11 +127,10 @@ def _bucket_members(
         F.shiftleft(F.xxhash64(F.substring("registers", band * width + 1, width)), 8) + band
         for band in range(similarity.bands)
     ]
-    nodes = sketches.withColumnRenamed("doc_id", "node").join(representatives, ["node", "set_hash"], "left_semi")
-    banded = nodes.select(F.explode(F.array(*buckets)).alias("bucket"), "node", "n_shingles")
+    banded = representatives.select(F.explode(F.array(*buckets)).alias("bucket"), "node", "n_shingles")
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     shared = materialize(leaders.where(F.col("members") > 1).drop("members"), scratch)
-    return materialize(banded.join(broadcast_if_few(shared), "bucket").distinct(), scratch)
+    return materialize(banded.join(broadcast_if_few(shared), "bucket"), scratch)
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int, scratch: Location) -> DataFrame:
@@ -116,7 +145,7 @@ def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int, scratch
     return map_texts(wanted, describe, "size bigint, registers binary, shingles binary")
 
 
-def _links_to_leaders(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _leader_links(members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         for side in ("right", "left"):
             renamed = [F.col(name).alias(f"{side}_{name}") for name in columns]
@@ -135,34 +164,66 @@ def _links_to_leaders(members: DataFrame, candidates: DataFrame, similarity: Sim
             yield batch.select(["left", "right"]).filter(similarity.confirms(*sets)).columns
 
     pairs = members.where(F.col("node") != F.col("leader")).select("leader", "node").toDF("left", "right").distinct()
-    pairs = map_batches(with_both(pairs, "size", "registers"), likely, pairs.schema)
-    return map_batches(with_both(pairs, "shingles"), confirmed, pairs.schema)
+    pairs = materialize(map_batches(with_both(pairs, "size", "registers"), likely, pairs.schema), scratch)
+    return materialize(map_batches(with_both(pairs, "shingles"), confirmed, pairs.schema), scratch)
 
 
-def _tiles(members: DataFrame, block_members: int, scratch: Location) -> DataFrame:
-    """For buckets with several components: each member's ``block``, once for every pair of blocks that it is in.
+def _block_plans(members: DataFrame, block_members: int) -> DataFrame:
+    """Per bucket with several components: the ``major`` one, its ``major_blocks``, and the others' ``minor_blocks``.
 
-    The blocks of the largest component come last, and are paired only with those before them.
+    A bucket that fits into one block has no major component.
     """
-    members = materialize(members, scratch)
-    weight = F.sum(1 + F.floor(F.col("n_shingles") / SHINGLES_PER_MEMBER))
-    plans = (
+    weight, total, largest = 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_MEMBER), F.col("total"), F.col("largest")
+    return (
         members.groupBy("bucket", "component")
-        .agg(weight.alias("weight"))
+        .agg(F.sum(weight).alias("weight"))
         .groupBy("bucket")
         .agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("largest"))
-        .where(F.col("total") > F.col("largest.weight"))
+        .where(total > largest["weight"])
+        .select(
+            "bucket",
+            F.when(total > block_members, largest["component"]).alias("major"),
+            F.when(total > block_members, F.ceil(largest["weight"] / block_members)).otherwise(0).alias("major_blocks"),
+            F.ceil((total - largest["weight"]) / block_members).alias("minor_blocks"),
+        )
     )
-    fits = F.col("total") <= block_members
-    minor_blocks = F.ceil((F.col("total") - F.col("largest.weight")) / block_members)
-    major_blocks = F.when(fits, 0).otherwise(F.ceil(F.col("largest.weight") / block_members))
-    is_major, lot = ~fits & (F.col("component") == F.col("largest.component")), F.xxhash64("node")
+
+
+def _random_blocks(planned: DataFrame) -> DataFrame:
+    """Tiles of a single block, in which all components are mixed."""
+    block = F.pmod(F.xxhash64("bucket", "node"), F.col("minor_blocks") + F.col("major_blocks"))
+    return planned.select("bucket", "node", "component", *map(block.alias, ("block", "low", "high")))
+
+
+def _block_pairs(planned: DataFrame) -> DataFrame:
+    """Each member once for every tile, a ``low`` and a ``high`` block, that its own ``block`` is in.
+
+    The blocks of the major component come last, and are paired only with those before them.
+    """
+    minor_blocks, major_blocks = F.col("minor_blocks"), F.col("major_blocks")
+    is_major, lot = F.col("component") == F.col("major"), F.xxhash64("node")
     block = F.when(is_major, minor_blocks + F.pmod(lot, major_blocks)).otherwise(F.pmod(lot, minor_blocks))
     partners = F.sequence(F.lit(0), minor_blocks + F.when(is_major, 0).otherwise(major_blocks) - 1)
+    paired = planned.select("bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner"))
+    return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
+
+def _may_link_outside(crowd: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
+    """The nodes with enough shingles that also occur in another component of the crowd to reach the threshold."""
+
+    def one_row_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "shingles"):
+            sets = Ragged.from_binary(batch["shingles"], np.int64)
+            yield *batch.drop_columns("shingles").take(sets.owners()).columns, sets.values
+
+    texts = crowd.select("node", "component").distinct().join(candidates.drop("registers"), "node")
+    shingles = map_batches(texts, one_row_each, "node bigint, component bigint, size bigint, shingle bigint")
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
     return (
-        members.join(materialize(plans, scratch), "bucket")
-        .select("bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        shingles.join(materialize(spread.where("is_shared"), scratch), "shingle", "left_semi")
+        .groupBy("node", "size")
+        .count()
+        .where(similarity.holds(F.col("count"), F.col("size"), F.col("count")))
     )
 
 

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from numeraire.frames import literal_rows
-from numeraire.llm import hyperminhash
+from numeraire.llm import hyperminhash, near_duplicates
 from numeraire.llm.components import connected_components
 from numeraire.llm.near_duplicates import find_near_duplicates
 from numeraire.llm.ragged import Ragged
@@ -107,6 +107,23 @@ def test_groups_are_those_of_comparing_all_pairs(spark, block_members):
     assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == Counter(expected)
 
 
+def test_a_crowd_of_template_pages_and_of_copies_without_a_centre_is_not_compared_in_pairs(spark, monkeypatch):
+    pages = [f"{prose(0, 100)} {prose(seed, 22)}" for seed in range(1, 1200)]
+    copies = [edited(prose(-5000, 200), seed, 3) for seed in range(1200)]
+    block_pairs, paired_rows = near_duplicates._block_pairs, []
+
+    def counting(planned):
+        paired_rows.append(block_pairs(planned).count())
+        return block_pairs(planned)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", counting)
+    docs = documents(spark, enumerate([*pages, f"{pages[500]} more", *copies]))
+    found = dict(find_near_duplicates(docs, 3, 0.85, block_members=25).select("doc_id", "component_id").collect())
+    assert [found[doc_id] for doc_id in range(1200)] == [*range(1199), 500]
+    assert {found[doc_id] for doc_id in range(1200, 2400)} == {1200}
+    assert paired_rows[0] < 10 * len(found)
+
+
 def test_odd_rows(spark, odd_docs):
     more = [(9, f"{LONG_TEXT} and more"), (10, LONG_TEXT[:1_000_000]), (11, prose(7, 99)), (11, prose(7, 100))]
     groups = find_near_duplicates(odd_docs.unionByName(documents(spark, more), allowMissingColumns=True))
