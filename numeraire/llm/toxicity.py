@@ -37,8 +37,10 @@ NEUTRAL_WORDS = 30
 # Means are taken per hundred words, which keeps the weights near 1.
 PER_WORDS = 100
 LEARNING_RATE, WEIGHT_DECAY = 0.05, 0.01
-# The likelihood-ratio statistic that chance exceeds once in a hundred times.
+# The likelihood-ratio statistic that chance exceeds about once in a hundred times.
 MIN_EVIDENCE = 6.63
+# A text gives evidence for an n-gram up to this many times: abuse recurs within a text, chance words rarely do.
+TRIALS_PER_TEXT = 2
 
 
 class Bags(NamedTuple):
@@ -133,28 +135,29 @@ def bags_of(texts: pa.Array, known: pd.Index) -> Bags:
 
 
 def _telling_grams(sample: DataFrame, max_grams: int) -> pa.Table:
-    """The n-grams with the most ``evidence`` of being toxic, and the toxic share of their texts, ``precision``."""
+    """The n-grams with the most ``evidence`` of being toxic, and the toxic share of their uses, ``precision``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
             vocabulary, words = plain_words(batch["text"])
             grams = word_grams(vocabulary)
             numbers, hashes = pd.factorize(grams.values)
-            held, _ = _tally(words.expand(grams.with_values(numbers)))
-            in_toxic = held.values[batch["label"].to_numpy(zero_copy_only=False)[held.owners()]]
-            yield hashes.view(np.int64), *(np.bincount(some, None, len(hashes)) for some in (held.values, in_toxic))
+            held, counts = _tally(words.expand(grams.with_values(numbers)))
+            uses = np.minimum(counts, TRIALS_PER_TEXT)
+            toxic_uses = uses * batch["label"].to_numpy(zero_copy_only=False)[held.owners()]
+            yield hashes.view(np.int64), *(np.bincount(held.values, some, len(hashes)) for some in (uses, toxic_uses))
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
-    all_texts, all_toxic = map(F.lit, sample.agg(F.count("*"), F.count_if("label")).first())
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
+    trials, toxic_trials = (F.lit(n * TRIALS_PER_TEXT) for n in sample.agg(F.count("*"), F.count_if("label")).first())
+    uses, toxic = F.sum("uses"), F.sum("toxic_uses")
+    apart = log_likelihood(toxic, uses) + log_likelihood(toxic_trials - toxic, trials - uses)
     return (
-        map_batches(sample, count, "gram bigint, texts int, toxic int")
+        map_batches(sample, count, "gram bigint, uses int, toxic_uses int")
         .groupBy("gram")
-        .agg((2 * (apart - log_likelihood(all_toxic, all_texts))).alias("evidence"), (toxic / texts).alias("precision"))
-        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("precision") * all_texts > all_toxic))
+        .agg((2 * (apart - log_likelihood(toxic_trials, trials))).alias("evidence"), (toxic / uses).alias("precision"))
+        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("precision") * trials > toxic_trials))
         .orderBy(F.desc("evidence"), "gram")
         .limit(max_grams)
         .toArrow()
