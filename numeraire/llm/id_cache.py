@@ -35,8 +35,7 @@ class IdCache:
 
         old, new = self._ids.take(entries[known]), self._encode(strings.filter(~known))
         self._store(slots[~known], keys[~known], new)
-        both = Ragged(np.append(old.values, new.values), np.append(old.offsets, new.offsets[1:] + len(old.values)))
-        return both.take(np.where(known, known.cumsum(), len(old) + (~known).cumsum()) - 1)
+        return Ragged.interleave(known, old, new)
 
     def _store(self, slots: np.ndarray, keys: np.ndarray, ids: Ragged) -> None:
         first, last, start = self._used, self._used + len(ids), self._ids.offsets[self._used]

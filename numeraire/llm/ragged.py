@@ -33,6 +33,12 @@ class Ragged:
         """A null list becomes an empty row."""
         return cls.of_lengths(array.flatten().to_numpy(), array.value_lengths().fill_null(0).to_numpy())
 
+    @classmethod
+    def interleave(cls, from_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
+        """The next row of ``first`` wherever ``from_first`` is true, and of ``second`` elsewhere."""
+        both = cls.of_lengths(np.append(first.values, second.values), np.append(first.lengths(), second.lengths()))
+        return both.take(np.where(from_first, from_first.cumsum(), len(first) + (~from_first).cumsum()) - 1)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

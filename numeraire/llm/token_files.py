@@ -8,8 +8,7 @@ committed once they are all complete.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -22,15 +21,13 @@ from tokenizers import Tokenizer
 from numeraire.llm.corpus import ids_and_texts
 from numeraire.llm.files import create_file, open_file, require_unused, task_file_name
 from numeraire.llm.huffman import CanonicalCode, code_lengths
-from numeraire.llm.id_cache import IdCache
+from numeraire.llm.library_encoder import encoder
 from numeraire.llm.ragged import Ragged, runs_within
 from numeraire.llm.tasks import Columns, map_batches, map_texts, slices
 from numeraire.llm.token_format import TokenFile, write_token_file
-from numeraire.llm.words import split_words
 from numeraire.locations import Location, materialize, shared_scratch
 
 MANIFEST_SCHEMA = "file string, n_tokens bigint"
-WORDS_PER_CALL = 256
 TOKENS_PER_READ = 2**20
 
 
@@ -38,15 +35,15 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int, by_word:
     """Per row: ``doc_id``, ``n_tokens`` and the ``ids`` that the tokenizers library gives, followed by ``end_id``.
 
     An id takes two bytes if the vocabulary allows it. A null or empty text gets only the end id. ``by_word``
-    encodes each distinct word once, which is several times faster; set it only for a tokenizer that splits at
-    white space and discards it.
+    encodes each distinct word once, which is several times faster; it suits the tokenizers that
+    :func:`numeraire.llm.library_encoder.encoder` describes.
     """
     content = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(content).get_vocab().values()) < 2**16 else "<u4"
     definition = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(texts: pa.Array) -> Columns:
-        ids = _encoder(definition.value, by_word)(texts)
+        ids = encoder(definition.value, by_word)(texts)
         ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
         return ids.lengths() + 1, Ragged.of_lengths(ended, ids.lengths() + 1).to_binary()
 
@@ -128,31 +125,3 @@ def _token_counts(rows: DataFrame) -> np.ndarray:
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = sums
     return counts
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Ragged]:
-    """One per Python worker, so that its cache serves all of the worker's tasks."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not by_word:
-        return partial(_encode_each, tokenizer)
-    word_ids = IdCache(partial(_encode_each, tokenizer))
-
-    def encode(texts: pa.Array) -> Ragged:
-        words = split_words(texts)
-        return words.texts.expand(word_ids(words.vocabulary))
-
-    return encode
-
-
-def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> Ragged:
-    """The library treats each part of a pre-split input as a text of its own, and says which part an id is from."""
-    ids, lengths, strings = [], [], strings.to_numpy(zero_copy_only=False).tolist()
-    for start in range(0, len(strings), WORDS_PER_CALL):
-        parts = strings[start : start + WORDS_PER_CALL]
-        encoding = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        lengths += np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(parts)).tolist()
-    return Ragged.of_lengths(np.array(ids, np.int32), np.array(lengths, np.int64))

@@ -5,18 +5,19 @@ from itertools import accumulate, combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from numeraire.frames import literal_rows
 from numeraire.llm.files import create_file
 from numeraire.llm.huffman import CanonicalCode, code_lengths
+from numeraire.llm.library_encoder import encoder
 from numeraire.llm.queries import WORD_TOKENIZER, tokenizer_file
 from numeraire.llm.ragged import Ragged
 from numeraire.llm.token_files import read_token_files, tokenize, write_token_files
 from numeraire.llm.token_format import TokenFile, write_token_file
-from tests.llm.samples import ODD_ROWS, bag, documents
+from tests.llm.samples import ODD_ROWS, bag, documents, strings
 
 
 def packed_ids(rows: list[tuple], id_type: str) -> Counter:
@@ -92,6 +93,25 @@ def test_ids_are_those_that_the_library_gives_for_the_whole_text(spark, by_word)
     assert bag(tokens, "doc_id", "ids") == packed_ids(rows, "<u2")
 
 
+def test_encoding_by_word_equals_encoding_whole_on_random_texts():
+    definition = tokenizer_file(WORD_TOKENIZER).read_text(encoding="utf-8")
+    by_word, tokenizer = encoder(definition, True), Tokenizer.from_str(definition)
+    pieces = [*"asZ@[.,.,'!7éΣ \n\x0b\x1c\xa0", chr(0x301), "ll", "word", "<|endoftext|>"]
+
+    @settings(max_examples=500)
+    @given(st.lists(st.lists(st.sampled_from(pieces)).map("".join), max_size=4))
+    def check(texts):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert by_word(strings(texts)).to_lists().to_pylist() == expected
+
+    check()
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        encoder(tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"), True)
+
+
 def test_odd_rows_come_back_in_order_from_several_files(spark, odd_docs, tmp_path):
     folder = tmp_path / "with space"
     tokens = tokenize(odd_docs, tokenizer_file(WORD_TOKENIZER), 2, by_word=True)
