@@ -23,8 +23,11 @@ BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 END_ID = 2
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet((Location(spark, input_dir) / f"{table}.parquet").uri)
+def read_table(spark: SparkSession, input_dir: str | list[str], table: str) -> DataFrame:
+    """From a folder, or from the first of several that has the table."""
+    folders = input_dir if isinstance(input_dir, list) else [input_dir]
+    *earlier, last = (Location(spark, folder) / f"{table}.parquet" for folder in folders)
+    return spark.read.parquet(next(filter(Location.exists, earlier), last).uri)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
