@@ -33,7 +33,7 @@ from numeraire.llm.tasks import Columns, map_batches, map_texts, slices
 from numeraire.locations import Location, materialize, shared_scratch
 
 # A block has about this many members, each counting once more for every so many shingles: about 4 MB.
-BLOCK_MEMBERS, SHINGLES_PER_MEMBER = 500, 1000
+BLOCK_MEMBERS, SHINGLES_PER_MEMBER = 1000, 500
 # A bucket is crowded if it has more blocks than this outside its largest component.
 CROWDED_BLOCKS = 4
 
