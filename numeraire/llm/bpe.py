@@ -23,6 +23,7 @@ from numeraire.llm.tasks import SLICE_BYTES, Columns, map_batches, map_texts
 
 # Pieces of up to this many bytes are merged side by side in matrices, longer ones alone with a heap.
 MATRIX_WIDTH = 48
+CACHED_PIECES = 2**19
 NO_TOKEN = np.iinfo(np.int32).max
 
 
@@ -78,7 +79,7 @@ class BytePairCodec:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pairs, self._merged = pd.Index(list(merges)), np.array([*merges.values(), NO_TOKEN], np.int32)
-        self._piece_ids = IdCache(self._merge_pieces)
+        self._piece_ids = IdCache(self._merge_pieces, CACHED_PIECES)
 
     def encode(self, texts: pa.Array) -> Ragged:
         pieces, text_offsets = split_pieces(texts)
