@@ -122,6 +122,16 @@ def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, place, frame,
         assert rows_of(found) == [("a", 1, 2), ("c", 1, 1)]
 
 
+@pytest.mark.parametrize("key", ["(id - 4000) * 1000000000000000", "date_add('1960-01-01', int(id))", "id || \"é'\""])
+def test_more_keys_than_ranges_all_find_their_rows(spark, place, key):
+    rows = spark.range(8000).withColumn("key", F.expr(key))
+    table = KeyedTable(place, ["key"], sort=True)
+    table.upsert(rows)
+    for step in (7, 16):
+        found = table.read_matching(rows.where(F.col("id") % step == 0).select("key"))
+        assert rows_of(found, "id") == [(number,) for number in range(0, 8000, step)]
+
+
 @pytest.mark.parametrize("large_from", [0, keyed.LARGE_LOAD_BYTES])
 def test_an_interrupted_upsert_leaves_the_old_rows(place, frame, monkeypatch, large_from):
     monkeypatch.setattr(keyed, "LARGE_LOAD_BYTES", large_from)
