@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from numeraire.llm.bloom import BloomFilter
 from numeraire.locations import materialize
 
-# Rows of two or three numbers; some hundred megabytes as a hash table.
-MAX_BROADCAST_ROWS = 4_000_000
+# Rows of two or three numbers; about a hundred megabytes as a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -24,19 +25,31 @@ def sha256_bytes(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it is small. Otherwise a join with it shuffles."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def join_stored(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner or semi join with a stored table of narrow rows, in which rows without a partner stay where they are.
+
+    A small table is broadcast. Of a larger one a Bloom filter is, and only its suspects are shuffled.
+    """
+    if stored.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(stored), key, how)
+    _, suspects = BloomFilter.of_keys(stored, key).split(rows, rows[key])
+    return suspects.join(stored, key, how)
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without_rows(docs: DataFrame, unwanted: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``docs`` less the rows that ``unwanted`` names by ``doc_id`` and ``text_hash``, the xxhash64 of the text.
 
-    The hash tells apart rows that share an id or have none.
+    The hash tells apart rows that share an id or have none. If the names are too many to broadcast, a Bloom
+    filter of their ids lets most of the other documents pass without a shuffle.
     """
-    keys = broadcast_if_few(materialize(unwanted.select("doc_id", "text_hash")))
-    same_text = F.xxhash64(whole_text(docs["text"])) == keys["text_hash"]
-    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & same_text, "left_anti")
+    keys, doc_id = materialize(unwanted.select("doc_id", "text_hash")), docs["doc_id"].cast("bigint")
+    same_row = doc_id.eqNullSafe(keys["doc_id"]) & (F.xxhash64(whole_text(docs["text"])) == keys["text_hash"])
+    if keys.count() <= max_broadcast_rows:
+        return docs.join(F.broadcast(keys), same_row, "left_anti")
+    others, suspects = BloomFilter.of_keys(keys, "doc_id").split(docs, doc_id)
+    return others.union(suspects.join(keys, same_row, "left_anti"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, balanced: bool = False) -> DataFrame:

@@ -3,6 +3,9 @@
 The first pass counts how many rows set each bit of a blocked Bloom filter, and keeps the bits that were
 set twice. The second pass probes those: a row with a bit that no other row set is certainly unique and
 passes straight through. Only the others, the copies and about 1% of the rest, are shuffled by their SHA-256.
+
+The filter is broadcast and never exceeds ``max_filter_bytes``. The default suits about a billion documents;
+with many more, a growing share of the unique rows is shuffled too, but no row more than the copies are.
 """
 
 from __future__ import annotations
@@ -13,27 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numeraire.frames import with_column_once
-from numeraire.llm.corpus import MAX_BROADCAST_ROWS, broadcast_if_few, ids_and_texts, sha256_bytes, whole_text
+from numeraire.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from numeraire.llm.corpus import ids_and_texts, sha256_bytes, whole_text
 from numeraire.locations import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# A digest sets one bit in each sector of one 64-bit word, so a probe is a single lookup.
-SECTORS, SECTOR_BITS = 3, 21
-ROWS_PER_WORD = 4
-
 
-def find_exact_duplicates(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` without white space.
 
     Of equal texts the one with the most code points stays, then the smallest id; a null id comes last.
     Null, empty and blank texts are all equal. Repeats of a row count in ``group_size`` and get its result.
-    A filter of more than ``max_broadcast_words`` words stays distributed, and digests travel to it.
     """
     digests = materialize(
         ids_and_texts(docs).select("doc_id", F.length("text").alias("length"), _digest(F.col("text")).alias("digest"))
     )
-    unique, suspects = RepeatFilter(digests, max_broadcast_words).split(digests)
+    unique, suspects = BloomFilter.of_repeats(digests, "digest", max_filter_bytes).split(digests, F.col("digest"))
     # Stored, so that adaptive execution can split a very large group in the join.
     groups = materialize(
         suspects.groupBy("digest").agg(
@@ -51,48 +50,17 @@ def find_exact_duplicates(docs: DataFrame, max_broadcast_words: int = MAX_BROADC
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that :func:`find_exact_duplicates` keeps, with all their columns. A repeated row stays once."""
     text = whole_text("row.text")
     rows = with_column_once(docs.select(F.struct("*").alias("row")), "digest", _digest(text))
-    unique, suspects = RepeatFilter(materialize(rows.select("digest")), max_broadcast_words).split(rows)
+    repeats = BloomFilter.of_repeats(materialize(rows.select("digest")), "digest", max_filter_bytes)
+    unique, suspects = repeats.split(rows, F.col("digest"))
     precedence = F.struct(_precedence(F.length(text), F.col("row.doc_id")), F.xxhash64(F.to_json("row")))
     winners = suspects.groupBy("digest").agg(F.min_by("row", precedence).alias("row"))
     return unique.select("row").union(winners.select("row")).select("row.*")
 
 
-class RepeatFilter:
-    """The bits of a Bloom filter that at least two rows of ``digests`` set, as a table of its non-empty words."""
-
-    def __init__(self, digests: DataFrame, max_broadcast_words: int = MAX_BROADCAST_ROWS):
-        self._word = F.pmod(F.xxhash64("digest"), F.lit(digests.count() // ROWS_PER_WORD + 1))
-        self._bits = [
-            F.pmod(F.xxhash64("digest", F.lit(sector)), F.lit(SECTOR_BITS)).cast("int") + sector * SECTOR_BITS
-            for sector in range(SECTORS)
-        ]
-        words = (
-            digests.select(self._word.alias("word"), F.explode(F.array(*self._bits)).alias("bit"))
-            .groupBy("word", "bit")
-            .count()
-            .where(F.col("count") > 1)
-            .groupBy("word")
-            .agg(F.bit_or(_mask(F.col("bit"))).alias("set_twice"))
-            .where(F.bit_count("set_twice") >= SECTORS)
-        )
-        self._words = broadcast_if_few(materialize(words), max_broadcast_words)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose ``digest`` is certainly unique, and those whose digest may be repeated."""
-        mask = sum(map(_mask, self._bits))
-        suspect = F.col("set_twice").bitwiseAND(mask).eqNullSafe(mask)
-        probed = rows.withColumn("word", self._word).join(self._words, "word", "left")
-        return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
-
-
-def _mask(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-
-
 def _digest(text: Column) -> Column:
     # Replacing single bytes is several times faster than a regular expression.
     return sha256_bytes(reduce(lambda rest, blank: F.replace(rest, F.lit(blank)), WHITE_SPACE, text))

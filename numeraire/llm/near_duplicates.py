@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from numeraire.llm import hyperminhash
 from numeraire.llm.components import connected_components, relabel
-from numeraire.llm.corpus import broadcast_if_few, ids_and_texts, without_rows
+from numeraire.llm.corpus import ids_and_texts, join_stored, without_rows
 from numeraire.llm.ragged import Ragged
 from numeraire.llm.shingles import Similarity, registers_of, shingle_sets
 from numeraire.llm.tasks import Columns, map_batches, map_texts, slices
@@ -130,7 +130,7 @@ def _bucket_members(representatives: DataFrame, similarity: Similarity, scratch:
     banded = representatives.select(F.explode(F.array(*buckets)).alias("bucket"), "node", "n_shingles")
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     shared = materialize(leaders.where(F.col("members") > 1).drop("members"), scratch)
-    return materialize(banded.join(broadcast_if_few(shared), "bucket"), scratch)
+    return materialize(join_stored(banded, shared, "bucket"), scratch)
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int, scratch: Location) -> DataFrame:
@@ -140,8 +140,8 @@ def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int, scratch
         sets = shingle_sets(some, shingle_words)
         return sets.lengths(), _packed_sketches(sets), sets.to_binary()
 
-    nodes = broadcast_if_few(materialize(members.select("node").distinct(), scratch))
-    wanted = texts.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi").distinct()
+    nodes = materialize(members.select("node").distinct(), scratch)
+    wanted = join_stored(texts.withColumnRenamed("doc_id", "node"), nodes, "node", "left_semi").distinct()
     return map_texts(wanted, describe, "size bigint, registers binary, shingles binary")
 
 

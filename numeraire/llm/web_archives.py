@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from numeraire.frames import with_column_once
 from numeraire.llm import warc_records, zip_directory
+from numeraire.llm.bloom import BloomFilter
 from numeraire.llm.corpus import sha256_bytes, whole_text
 from numeraire.llm.files import create_file, open_file, require_unused, task_file_name
 from numeraire.llm.tasks import Columns, map_batches, slices
@@ -66,9 +68,9 @@ def write_packages(pages: DataFrame, folder: str, date: str = UNKNOWN_DATE) -> N
     rows = pages.select(
         F.struct(F.col("page_id").cast("bigint").alias("page_id"), F.make_valid_utf8("url").alias("url")).alias("page"),
         whole_text("html").cast("binary").alias("payload"),
-    ).withColumn("content", sha256_bytes("payload"))
+    )
     with shared_scratch(spark).temporary_child("archiving") as scratch:
-        rows = rows.join(_originals(rows, scratch), "content", "left").drop("content")
+        rows = _with_originals(with_column_once(rows, "content", sha256_bytes("payload")), scratch).drop("content")
         map_batches(rows, write, "package string").write.format("noop").mode("append").save()
     (target / "_SUCCESS").write_text("")
 
@@ -125,12 +127,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return sized.where(~revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _originals(rows: DataFrame, scratch: Location) -> DataFrame:
-    """The page that holds each repeated payload. While these are few, no payload is shuffled to meet them."""
+def _with_originals(rows: DataFrame, scratch: Location) -> DataFrame:
+    """Add the ``original`` page of each repeated payload.
+
+    While these are few, no payload is shuffled to meet them; otherwise only those that may be repeated.
+    """
     groups = rows.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("pages"))
     originals = materialize(groups.where(F.col("pages") > 1).drop("pages"), scratch)
     [size] = originals.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(originals) if (size or 0) <= MAX_BROADCAST_BYTES else originals
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(originals), "content", "left")
+    unique, suspects = BloomFilter.of_keys(originals, "content").split(rows, rows["content"])
+    return unique.unionByName(suspects.join(originals, "content", "left"), allowMissingColumns=True)
 
 
 def _write_package(stream: pa.NativeFile, rows: Iterable[dict], date: str) -> None:

@@ -3,36 +3,29 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from numeraire.llm.corpus import sha256_bytes
-from numeraire.llm.exact_duplicates import RepeatFilter, drop_exact_duplicates, find_exact_duplicates
+from numeraire.llm.bloom import MAX_FILTER_BYTES
+from numeraire.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
 from tests.llm.samples import ODD_ROWS, bag, documents
 from tests.support import plan_of, rows_of, settings
 
 
-@pytest.mark.parametrize("max_broadcast_words", [1000, 0])
-def test_the_most_code_points_stay_and_then_the_smallest_id(spark, max_broadcast_words):
+@pytest.mark.parametrize("max_filter_bytes", [MAX_FILTER_BYTES, 8])
+def test_the_most_code_points_stay_and_then_the_smallest_id(spark, max_filter_bytes):
     docs = documents(spark, [(1, "aé"), (3, "a\x0bé"), (2, "aé\r"), (4, "a\xa0é"), (5, "Aé")])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        groups = find_exact_duplicates(docs, max_broadcast_words)
+        groups = find_exact_duplicates(docs, max_filter_bytes)
         found = rows_of(groups)
     expected = [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True), (5, 5, 1, True)]
     assert [row[:4] for row in found] == expected
     assert found[2][4] == hashlib.sha256("aé".encode()).hexdigest()
-    assert ("Broadcast" in plan_of(groups)) == bool(max_broadcast_words)
+    assert "Broadcast" in plan_of(groups)
     assert not re.findall("Python|Arrow|Pandas|RDD", plan_of(groups))
 
 
-def test_the_filter_suspects_every_repeat_and_few_others_and_the_rest_are_not_shuffled(spark):
-    content = F.expr("CASE WHEN id < 10000 THEN 0 WHEN id < 11000 THEN id DIV 2 ELSE id END")
-    rows = spark.range(30_000).withColumn("digest", sha256_bytes(content.cast("string")))
-    unique, suspects = RepeatFilter(rows).split(rows)
-    suspected = set(suspects.toArrow()["id"].to_pylist())
-    assert suspected >= set(range(11_000))
-    assert len(suspected) < 11_000 + 0.02 * 19_000
-    assert unique.toArrow().num_rows == 30_000 - len(suspected)
-    assert "hashpartitioning" not in plan_of(unique)
+def test_a_full_filter_drops_the_same_rows(spark):
+    docs = documents(spark, [(n, f"text {n % 700}") for n in range(1000)])
+    assert bag(drop_exact_duplicates(docs, max_filter_bytes=8), "doc_id") == Counter((n,) for n in range(700))
 
 
 def test_odd_rows(odd_docs):

@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from numeraire.frames import literal_rows
+from numeraire.llm import web_archives
 from numeraire.llm.warc_records import Capture, build_record, index_line, parse_record, sha1_base32
 from numeraire.llm.web_archives import read_index, read_records, resolve_revisits, write_packages
 from numeraire.llm.zip_directory import DamagedArchive, data_offset, member_chunks, read_directory
@@ -130,3 +131,11 @@ def test_a_package_of_another_writer_with_several_archives_and_compressed_indexe
 def test_no_pages_give_no_records(spark, tmp_path):
     write_packages(pages(spark, []), str(tmp_path / "none"))
     assert not resolve_revisits(read_records(read_index(spark, str(tmp_path / "none")))).collect()
+
+
+def test_repeated_payloads_too_many_to_broadcast_are_still_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "MAX_BROADCAST_BYTES", 0)
+    write_packages(pages(spark, [(n, None, f"<p>{n % 20}") for n in range(30)]), str(tmp_path))
+    records = resolve_revisits(read_records(read_index(spark, str(tmp_path))))
+    expected = [(n, "revisit", n + 20) if n < 10 else (n, "response", None) for n in range(30)]
+    assert bag(records, "page_id", "record_type", "refers_to") == Counter(expected)
