@@ -49,6 +49,15 @@ class LanguageModel:
         sums /= np.maximum(sums.sum(axis=2, keepdims=True), 1)
         return sums[:, 0], sums[:, 1]
 
+    def label(self, data: Ragged) -> Ragged:
+        """For each byte of each text the position of its likeliest language in ``languages``."""
+        windows, _ = _cut_windows(data)
+        best = np.empty(windows.shape, np.int16)
+        for start in range(0, windows.shape[1], WINDOWS_PER_PASS):
+            some = slice(start, start + WINDOWS_PER_PASS)
+            best[:, some] = self.network.probabilities(windows[:, some]).argmax(axis=1)
+        return data.with_values(best.T[windows.T != PADDING])
+
 
 def train_language_model(
     docs: DataFrame, max_examples: int = 8000, hidden: int = 16, updates: int = 300, seed: int = 0
@@ -94,14 +103,39 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(texts: pa.Array) -> Columns:
         probabilities, shares = model.pool(texts)
-        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         best, each = probabilities.argmax(axis=1), np.arange(len(texts))
-        names = np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED)
+        names = np.where(_has_letter(texts), np.array(model.languages, object)[best], UNDETERMINED)
         return names, *(np.where(names == UNDETERMINED, 0, values[each, best]) for values in (probabilities, shares))
 
     return map_texts(ids_and_texts(docs), identify, "lang_pred string, score double, share double")
 
 
+def find_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row: ``doc_id`` and the ``spans`` of equally labelled bytes, each with ``start``, ``length`` and ``lang``.
+
+    They count UTF-8 bytes from 0 and cover the text without gaps. A character has the label of its first byte,
+    so no span splits one. A null or empty text has no spans, and a text without a letter has one of ``und``.
+    """
+    names = pa.array([*model.languages, UNDETERMINED])
+
+    def spans(texts: pa.Array) -> Columns:
+        data = Ragged.from_binary(texts)
+        labels = np.where(np.repeat(_has_letter(texts), data.lengths()), model.label(data).values, len(names) - 1)
+        characters = data.with_values(np.arange(len(labels))).where(data.values & 0xC0 != 0x80)
+        opens_span = np.diff(labels[characters.values], prepend=-1) != 0
+        opens_span[characters.offsets[:-1][characters.lengths() > 0]] = True
+        starts = characters.where(opens_span)
+        extents = starts.values - data.offsets[starts.owners()], np.diff(starts.values, append=len(labels))
+        fields = [*(values.astype(np.int32) for values in extents), names.take(labels[starts.values])]
+        return [starts.with_values(pa.StructArray.from_arrays(fields, ["start", "length", "lang"])).to_lists()]
+
+    return map_texts(ids_and_texts(docs), spans, "spans array<struct<start: int, length: int, lang: string>>")
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+
+
 def _cut_windows(data: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """All bytes in a matrix (time, window), each text's last window padded, and the text of each window."""
     counts = -(-data.lengths() // WINDOW_BYTES)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from numeraire.frames import literal_rows
 from numeraire.llm.corpus import labelled_sample
 from numeraire.llm.gru import PADDING, BidirectionalGru
-from numeraire.llm.language import identify_languages, train_language_model
+from numeraire.llm.language import find_language_spans, identify_languages, train_language_model
 from numeraire.llm.quality import SHARPNESS, QualityModel, score_quality, term_frequencies, train_quality_model
 from numeraire.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.samples import ODD_ROWS, bag, prose, strings, with_clashes
+from tests.llm.samples import ODD_ROWS, bag, documents, prose, strings, with_clashes
 from tests.support import plan_of
 
 OTHER_SYLLABLES = "ab ek id ol um än ep ir os ut".split()
@@ -147,6 +147,23 @@ def test_a_text_in_two_languages_is_pooled_over_all_its_bytes(language_model):
         assert pooled[0] == pytest.approx([0.25, 0.75], abs=0.03)
 
 
+def test_spans_show_where_a_text_changes_its_language(spark, language_model):
+    parts = [(prose(500, 400), "aa"), (prose(501, 300, OTHER_SYLLABLES), "bb"), (prose(502, 200), "aa")]
+    docs = documents(spark, [(1, "".join(text for text, _ in parts)), (2, "12 + 3")])
+    mixed, without_letters = (row.spans for row in find_language_spans(docs, language_model).collect())
+    found = np.concatenate([[span.lang] * span.length for span in mixed])
+    assert (found == np.concatenate([[lang] * len(text.encode()) for text, lang in parts])).mean() > 0.95
+    assert without_letters == [(0, 6, "und")]
+
+
+def test_spans_of_odd_rows_cover_whole_characters_without_gaps(odd_docs, no_docs, language_model):
+    texts = [(row.text or "").encode() for row in odd_docs.select("text").collect()]
+    for text, row in zip(texts, find_language_spans(odd_docs, language_model).collect(), strict=True):
+        assert "".join(text[span.start : span.start + span.length].decode() for span in row.spans) == text.decode()
+        assert all(span.length > 0 for span in row.spans)
+    assert not find_language_spans(no_docs, language_model).collect()
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs, language_model):
     found = identify_languages(odd_docs, language_model)
     scores, languages = scores_by_id(found), {row.doc_id: row.lang_pred for row in found.collect()}
