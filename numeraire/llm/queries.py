@@ -17,17 +17,38 @@ from numeraire.llm.decontamination import flag_contaminated
 from numeraire.llm.exact_duplicates import find_exact_duplicates
 from numeraire.llm.near_duplicates import find_near_duplicates
 from numeraire.llm.sharding import assign_shards
-from numeraire.locations import Location, shared_scratch
+from numeraire.locations import Location, materialize, shared_scratch
 
 BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 END_ID = 2
 
+# A table of up to this size is copied in seconds, and a task is worth starting for this much of it.
+MAX_SPREAD_BYTES, MIN_TASK_BYTES = 256 * 2**20, 2**20
 
-def read_table(spark: SparkSession, input_dir: str | list[str], table: str) -> DataFrame:
-    """From a folder, or from the first of several that has the table."""
+
+def table_location(spark: SparkSession, input_dir: str | list[str], table: str) -> Location:
+    """In a folder, or in the first of several that has the table."""
     folders = input_dir if isinstance(input_dir, list) else [input_dir]
     *earlier, last = (Location(spark, folder) / f"{table}.parquet" for folder in folders)
-    return spark.read.parquet(next(filter(Location.exists, earlier), last).uri)
+    return next(filter(Location.exists, earlier), last)
+
+
+def read_table(spark: SparkSession, input_dir: str | list[str], table: str) -> DataFrame:
+    return spark.read.parquet(table_location(spark, input_dir, table).uri)
+
+
+def read_spread(spark: SparkSession, input_dir: str | list[str], table: str = "documents") -> DataFrame:
+    """A table for costly work on its texts. A small one in fewer files than there are cores is copied into more.
+
+    Spark cannot split a Parquet row group, so such a table would otherwise keep a single core busy.
+    """
+    rows, cores = read_table(spark, input_dir, table), spark.sparkContext.defaultParallelism
+    files = len(rows.inputFiles())
+    if files >= cores:
+        return rows
+    size = table_location(spark, input_dir, table).size()
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return materialize(rows.repartition(tasks)) if files < tasks and size <= MAX_SPREAD_BYTES else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -51,25 +72,25 @@ def quality_model(spark: SparkSession, input_dir: str) -> quality.QualityModel:
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's quality by the labels of the most similar documents."""
-    scores = quality.score_quality(read_table(spark, input_dir, "documents"), quality_model(spark, input_dir))
+    scores = quality.score_quality(read_spread(spark, input_dir), quality_model(spark, input_dir))
     return _with_prediction(scores, quality.ACCEPT_FROM)
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell every document's language, having learned from those that state theirs."""
-    docs = read_table(spark, input_dir, "documents")
+    docs = read_spread(spark, input_dir)
     found = language.identify_languages(docs, language.train_language_model(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "share")
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their three-word shingles, directly or through others."""
-    return find_near_duplicates(read_table(spark, input_dir, "documents"), shingle_words=3, threshold=0.85)
+    return find_near_duplicates(read_spread(spark, input_dir), shingle_words=3, threshold=0.85)
 
 
 def byte_pair_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with byte-level BPE, and give digests of the ids and of the decoded bytes."""
-    docs, ranks = read_table(spark, input_dir, "documents"), tokenizer_file(BYTE_RANKS, tokenizer_dir)
+    docs, ranks = read_spread(spark, input_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir)
     return bpe.encode_documents(docs, ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -82,7 +103,7 @@ def token_file_round_trip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as Huffman-coded token ids, and give each one's place and checksum as read back."""
-    docs, folder = read_table(spark, input_dir, "documents"), output_dir or shared_scratch(spark).new_child("ids").uri
+    docs, folder = read_spread(spark, input_dir), output_dir or shared_scratch(spark).new_child("ids").uri
     tokens = token_files.tokenize(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID, by_word=True)
     token_files.write_token_files(tokens, folder)
     stored = token_files.read_token_files(spark, folder)
@@ -91,14 +112,14 @@ def token_file_round_trip(
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's toxicity by the subwords that it shares with the documents labelled toxic."""
-    docs = read_table(spark, input_dir, "documents")
+    docs = read_spread(spark, input_dir)
     model = toxicity.train_toxicity_model(docs, training_labels(spark, input_dir, "toxic"))
     return _with_prediction(toxicity.score_toxicity(docs, model), toxicity.FLAG_FROM)
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every document whether it holds half of a benchmark item or more, and where."""
-    return flag_contaminated(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+    return flag_contaminated(read_spread(spark, input_dir), read_table(spark, input_dir, "benchmark"))
 
 
 def balanced_shards(spark: SparkSession, input_dir: str, shard_count: int = 40) -> DataFrame:
@@ -119,7 +140,7 @@ def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack all pages into zipped web archives, each payload once, and describe the records as read back."""
     folder = output_dir or shared_scratch(spark).new_child("archives").uri
-    web_archives.write_packages(read_table(spark, input_dir, "pages"), folder)
+    web_archives.write_packages(read_spread(spark, input_dir, "pages"), folder)
     records = web_archives.resolve_revisits(web_archives.read_records(web_archives.read_index(spark, folder)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

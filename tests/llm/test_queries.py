@@ -12,6 +12,7 @@ import pytest
 from numeraire import sql_twins
 from numeraire.cli import build_parser, main
 from numeraire.llm import queries
+from tests.llm.samples import bag
 from tests.support import assert_same
 
 
@@ -23,6 +24,16 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
+def test_only_a_small_table_in_few_files_is_copied_for_all_cores(spark, small_dir, monkeypatch):
+    stored = queries.read_table(spark, small_dir, "documents")
+    monkeypatch.setattr(queries, "MIN_TASK_BYTES", 1000)
+    spread = queries.read_spread(spark, small_dir)
+    assert len(spread.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert bag(spread, "*") == bag(stored, "*")
+    monkeypatch.setattr(queries, "MAX_SPREAD_BYTES", 1000)
+    assert queries.read_spread(spark, small_dir).inputFiles() == stored.inputFiles()
+
+
 @pytest.mark.parametrize("job", [queries.exact_duplicate_groups, queries.near_duplicate_groups])
 def test_duplicate_groups_equal_their_sql(spark, sample_dir, job):
     with duckdb.connect() as connection:
