@@ -16,8 +16,10 @@ from numeraire.llm.decontamination import drop_contaminated
 from numeraire.llm.exact_duplicates import drop_exact_duplicates
 from numeraire.llm.near_duplicates import drop_near_duplicates
 from numeraire.llm.quality import drop_low_quality
-from numeraire.llm.queries import BYTE_RANKS, quality_model, read_table, tokenizer_file
-from numeraire.locations import materialize
+from numeraire.llm.queries import BYTE_RANKS, quality_model, read_spread, read_table, table_location, tokenizer_file
+from numeraire.sinks.warehouse import Warehouse
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +62,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to ``stages/<name>`` and read again.
+
+    Started again on the same ``output_dir`` and unchanged tables, a stopped run goes on after its last finished
+    stage. Without an ``output_dir`` the results lie in the cluster's scratch space until the application ends.
+    """
+    warehouse, docs = Warehouse(spark, output_dir), read_spread(spark, sf_dir)
+    inputs = (table_location(spark, sf_dir, name) for name in INPUT_TABLES)
+    made_from = [[files.uri, files.size(), files.modified_at()] for files in inputs]
+    for name, stage in STAGES:
+        table = warehouse.table("stages", name)
+        if not table.exists() or table.properties()["made_from"] != made_from:
+            table.overwrite(stage(spark, docs, sf_dir), made_from=made_from)
+        docs, made_from = table.read(), table.current.location.uri
     return docs
