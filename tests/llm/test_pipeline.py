@@ -58,3 +58,32 @@ def test_a_filter_returns_odd_rows_unchanged(spark, odd_docs, small_dir, name, g
 def test_no_documents_pass_through_all_stages(spark, no_docs, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert not stage(spark, no_docs, small_dir).collect()
+
+
+def test_a_stopped_run_goes_on_and_changed_tables_start_it_afresh(spark, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def stage(name: str):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            if name in broken:
+                raise OSError("stopped")
+            return docs
+
+        return name, apply
+
+    def run() -> Counter:
+        return bag(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    for name in corpus_pipeline.INPUT_TABLES:
+        pd.DataFrame({"doc_id": [1]}).to_parquet(tmp_path / f"{name}.parquet")
+    with pytest.raises(OSError, match="stopped"):
+        run()
+    broken.clear()
+    assert run() == {(1,): 1}
+    assert started == ["first", "second", "second"]
+
+    pd.DataFrame({"doc_id": [1, 2]}).to_parquet(tmp_path / "documents.parquet")
+    assert run() == {(1,): 1, (2,): 1}
+    assert started[3:] == ["first", "second"]
