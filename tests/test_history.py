@@ -3,8 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from numeraire.domain import CODE
+from numeraire.plans import exports
 from numeraire.plans.exports import country_series_export
 from numeraire.plans.history import country_selective_rewrite, history_backfill, history_upsert
 from numeraire.plans.prices import gold_price_append, price_upsert
@@ -110,3 +112,17 @@ def test_a_series_export_replaces_the_one_before(spark, tmp_path, output):
     country_series_export(spark, inputs, output)
     add_file(inputs, "country_bronze", [bronze_row("BBB", 2024)])
     assert rows_of(country_series_export(spark, inputs, output)) == [("AAA", "gdp_ppp", "Twin/Land", [2024], [8], [2])]
+
+
+def test_a_failed_series_export_leaves_the_one_before_current(spark, tmp_path, output, monkeypatch):
+    bronze = [bronze_row("AAA", 2024, gdp_ppp_dollars=8.0)]
+    inputs = write_inputs(tmp_path, areas=TWINS, country_bronze=bronze, gold_prices=[price(2024, 1.0, 4.0)])
+    country_series_export(spark, inputs, output)
+
+    in_gold, failure = exports.series_in_gold, F.raise_error(F.lit("disk full")).cast("double")
+    monkeypatch.setattr(exports, "series_in_gold", lambda *tables: in_gold(*tables).withColumn("gold_kg", failure))
+    with pytest.raises(Exception, match="disk full"):
+        country_series_export(spark, inputs, output)
+
+    folder = tmp_path / "out" / "exports" / "country_series"
+    assert rows_of(spark.read.json(str(folder / (folder / "CURRENT").read_text())), "gold_kg") == [([2],)]
