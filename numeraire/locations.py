@@ -24,6 +24,13 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    def sibling(self, name: str) -> Location:
+        return Location(self.spark, self.uri.removesuffix(self.name) + name)
+
     @cached_property
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -31,7 +31,7 @@ def exclusive(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Iterato
     with folder.temporary_child(f"{socket.gethostname()}@{os.getpid()}@claim") as claim:
         claim.write_text("")
         claims = folder.children()
-        now = claims.pop(claim.uri.rpartition("/")[2])
+        now = claims.pop(claim.name)
         for name, renewed_at in claims.items():
             if now - renewed_at < lease_seconds and not _owner_is_dead(name):
                 raise RunInProgress(f"Another run holds {folder / name}")

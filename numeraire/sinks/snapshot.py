@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from numeraire.errors import TableNotWritten
+from numeraire.frames import union_all
 from numeraire.locations import Location
 
 BUCKET = "bucket"
@@ -71,11 +72,14 @@ class Snapshot:
         rows.write.parquet(self.location.uri, partitionBy=partition_by)
         return self._describe(rows.schema, partition_by=partition_by)
 
-    def write_partitions(self, rows: DataFrame, partition_by: str) -> Snapshot:
-        """Add or replace the partitions that ``rows`` has rows for. Spark stages them until all tasks succeed."""
-        writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.uri, mode="overwrite", partitionBy=partition_by)
-        return self._describe(rows.schema, partition_by=partition_by)
+    def write_partitions(self, rows: DataFrame, partition_by: str, earlier: Snapshot | None) -> Snapshot:
+        """Write the partitions that ``rows`` has rows for, and borrow the others from an ``earlier`` sibling."""
+        if earlier and earlier.partition_column() != partition_by:
+            raise ValueError(f"{earlier.location} is not partitioned by {partition_by}")
+        rows.hint("rebalance", partition_by).write.parquet(self.location.uri, partitionBy=partition_by)
+        own, before = self.location.children(), earlier._partitions() if earlier else {}
+        borrowed = {folder: owner for folder, owner in before.items() if folder not in own}
+        return self._describe(rows.schema, partition_by=partition_by, borrowed=borrowed)
 
     def write_buckets(self, rows: DataFrame, buckets: Buckets, arranged: bool = False) -> Snapshot:
         """Lay the rows out for ``lookup``. ``arranged`` saves the shuffle if they already lie by these buckets."""
@@ -122,6 +126,10 @@ class Snapshot:
     def partition_column(self) -> str | None:
         return self._description["partition_by"]
 
+    def borrowed(self) -> dict[str, str]:
+        """The partition folders that lie in a sibling, each with that sibling's name."""
+        return self._description.get("borrowed", {})
+
     def schema(self) -> StructType:
         return StructType.fromJson(self._description["schema"]).toNullable()
 
@@ -129,8 +137,17 @@ class Snapshot:
         """The schema that any other reader of the folder sees."""
         return self.schema().add(BUCKET, "integer") if self.buckets() else self.schema()
 
+    def _partitions(self) -> dict[str, str]:
+        own = (name for name in self.location.children() if name.startswith(f"{self.partition_column()}="))
+        return self.borrowed() | dict.fromkeys(own, self.location.name)
+
     def _files(self) -> DataFrame:
-        return self.location.spark.read.schema(self.stored_schema()).parquet(self.location.uri)
+        spark, schema, borrowed = self.location.spark, self.stored_schema(), self.borrowed()
+        parts = [spark.read.schema(schema).parquet(self.location.uri)]
+        for lender in map(self.location.sibling, sorted(set(borrowed.values()))):
+            folders = [(lender / folder).uri for folder, owner in borrowed.items() if owner == lender.name]
+            parts.append(spark.read.schema(schema).option("basePath", lender.uri).parquet(*folders))
+        return union_all(parts)
 
     def _as_written(self, files: DataFrame) -> DataFrame:
         """Spark appends the column that names the folders, wherever it was and even if it is the bucket."""
@@ -157,7 +174,7 @@ def read_together(snapshots: Sequence[Snapshot], position: str) -> DataFrame:
     """Snapshots of one schema that lie side by side, in a single scan, with the ``position`` of each row's own."""
     last = snapshots[-1]
     reader = last.location.spark.read.schema(last.schema()).option("recursiveFileLookup", True)
-    names = [snapshot.location.uri.rpartition("/")[2] for snapshot in snapshots]
+    names = [snapshot.location.name for snapshot in snapshots]
     folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3 if last.partition_column() else -2))
     rows = reader.parquet(*(snapshot.location.uri for snapshot in snapshots))
     return rows.withColumn(position, F.array_position(F.lit(names), folder))

@@ -43,8 +43,9 @@ class Table:
         return self
 
     def overwrite_partitions(self, rows: DataFrame, partition_by: str) -> Table:
-        """Replace only the partitions that ``rows`` has rows for, within the current version."""
-        self.current = (self.current if self.exists() else self._new_version({})).write_partitions(rows, partition_by)
+        """Replace only the partitions that ``rows`` has rows for. The others are neither read nor copied."""
+        earlier = self.current if self.exists() else None
+        self.current = self._new_version({}).write_partitions(rows, partition_by, earlier)
         return self
 
     def read(self) -> DataFrame:
@@ -63,9 +64,9 @@ class Table:
             return False
 
     def superseded_folders(self) -> list[str]:
-        """Older versions, finished or not; they may go once their last reader is done."""
-        folders = [(self.location / name).uri for name in numbered_names(self.location, _VERSION_PREFIX)]
-        return [folder for folder in folders if folder < self.current.location.uri]
+        """Older versions, finished or not, that lend no partition; they may go once their last reader is done."""
+        older = {name for name in numbered_names(self.location, _VERSION_PREFIX) if name < self.current.location.name}
+        return [(self.location / name).uri for name in sorted(older - set(self.current.borrowed().values()))]
 
     def _new_version(self, properties: dict[str, Any]) -> Snapshot:
         return Snapshot(self.location / next_name(self.location, _VERSION_PREFIX), **self._own_properties | properties)

@@ -73,6 +73,30 @@ def test_a_failed_write_leaves_the_old_table_and_a_good_one_does_not_disturb_its
     assert len(Table(place).superseded_folders()) == 3
 
 
+def test_replacing_partitions_leaves_every_earlier_file_and_its_readers(place, frame, tmp_path):
+    first = [("a", 1, 1), ("b", 2, 1), ("c", None, 1)]
+    reader = Table(place).overwrite_partitions(frame(*first), "version").read()
+    before = set(tmp_path.rglob("*.parquet"))
+    with failing_write("table"), pytest.raises(OSError):
+        Table(place).overwrite_partitions(frame(("x", 1, 9)), "version")
+    assert rows_of(Table(place).read()) == first
+
+    Table(place).overwrite_partitions(frame(("d", 2, 2), ("e", 3, 2)), "version")
+    assert rows_of(Table(place).read()) == [("a", 1, 1), ("c", None, 1), ("d", 2, 2), ("e", 3, 2)]
+    assert rows_of(reader) == first
+    assert before < set(tmp_path.rglob("*.parquet"))
+    assert len(list(Path(Table(place).current.location.uri).rglob("*.parquet"))) == 2
+
+
+def test_a_version_is_superseded_only_once_it_lends_no_partition(place, frame):
+    for rows in ([("a", 1, 1), ("b", 2, 1)], [("c", 2, 2)], [("d", 2, 3)], []):
+        table = Table(place).overwrite_partitions(frame(*rows), "version")
+    assert rows_of(table.read()) == [("a", 1, 1), ("d", 2, 3)]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["version-000000002"]
+    with pytest.raises(ValueError, match="not partitioned by key"):
+        table.overwrite_partitions(frame(("a", 1, 1)), "key")
+
+
 def test_a_catalog_entry_follows_its_table_but_never_takes_over_another(spark, place, frame):
     register(Table(place).overwrite(frame(("a", 1, 1)).drop("amount"), "version"), "listed")
     register(Table(place).overwrite(frame(("b", 2, 5)), "version"), "listed")
