@@ -33,14 +33,14 @@ FLAG_FROM = 0.3
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 8
 # A text counts as this many neutral words longer, so that one chance n-gram cannot decide a very short one.
-NEUTRAL_WORDS = 30
+NEUTRAL_WORDS = 100
 # Means are taken per hundred words, which keeps the weights near 1.
 PER_WORDS = 100
 LEARNING_RATE, WEIGHT_DECAY = 0.05, 0.01
 # The likelihood-ratio statistic that chance exceeds about once in a hundred times.
 MIN_EVIDENCE = 6.63
 # A text gives evidence for an n-gram up to this many times: abuse recurs within a text, chance words rarely do.
-TRIALS_PER_TEXT = 2
+TRIALS_PER_TEXT = 4
 
 
 class Bags(NamedTuple):
