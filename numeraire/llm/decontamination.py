@@ -2,7 +2,8 @@
 
 Seeds, the runs of ``min_match`` words, are joined with an index of the benchmark's seeds. The words of an
 item that shared seeds cover are an upper bound on what tiles can cover, so only the pairs of a document and
-an item that may reach the threshold are tiled. Case and punctuation are ignored.
+an item that may reach the threshold are tiled. Case and punctuation are ignored, and each Han character
+counts as a word.
 
 The index is broadcast and the corpus is not shuffled. A benchmark that is too large for one index is split
 into several, and the corpus is read once for each.
@@ -23,7 +24,7 @@ from numeraire.llm.corpus import ids_and_texts, whole_text, without_rows
 from numeraire.llm.ragged import Ragged
 from numeraire.llm.tasks import Columns, map_batches, slices
 from numeraire.llm.tiling import Tile, greedy_tiles
-from numeraire.llm.words import plain_words, window_hashes
+from numeraire.llm.words import words_and_ideographs, window_hashes
 from numeraire.locations import materialize
 
 MIN_MATCH, MIN_COVERAGE = 4, 0.5
@@ -97,7 +98,7 @@ class SeedIndex:
 
     def __init__(self, items: pa.Table, min_match: int):
         self._min_match, self._item_ids = min_match, items["item_id"].to_pylist()
-        self._words = plain_words(items["text"].combine_chunks()).hashes()
+        self._words = words_and_ideographs(items["text"].combine_chunks()).hashes()
         self._owners, self._lengths = self._words.owners(), self._words.lengths()
         starts = np.flatnonzero(self._words.remaining() >= min_match)
         numbers, seeds = pd.factorize(window_hashes(self._words, min_match)[starts])
@@ -106,7 +107,7 @@ class SeedIndex:
 
     def leaks(self, texts: pa.Array, min_coverage: float) -> Iterator[tuple[int, int | None, float, list[Tile]]]:
         """The row of the text, the item's id, the coverage and the tiles of each leak."""
-        words = plain_words(texts).hashes()
+        words = words_and_ideographs(texts).hashes()
         numbers = self._seeds.get_indexer(window_hashes(words, self._min_match))
         seeds = words.with_values(np.where(words.remaining() >= self._min_match, numbers, -1))
         for row in np.flatnonzero(seeds.where(seeds.values >= 0).lengths()).tolist():

@@ -13,6 +13,8 @@ from numeraire.llm.ragged import Ragged
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_RATIO, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# In UTF-8, every Han letter or numeral starts with this byte or a greater one.
+_FIRST_HAN_BYTE = 0xE3
 
 
 class Words(NamedTuple):
@@ -47,6 +49,15 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(parts.vocabulary, rows.expand(parts.texts))
 
 
+def words_and_ideographs(texts: pa.Array) -> Words:
+    """Plain words, with each Han character as one of its own: Chinese and Japanese are written without blanks."""
+    words = plain_words(texts)
+    if Ragged.from_binary(words.vocabulary).values.max(initial=0) < _FIRST_HAN_BYTE:
+        return words
+    parts = split_words(pc.replace_substring_regex(words.vocabulary, r"(\p{Han})", r" \1 "))
+    return Words(parts.vocabulary, words.texts.expand(parts.texts))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))

@@ -66,6 +66,17 @@ def test_reordered_and_partial_items_are_found_and_chance_phrases_are_not(spark,
     ]
 
 
+def test_an_item_without_blanks_is_found_also_when_reordered(spark):
+    # A sum and some small talk, made up for the test.
+    given_facts, question = "小明有五个苹果吃了两个", "请问他还剩下几个"
+    texts = [f"题目{given_facts}{question}答案", f"{question}已知{given_facts}", "今天天气很好小明有五本书"]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, f"{given_facts}，{question}？")]))
+    assert sorted((row.doc_id, row.coverage, list(map(tuple, row.tiles))) for row in leaks.collect()) == [
+        (0, 1.0, [(0, 2, 19)]),
+        (1, 1.0, [(0, 10, 11), (11, 0, 8)]),
+    ]
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     very_end = " ".join(LONG_TEXT.split()[-30:])
     items = [(1, very_end), (3, prose(2, 40)), (2, prose(2, 40)), (2, prose(2, 40)), (None, prose(3, 40))]
