@@ -1,47 +1,67 @@
-"""A folder of many small Parquet tables, read together in one scan.
+"""A folder of many small Parquet tables, read together.
 
 Each table is a folder that is named after it and holds its files. Characters that a folder's name cannot
 have are percent-encoded, and a name that is too long for one folder goes on in a subfolder.
+
+Spark's own reader gathers the list of all files in one place, anew for each read, and takes far longer to open
+a small file than to read it. Here the list is a DataFrame, and each task opens its share of the files with Arrow.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from numeraire.errors import MissingColumns
 from numeraire.locations import Location, materialize
 
+BYTES_PER_TASK = 64 * 2**20
+# Opening a file takes about as long as reading this much.
+BYTES_PER_OPENING = 32 * 2**10
+FILES_PER_BATCH = 1_000
+ROWS_PER_BATCH = 50_000
+
+# The names that Spark's readers pass over: markers, checksums, summaries and unfinished copies.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
 
 class LooseTables:
     """``files`` has the ``source_table`` and the ``columns``, in lower case, of every file under the folder."""
 
     def __init__(self, folder: Location):
-        def column_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tables, paths in (batch.columns for batch in batches):
-                schemas = (pq.read_schema(re.sub("^s3[an]:", "s3:", path)) for path in paths.to_pylist())
-                names = pa.array([[name.lower() for name in schema.names] for schema in schemas], pa.list_(pa.string()))
-                yield pa.record_batch({"source_table": tables, "columns": names})
-
-        self._folder = folder
-        listed = self._reader().format("binaryFile").load(folder.uri).select(self._table_name(), "_metadata.file_path")
-        self.files = materialize(listed.mapInArrow(column_names, "source_table string, columns array<string>"))
+        self._uri = re.sub("^s3[an]:", "s3:", folder.qualified())
+        name = F.url_decode(F.replace("folders", F.lit("+"), F.lit("%2B")))
+        self.files = materialize(_list_files(folder.spark, self._uri).withColumn("source_table", name).drop("folders"))
 
     def read(self, wanted: Column, types: dict[str, str]) -> DataFrame:
         """The rows of the tables whose ``source_table`` is ``wanted``, with that name and their ``load_order``.
 
         Columns are matched by name. If a file of these tables lacks one, this raises ``MissingColumns``.
+        The files are read once, however often the result is. Several tasks share the row groups of a large one.
         """
         self._require_columns(wanted, list(types))
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-        order = F.struct(*(f"_metadata.{name}" for name in ("file_modification_time", "file_path", "row_index")))
-        rows = self._reader().schema(schema).parquet(self._folder.uri)
-        return rows.select("*", self._table_name(), order.alias("load_order")).where(wanted)
+        shares = (
+            self.files.where(wanted)
+            .withColumn("shares", F.ceil(F.col("size") / BYTES_PER_TASK))
+            .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        )
+        count, size = shares.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size") / F.col("shares")))).first()
+        cores = shares.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(count, cores), math.ceil((size + count * BYTES_PER_OPENING) / BYTES_PER_TASK))
+        rows = materialize(_read_shares(shares.drop("columns", "size").repartition(tasks), self._uri, types))
+        order = F.struct("file.modified_at", "file.path", "row_group", "row_index")
+        return rows.select("values.*", "file.source_table", order.alias("load_order"))
 
     def _require_columns(self, wanted: Column, names: Sequence[str]) -> None:
         missing = F.filter(F.lit(names), lambda name: ~F.array_contains("columns", F.lower(name))).alias("missing")
@@ -49,14 +69,76 @@ class LooseTables:
         if first := lacking.orderBy("source_table").first():
             raise MissingColumns(f"{first.source_table} lacks the columns {', '.join(first.missing)}")
 
-    def _reader(self) -> DataFrameReader:
-        return self._folder.spark.read.option("recursiveFileLookup", True)
-
-    def _table_name(self) -> Column:
-        root = re.sub("/+", "/", f"{self._folder.qualified()}/")
-        relative = F.substr(F.regexp_replace("_metadata.file_path", "/+", "/"), F.lit(len(root) + 1))
-        folders = F.regexp_replace(relative, "[^/]*$|/", "")
-        # Once for the URI that Spark reports, and once for the folder's own name.
-        for _ in range(2):
-            folders = F.url_decode(F.replace(folders, F.lit("+"), F.lit("%2B")))
-        return folders.alias("source_table")
+
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """One task names what lies directly in the folder; all tasks then look into these and read the files' footers."""
+    schema = StructType.fromDDL("folders string, path string, size bigint, modified_at bigint, columns array<string>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def children(store: fs.FileSystem, path: str) -> list[fs.FileInfo]:
+        return [entry for entry in store.get_file_info(fs.FileSelector(path)) if not _HIDDEN.fullmatch(entry.base_name)]
+
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = pa.array((entry.path for entry in children(*fs.FileSystem.from_uri(uri))), pa.string())
+        yield from pa.table({"path": paths}).to_batches(FILES_PER_BATCH)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(uri)
+
+        def walk(entries: Sequence[fs.FileInfo]) -> Iterator[tuple]:
+            for entry in entries:
+                if not entry.is_file:
+                    yield from walk(children(store, entry.path))
+                elif entry.size:
+                    with store.open_input_file(entry.path) as file:
+                        columns = [name.lower() for name in pq.ParquetFile(file).schema_arrow.names]
+                    folders = "".join(entry.path.removeprefix(root).split("/")[:-1])
+                    yield folders, entry.path, entry.size, entry.mtime_ns // 10**6, columns
+
+        files = (file for batch in batches for file in walk(store.get_file_info(batch["path"].to_pylist())))
+        while found := list(islice(files, FILES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
+
+    entries = spark.range(1, numPartitions=1).mapInArrow(top_level, "path string")
+    return entries.repartition(2 * spark.sparkContext.defaultParallelism).mapInArrow(describe, schema)
+
+
+def _read_shares(shares: DataFrame, uri: str, types: dict[str, str]) -> DataFrame:
+    """The ``values`` of each row in the shares of files, with its ``file`` and its place in there."""
+    columns = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    arrow_columns, lower_names = to_arrow_schema(columns), [name.lower() for name in types]
+    work = shares.select(F.struct("source_table", "modified_at", "path").alias("file"), "path", "share", "shares")
+    schema = StructType([work.schema["file"]]).add("values", columns).add("row_group", "long").add("row_index", "long")
+
+    def chunks(store: fs.FileSystem, path: str, share: int, shares: int) -> Iterator[tuple]:
+        with store.open_input_file(path) as source:
+            parquet = pq.ParquetFile(source)
+            stored = [name for name in parquet.schema_arrow.names if name.lower() in lower_names]
+            for group in range(share, parquet.num_row_groups, shares):
+                start = 0
+                for rows in parquet.iter_batches(ROWS_PER_BATCH, [group], stored, use_threads=False):
+                    rows = rows.rename_columns([name.lower() for name in rows.schema.names]).select(lower_names)
+                    values = pa.record_batch(rows.columns, schema=arrow_columns).to_struct_array()
+                    yield values, group, np.arange(start, start + len(rows), dtype=np.int64)
+                    start += len(rows)
+
+    def together(files: pa.Array, held: Sequence[tuple]) -> pa.RecordBatch:
+        positions, values, groups, indexes = zip(*held)
+        lengths = list(map(len, values))
+        own_files, own_groups = files.take(np.repeat(positions, lengths)), np.repeat(np.int64(groups), lengths)
+        return pa.record_batch([own_files, pa.concat_arrays(values), own_groups, np.concatenate(indexes)], schema.names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            held, rows = [], 0
+            for position, share in enumerate(batch.drop_columns("file").to_pylist()):
+                for values, *place in chunks(store, **share):
+                    held.append((position, values, *place))
+                    if (rows := rows + len(values)) >= ROWS_PER_BATCH or len(held) == FILES_PER_BATCH:
+                        yield together(batch["file"], held)
+                        held, rows = [], 0
+            if held:
+                yield together(batch["file"], held)
+
+    return work.mapInArrow(read, schema)

@@ -1,16 +1,21 @@
 """Inputs that are kept as a table per country and a price table without ids."""
 
 import math
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from numeraire.domain import CODE, VALUE_COLUMNS
 from numeraire.errors import MissingColumns
+from numeraire.locations import Location
 from numeraire.plans.gold import country_gold
 from numeraire.plans.takeover import IMPORTED, WITHOUT_BRONZE, country_tables_import
 from numeraire.sinks.warehouse import REPORTS, Warehouse
+from numeraire.sources import loose_tables
+from numeraire.sources.loose_tables import LooseTables
 from tests.rows import area
 from tests.support import rows_of, stored_files, write_inputs
 
@@ -50,3 +55,38 @@ def test_one_file_that_lacks_a_column_stops_the_import_before_it_writes(spark, i
     with pytest.raises(MissingColumns, match="plain_bronze lacks the columns minimum_wage"):
         country_tables_import(spark, inputs, str(tmp_path / "out"))
     assert not stored_files(tmp_path / "out")
+
+
+def test_six_times_the_tables_take_hardly_more_tasks(spark, tmp_path):
+    def tasks_for(count: int) -> int:
+        folder, context, group = tmp_path / str(count), spark.sparkContext, f"{count} tables"
+        for number in range(count):
+            add_table_file(folder, f"land_{number}", {"year": [number]})
+        context.setJobGroup(group, "")
+        try:
+            rows = LooseTables(Location(spark, folder / "tables")).read(F.lit(True), {"year": "int"})
+            assert rows_of(rows, "source_table", "year") == sorted((f"land_{n}", n) for n in range(count))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    assert 0 < tasks_for(600) < 2 * tasks_for(100)
+
+
+def test_a_file_that_tasks_share_keeps_its_rows_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loose_tables, "BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(loose_tables, "BYTES_PER_OPENING", 0)
+    monkeypatch.setattr(loose_tables, "ROWS_PER_BATCH", 3)
+    add_table_file(tmp_path, "large", {"year": [100], "amount": [100.0]})
+    folder = tmp_path / "tables" / "large"
+    numbers = pa.array(range(100), pa.int32())
+    pq.write_table(pa.table(dict.fromkeys(["Amount", "other", "YEAR"], numbers)), folder / "older", row_group_size=7)
+    os.utime(folder / "older", (0, 0))
+    # Made up for the test: files that are no part of a table.
+    for name, text in {"_SUCCESS": "x", ".older.crc": "x", "next._COPYING_": "x", "empty.parquet": ""}.items():
+        (folder / name).write_text(text)
+
+    rows = LooseTables(Location(spark, folder.parent)).read(F.lit(True), {"year": "int", "amount": "double"})
+    assert rows.orderBy("load_order").select("year", "amount").collect() == [(n, n) for n in range(101)]
