indicator_yoy: shuffle releases in an order that compresses

Symptom: indicator_yoy wrote and read 114 MB of shuffle for a 33 MB archive.
Evidence: Its two shuffles took 77 and 37 MB. The newest release is found after a sort by a hash of the whole key, so rows left each task with metrics and years in random order and compressed badly.
Fix: per_key can give rows that agree in some keys a range of hashes of their own, and current_indicators does so for metric and year. Each task still passes on one row per figure, so hot figures cost no more than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 330 s, shuffle 1.16 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1180 -> 1157 s, shuffle 7.05 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 413 -> 341 s, shuffle 1.00 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,10 +16,15 @@ RELEASE_ORDER = ("published_at", "obs_id")
 
 _KEY_HASH = "_key_hash"
 
+# Enough to tell most of a task's rows apart. The hash is shuffled too, so more would only add bytes.
+_HASHES_PER_CLUSTER = 2**16
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, nulls alike, the ``values`` of the last row by ``order``."""
-    winners = per_key(rows, keys, newest_of(order, values).alias("winner"))
+
+def newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, nulls alike, the ``values`` of the last row by ``order``. For ``cluster_by`` see ``per_key``."""
+    winners = per_key(rows, keys, newest_of(order, values).alias("winner"), cluster_by=cluster_by)
     return winners.select(*keys, *(f"winner.{name}" for name in values))
 
 
@@ -28,12 +33,18 @@ def last_inserted(rows: DataFrame, keys: Sequence[str], row_id: str, numbers: It
     return rows.groupBy(*keys).agg(*(F.max_by(name, row_id).alias(name) for name in numbers))
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column, cluster_by: Sequence[str] = ()) -> DataFrame:
     """``groupBy(keys).agg(aggregates)`` for aggregates such as ``newest_of``, for which Spark must sort.
 
     A sort is fast only as far as its first column decides it, so a hash of the whole key goes first.
+    But rows are shuffled as they were sorted, and compress badly in random order. ``cluster_by`` names those
+    of the keys that have few values: rows that agree in them get a range of hashes, and so stay side by side.
     """
-    return rows.groupBy(F.hash(*keys).alias(_KEY_HASH), *keys).agg(*aggregates).drop(_KEY_HASH)
+    key_hash = F.hash(*keys)
+    if cluster_by:
+        range_start = F.hash(*cluster_by).cast("bigint") * _HASHES_PER_CLUSTER
+        key_hash = range_start + F.pmod(key_hash, F.lit(_HASHES_PER_CLUSTER))
+    return rows.groupBy(key_hash.alias(_KEY_HASH), *keys).agg(*aggregates).drop(_KEY_HASH)
 
 
 def newest_of(order: Sequence[str], values: Sequence[str], where: Column | None = None) -> Column:

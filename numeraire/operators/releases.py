@@ -24,7 +24,8 @@ def coded_releases(observations: DataFrame, metrics: Sequence[str] | None = None
 
 def current_indicators(observations: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """Per area, metric and year the ``obs_value`` of the newest release, even if that is null."""
-    return newest(coded_releases(observations, metrics), INDICATOR_FIGURE, RELEASE_ORDER, ["obs_value"])
+    releases = coded_releases(observations, metrics)
+    return newest(releases, INDICATOR_FIGURE, RELEASE_ORDER, ["obs_value"], cluster_by=["metric", "year"])
 
 
 def history_releases(observations: DataFrame) -> DataFrame:

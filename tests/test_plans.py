@@ -2,6 +2,8 @@
 
 import inspect
 import re
+from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from numeraire.domain import CODE
 from numeraire.jobs import JOBS
 from numeraire.operators.countries import country_years
 from numeraire.operators.fx import attach_rates
+from numeraire.operators.releases import current_indicators
 from numeraire.plans.currencies import fx_by_currency
 from numeraire.plans.indicators import indicator_yoy
 from numeraire.plans.silver import country_panel
@@ -48,6 +51,23 @@ def test_releases_are_narrowed_and_reduced_before_they_are_shuffled(spark, small
     assert not re.findall("footnote|loaded_at", before_first_shuffle)
 
 
+def test_figures_of_a_metric_and_year_stay_side_by_side_to_compress_well(spark, small_dir):
+    figures = current_indicators(Inputs(spark, small_dir).read("indicator_observations"))
+    rows = figures.withColumn("task", F.spark_partition_id()).collect()
+    clusters = [(row.task, row.metric, row.year) for row in rows]
+    assert len(list(groupby(clusters))) == len(set(clusters)) < len(clusters)
+
+
+def test_a_single_metric_and_year_is_still_spread_over_all_tasks(spark):
+    releases = spark.range(8000).selectExpr(
+        "id AS obs_id", "id AS published_at", "string(id) AS area_code", "'gdp_ppp' AS metric", "2024 AS year"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        figures = current_indicators(releases.withColumn("obs_value", F.lit(1.0)))
+        rows = figures.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 6
+
+
 def test_wages_are_read_once_to_be_paired_by_series_and_by_area(spark, small_dir):
     assert plan_of(wage_yoy_by_series(spark, small_dir)).count("FileScan") == 1
 
