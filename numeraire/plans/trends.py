@@ -40,15 +40,22 @@ def gold_levels(inputs: Inputs, metrics: Sequence[str] = LEVEL_METRICS) -> DataF
 
 def gold_rankings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each country's rank per metric and year, largest first, and the places it gained in that year."""
-    figures = gold_series(Inputs(spark, input_dir), together=False).withColumn("largest_first", -F.col("dollars"))
-    return rank_within(figures, ["year", "metric"], "largest_first", identity=COUNTRY_YEAR).select(
-        "metric",
+    inputs, metrics = Inputs(spark, input_dir), F.lit(list(METRICS))
+    figures = gold_series(inputs, together=False).withColumn("largest_first", -F.col("dollars"))
+    # Every figure is shuffled twice, to be ranked and to meet its year before. It travels with one amount
+    # and its metric's number; the metric's name and the weight in gold are filled in afterwards.
+    metric_no = F.array_position(metrics, F.col("metric")).cast("int")
+    narrow = figures.select(*COUNTRY_YEAR, metric_no.alias("metric_no"), "largest_first")
+    ranked = rank_within(narrow, ["year", "metric_no"], "largest_first", identity=COUNTRY_YEAR)
+    moves = ranked.withColumn("places_gained", year_before("rank", [CODE, "metric_no"]) - F.col("rank"))
+    return series_in_gold(moves.withColumn("dollars", -F.col("largest_first")), inputs.read("gold_prices")).select(
+        F.element_at(metrics, F.col("metric_no")).alias("metric"),
         "year",
         CODE,
         "gold_kg",
         F.col("rank").alias("gold_rank"),
         F.col("group_size").alias("country_count"),
-        (year_before("rank", COUNTRY_SERIES) - F.col("rank")).alias("places_gained"),
+        "places_gained",
     )
 
 

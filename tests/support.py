@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -87,6 +88,12 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame, "formatted"))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -1,7 +1,11 @@
 """Reports over null keys, repeated ids and empty tables. All rows are made up for the tests."""
 
+import pytest
+
+from numeraire.domain import CODE
 from numeraire.plans.indicators import indicator_yoy
-from tests.rows import indicator_release
+from numeraire.plans.trends import gold_rankings
+from tests.rows import area, bronze_row, indicator_release, price
 from tests.support import assert_same_rows, rows_of, write_inputs
 
 NAN = float("nan")
@@ -40,5 +44,47 @@ def test_indicator_pairs_of_odd_releases(spark, tmp_path):
     )
 
 
-def test_no_releases_give_no_pairs(spark, tmp_path):
-    assert rows_of(indicator_yoy(spark, write_inputs(tmp_path))) == []
+def test_rankings_of_odd_histories(spark, tmp_path):
+    repeated = bronze_row("AAA", 2020, current_account_balance_dollars=-8.0, minimum_wage=2.0)
+    inputs = write_inputs(
+        tmp_path,
+        areas=[area("AAA", "Aland"), area("BBB", "Bland"), area("CCC", "Cland"), area("WLD", None)],
+        gold_prices=[price(2020, 1.0, 2.0), price(2021, 1.0, 4.0), price(2022, 1.0, 0.0), price(2023, 1.0, 8.0)],
+        country_bronze=[
+            repeated,
+            repeated,
+            bronze_row("BBB", 2020, current_account_balance_dollars=0.0, minimum_wage=NAN),
+            bronze_row("CCC", 2020, current_account_balance_dollars=-0.0),
+            *(bronze_row("AAA", year, current_account_balance_dollars=16.0) for year in (2021, 2022, 2023, 2024, None)),
+            *(bronze_row(code, 2021, current_account_balance_dollars=99.0) for code in ("BBB", "WLD", "aaa", "", None)),
+            bronze_row("BBB", 2021),
+        ],
+    )
+    assert_same_rows(
+        rows_of(gold_rankings(spark, inputs)),
+        [
+            ("minimum_wage", 2020, "AAA", 1.0, 1, 1, None),
+            ("current_account_balance", 2020, "AAA", -4.0, 3, 3, None),
+            ("current_account_balance", 2020, "BBB", 0.0, 1, 3, None),
+            ("current_account_balance", 2020, "CCC", 0.0, 1, 3, None),
+            ("current_account_balance", 2021, "AAA", 4.0, 1, 1, 2),
+            ("current_account_balance", 2023, "AAA", 2.0, 1, 1, None),
+        ],
+    )
+
+
+def test_amounts_that_round_to_the_same_weight_do_not_tie(spark, tmp_path):
+    less, more = 1.75, 1.7500000000000002
+    assert less / 3 == more / 3
+    inputs = write_inputs(
+        tmp_path,
+        areas=[area("AAA", "Aland"), area("BBB", "Bland")],
+        gold_prices=[price(2020, 1.0, 3.0)],
+        country_bronze=[bronze_row("AAA", 2020, average_wage=less), bronze_row("BBB", 2020, average_wage=more)],
+    )
+    assert rows_of(gold_rankings(spark, inputs), CODE, "gold_rank") == [("AAA", 2), ("BBB", 1)]
+
+
+@pytest.mark.parametrize("job", [indicator_yoy, gold_rankings])
+def test_empty_tables_give_no_rows(spark, tmp_path, job):
+    assert rows_of(job(spark, write_inputs(tmp_path))) == []

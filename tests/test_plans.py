@@ -16,11 +16,11 @@ from numeraire.operators.releases import current_indicators
 from numeraire.plans.currencies import fx_by_currency
 from numeraire.plans.indicators import indicator_yoy
 from numeraire.plans.silver import country_panel
-from numeraire.plans.trends import gold_drawdown
+from numeraire.plans.trends import gold_drawdown, gold_rankings
 from numeraire.plans.wages import wage_usd, wage_yoy_by_series
 from numeraire.sinks.snapshot import Buckets
 from numeraire.sources.tables import Inputs
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, shuffled_columns
 
 # The plan of a job that stores tables only reads them back.
 REPORTS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
@@ -78,6 +78,12 @@ def test_windows_and_groups_over_a_series_share_one_shuffle(spark, small_dir):
     assert not [keys for keys in shuffle_keys if "metric" in keys]
 
 
+def test_ranked_figures_are_shuffled_with_one_amount_and_no_metric_name(spark, small_dir):
+    figure = {CODE, "year", "metric_no", "largest_first"}
+    shuffles = [columns for columns in shuffled_columns(gold_rankings(spark, small_dir)) if CODE in columns]
+    assert shuffles[-2:] == [figure, figure | {"rank", "group_size"}]
+
+
 def test_a_large_history_is_not_shuffled_again_for_its_buckets(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     with settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "6000"}):
