indicator_gold_by_year: restate in gold after the shuffles

Symptom: indicator_gold_by_year wrote and read 85 MB of shuffle for a 33 MB archive.
Evidence: The shuffle by series took 45 MB, since each figure carried three weights in gold beside its dollars. The shuffle of releases took 41 MB and included years that the price join dropped afterwards.
Fix: The price join is split in two. A semi join drops years without a price row before the first shuffle, and the prices are added after the last. Both broadcast only the price table, one row per year.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 347 -> 386 s, shuffle 1.09 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1122 -> 1088 s, shuffle 6.60 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 365 -> 352 s, shuffle 0.95 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -37,8 +37,11 @@ def indicator_gold_by_year(spark: SparkSession, input_dir: str, pinned_year: int
     """All indicators of all years in gold, at each year's own price and at that of ``pinned_year``."""
     inputs = Inputs(spark, input_dir)
     prices = yearly_prices(inputs.read("gold_prices"))
-    figures = current_indicators(inputs.read("indicator_observations"), INDICATORS)
-    restated = attach_prices(figures.where(F.col("obs_value").isNotNull()), prices).select(
+    # Years without a price row go before anything is shuffled. The prices themselves are added only once
+    # each series lies together, so that a figure is moved as one amount and not as four.
+    releases = attach_prices(inputs.read("indicator_observations"), prices, "left_semi")
+    figures = current_indicators(releases, INDICATORS).where(F.col("obs_value").isNotNull())
+    restated = attach_prices(figures.repartition(*INDICATOR_SERIES), prices).select(
         *FIGURE_COLUMNS,
         F.col("obs_value").alias("dollars"),
         in_gold("obs_value").alias("gold_kg"),

@@ -3,7 +3,7 @@
 import pytest
 
 from numeraire.domain import CODE
-from numeraire.plans.indicators import indicator_yoy
+from numeraire.plans.indicators import indicator_gold_by_year, indicator_yoy
 from numeraire.plans.trends import gold_rankings
 from tests.rows import area, bronze_row, indicator_release, price
 from tests.support import assert_same_rows, rows_of, write_inputs
@@ -44,6 +44,41 @@ def test_indicator_pairs_of_odd_releases(spark, tmp_path):
     )
 
 
+def test_indicators_in_gold_of_odd_releases_and_prices(spark, tmp_path):
+    repeated = indicator_release("gdp_ppp", "AAA", 2018, 8.0)
+    inputs = write_inputs(
+        tmp_path,
+        gold_prices=[
+            price(2018, 1.0, 2.0),
+            price(2019, 9.0, 9.0),
+            price(2019, 2.0, 4.0),
+            price(2021, None, 8.0),
+            price(2022, 1.0, 0.0),
+            price(2023, 1.0, 1.0),
+            price(2024, 1.0, 8.0),
+        ],
+        indicator_observations=[
+            repeated,
+            repeated,
+            *(indicator_release("gdp_ppp", "AAA", year, 24.0) for year in range(2019, 2025)),
+            indicator_release("gdp_ppp", "AAA", 2023, NAN),
+            indicator_release("gdp_ppp", "AAA", 2019, 1.0) | {"year": None},
+            *(indicator_release(metric, "AAA", 2019, 1.0) for metric in ("exchange_rate", None)),
+            *(indicator_release("gdp_ppp", code, 2019, 1.0) for code in ("", None)),
+        ],
+    )
+    assert_same_rows(
+        rows_of(indicator_gold_by_year(spark, inputs)),
+        [
+            ("gdp_ppp", "AAA", 2018, 8.0, 4.0, 8.0, 1.0, None),
+            ("gdp_ppp", "AAA", 2019, 24.0, 6.0, 12.0, 3.0, 50.0),
+            ("gdp_ppp", "AAA", 2021, 24.0, 3.0, None, 3.0, None),
+            ("gdp_ppp", "AAA", 2022, 24.0, None, 24.0, 3.0, None),
+            ("gdp_ppp", "AAA", 2024, 24.0, 3.0, 24.0, 3.0, None),
+        ],
+    )
+
+
 def test_rankings_of_odd_histories(spark, tmp_path):
     repeated = bronze_row("AAA", 2020, current_account_balance_dollars=-8.0, minimum_wage=2.0)
     inputs = write_inputs(
@@ -85,6 +120,6 @@ def test_amounts_that_round_to_the_same_weight_do_not_tie(spark, tmp_path):
     assert rows_of(gold_rankings(spark, inputs), CODE, "gold_rank") == [("AAA", 2), ("BBB", 1)]
 
 
-@pytest.mark.parametrize("job", [indicator_yoy, gold_rankings])
+@pytest.mark.parametrize("job", [indicator_yoy, indicator_gold_by_year, gold_rankings])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert rows_of(job(spark, write_inputs(tmp_path))) == []

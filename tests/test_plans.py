@@ -14,7 +14,7 @@ from numeraire.operators.countries import country_years
 from numeraire.operators.fx import attach_rates
 from numeraire.operators.releases import current_indicators
 from numeraire.plans.currencies import fx_by_currency
-from numeraire.plans.indicators import indicator_yoy
+from numeraire.plans.indicators import indicator_gold_by_year, indicator_yoy
 from numeraire.plans.silver import country_panel
 from numeraire.plans.trends import gold_drawdown, gold_rankings
 from numeraire.plans.wages import wage_usd, wage_yoy_by_series
@@ -68,6 +68,15 @@ def test_a_single_metric_and_year_is_still_spread_over_all_tasks(spark):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 6
 
 
+def test_indicators_are_shuffled_in_dollars_and_only_for_years_with_a_price(spark, small_dir):
+    with settings(spark, NOTHING_IS_SMALL):
+        restated = indicator_gold_by_year(spark, small_dir)
+        shuffles = [columns for columns in shuffled_columns(restated) if "area_code" in columns]
+        assert shuffles[1:] == [{"area_code", "metric", "year", "obs_value"}]
+        assert "LeftSemi" in plan_of(restated).partition("partial_max(")[2]
+        assert "In(metric" in plan_of(restated, "formatted")
+
+
 def test_wages_are_read_once_to_be_paired_by_series_and_by_area(spark, small_dir):
     assert plan_of(wage_yoy_by_series(spark, small_dir)).count("FileScan") == 1
 
